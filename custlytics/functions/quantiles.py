@@ -128,3 +128,70 @@ def value_at_rank(df: DataFrame, col: str, rank: int) -> float | None:
         if stats is not None:
             return stats[rank]
         widen *= 16.0
+
+
+def exact_percentile_columns(df: DataFrame, cols: Sequence[str], p: float) -> dict[str, float | None]:
+    """The exact interpolated ``p`` quantile of each column, in two passes for all columns.
+
+    Columns are unpivoted to (name, value); one aggregate brackets every
+    column's quantile, and one grouping collects each column's slice.
+    """
+    cols = list(cols)
+    if not cols:
+        return {}
+    margin = 2.0 / _ACCURACY
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv")) \
+        .select("kv.name", "kv.v").where(F.col("v").isNotNull())
+    result: dict[str, float | None] = {c: None for c in cols}
+    pending = cols
+    widen = 1.0
+    while pending:
+        aggs = []
+        for i, c in enumerate(pending):
+            vc = F.when(F.col("name") == c, F.col("v"))
+            aggs += [F.count(vc).alias(f"n{i}"),
+                     F.percentile_approx(vc, [max(0.0, p - margin * widen), min(1.0, p + margin * widen)],
+                                         _ACCURACY).alias(f"b{i}")]
+        row = long.agg(*aggs).first()
+        plan = {}
+        for i, c in enumerate(pending):
+            n = row[f"n{i}"]
+            if not n:
+                continue
+            b = row[f"b{i}"]
+            bracket = [-math.inf, math.inf] if widen > _ACCURACY else [b[0], b[1]]
+            x = p * (n - 1)
+            plan[c] = (bracket, x)
+        if not plan:
+            break
+        region = F.lit(None).cast("int")
+        for c, ((lo, hi), _) in plan.items():
+            r = F.when(F.col("v") < F.lit(lo), F.lit(0)).when(F.col("v") <= F.lit(hi), F.lit(1)).otherwise(F.lit(2))
+            region = F.when(F.col("name") == c, r).otherwise(region)
+        rows = (long.where(F.col("name").isin(list(plan))).groupBy("name", region.alias("region"),
+                                                                   F.when(region == 1, F.col("v")).alias("value"))
+                .agg(F.count(F.lit(1)).alias("cnt")).collect())
+        by_col: dict[str, list] = {}
+        for r in rows:
+            by_col.setdefault(r["name"], []).append(r)
+        retry = []
+        for c, (_, x) in plan.items():
+            rs = sorted(by_col.get(c, []), key=lambda r: (r["region"], -math.inf if r["value"] is None else r["value"]))
+            lo_r, hi_r = int(math.floor(x)), int(math.ceil(x))
+            found: dict[int, float] = {}
+            start = 0
+            for r in rs:
+                end = start + r["cnt"]
+                for want in (lo_r, hi_r):
+                    if start <= want < end and r["value"] is not None:
+                        found[want] = r["value"]
+                start = end
+            if lo_r in found and hi_r in found:
+                a, b = found[lo_r], found[hi_r]
+                result[c] = a + (b - a) * (x - lo_r) if lo_r != hi_r else a
+            else:
+                retry.append(c)
+        pending = retry
+        widen *= 16.0
+    return result
