@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Local runs hold the whole engine in the Spark driver's JVM.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str | None = None, app_name: str = "custlytics",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -27,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "custlytics",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
