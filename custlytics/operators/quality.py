@@ -2,7 +2,7 @@
 
 Counting checks return rows ``(category, check_name, violations, status)``,
 status ``PASS`` at zero violations and ``FAIL`` otherwise. Checks on one table
-fuse into one aggregate, so each table is scanned once per check group.
+fuse into one aggregate, so each table is scanned once for all of them.
 Anti joins against a catalog broadcast it when its size is proven small;
 anti and inner joins on customer keys let adaptive execution split a hot key.
 """
@@ -46,57 +46,27 @@ def record_counts(tables: Mapping[str, DataFrame], names: list[str] = RECORD_TAB
 
 
 def null_checks(customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    c = customers.agg(count_if(F.col("customer_id").isNull() | F.col("registration_date").isNull())
-                      .alias("customers_null_ids"))
-    o = orders.agg(count_if(F.col("customer_id").isNull() | F.col("order_date").isNull()
-                            | F.col("order_value").isNull()).alias("orders_null_values"))
-    p = products.agg(count_if(F.col("product_id").isNull() | F.col("category").isNull()
-                              | F.col("base_price").isNull()).alias("products_null_essentials"))
-    return (_checks(c, "null_checks", ["customers_null_ids"])
-            .unionByName(_checks(o, "null_checks", ["orders_null_values"]))
-            .unionByName(_checks(p, "null_checks", ["products_null_essentials"])))
+    t = {"customers": customers, "customer_orders": orders, "products": products}
+    return run_checks(t, categories=("null_checks",))[0]
 
 
 def business_rules(orders: DataFrame, products: DataFrame, items: DataFrame, customers: DataFrame,
                    as_of: date = date(2024, 7, 31)) -> DataFrame:
-    cat = "business_rules"
-    o = orders.agg(count_if(F.col("order_value") <= 0).alias("negative_order_values"))
-    p = products.agg(count_if(F.col("base_price") <= 0).alias("negative_prices"))
-    i = items.agg(count_if((F.col("discount_rate") < 0) | (F.col("discount_rate") > 1)).alias("invalid_discount_rates"))
-    c = customers.agg(count_if(F.col("registration_date") > F.lit(as_of)).alias("future_registration_dates"))
-    return (_checks(o, cat, ["negative_order_values"]).unionByName(_checks(p, cat, ["negative_prices"]))
-            .unionByName(_checks(i, cat, ["invalid_discount_rates"]))
-            .unionByName(_checks(c, cat, ["future_registration_dates"])))
+    t = {"customer_orders": orders, "products": products, "order_items": items, "customers": customers}
+    return run_checks(t, as_of, categories=("business_rules",))[0]
 
 
 def temporal_checks(orders: DataFrame, sessions: DataFrame, customers: DataFrame, promotions: DataFrame) -> DataFrame:
-    cat = "temporal_consistency"
-    reg = customers.select("customer_id", "registration_date").where(F.col("registration_date").isNotNull())
-    o = (orders.select("customer_id", "order_date").join(reg, "customer_id", "inner")
-         .agg(count_if(F.col("order_date") < F.col("registration_date")).alias("orders_before_registration")))
-    s = (sessions.select("customer_id", "session_start").join(reg, "customer_id", "inner")
-         .agg(count_if(F.to_date("session_start") < F.col("registration_date")).alias("sessions_before_registration")))
-    p = promotions.agg(count_if(F.col("start_date") > F.col("end_date")).alias("invalid_promotion_dates"))
-    return (_checks(o, cat, ["orders_before_registration"])
-            .unionByName(_checks(s, cat, ["sessions_before_registration"]))
-            .unionByName(_checks(p, cat, ["invalid_promotion_dates"])))
+    t = {"customer_orders": orders, "website_sessions": sessions, "customers": customers, "promotions": promotions}
+    return run_checks(t, categories=("temporal_consistency",))[0]
 
 
 def referential_checks(orders: DataFrame, customers: DataFrame, items: DataFrame, views: DataFrame,
                        products: DataFrame) -> DataFrame:
     """Child rows whose parent key matches nothing; null keys count as orphans."""
-    cat = "referential_integrity"
-    cust_ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    order_ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    prod_ids = broadcast_if_small(products.select("product_id").where(F.col("product_id").isNotNull()).distinct())
-    o = orders.select("customer_id").join(cust_ids, "customer_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("orphaned_orders"))
-    i = items.select("order_id").join(order_ids, "order_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("orphaned_order_items"))
-    v = views.select("product_id").join(prod_ids, "product_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("orphaned_product_views"))
-    return (_checks(o, cat, ["orphaned_orders"]).unionByName(_checks(i, cat, ["orphaned_order_items"]))
-            .unionByName(_checks(v, cat, ["orphaned_product_views"])))
+    t = {"customer_orders": orders, "customers": customers, "order_items": items, "product_views": views,
+         "products": products}
+    return run_checks(t, categories=("referential_integrity",))[0]
 
 
 def segment_distribution(customers: DataFrame) -> DataFrame:
@@ -156,12 +126,7 @@ def grade_from(total_issues):
 
 def counting_checks(tables: Mapping[str, DataFrame], as_of: date = date(2024, 7, 31)) -> DataFrame:
     """The 13 counting checks whose violations are issues."""
-    t = tables
-    return (null_checks(t["customers"], t["customer_orders"], t["products"])
-            .unionByName(business_rules(t["customer_orders"], t["products"], t["order_items"], t["customers"], as_of))
-            .unionByName(temporal_checks(t["customer_orders"], t["website_sessions"], t["customers"], t["promotions"]))
-            .unionByName(referential_checks(t["customer_orders"], t["customers"], t["order_items"],
-                                            t["product_views"], t["products"])))
+    return run_checks(tables, as_of)[0]
 
 
 def quality_score(checks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -175,25 +140,95 @@ def quality_score(checks: DataFrame, counts: DataFrame) -> DataFrame:
                        grade_from(F.col("total_issues")).alias("grade"))
 
 
-# Which tables each check group reads; a missing table turns the group's rows into ERROR rows.
-_GROUPS: list[tuple[str, list[str], list[str], Callable]] = [
-    ("null_checks", ["customers_null_ids", "orders_null_values", "products_null_essentials"],
-     ["customers", "customer_orders", "products"],
-     lambda t, a: null_checks(t["customers"], t["customer_orders"], t["products"])),
-    ("business_rules", ["negative_order_values", "negative_prices", "invalid_discount_rates",
-                        "future_registration_dates"],
-     ["customer_orders", "products", "order_items", "customers"],
-     lambda t, a: business_rules(t["customer_orders"], t["products"], t["order_items"], t["customers"], a)),
-    ("temporal_consistency", ["orders_before_registration", "sessions_before_registration",
-                              "invalid_promotion_dates"],
-     ["customer_orders", "website_sessions", "customers", "promotions"],
-     lambda t, a: temporal_checks(t["customer_orders"], t["website_sessions"], t["customers"], t["promotions"])),
-    ("referential_integrity", ["orphaned_orders", "orphaned_order_items", "orphaned_product_views"],
-     ["customer_orders", "customers", "order_items", "product_views", "products"],
-     lambda t, a: referential_checks(t["customer_orders"], t["customers"], t["order_items"], t["product_views"],
-                                     t["products"])),
+def _orphans(child: DataFrame, key: str, parent_keys: DataFrame, name: str) -> DataFrame:
+    return child.select(key).join(parent_keys, key, "left_anti").agg(F.count(F.lit(1)).alias(name))
+
+
+def _registrations(t) -> DataFrame:
+    return t["customers"].select("customer_id", "registration_date").where(F.col("registration_date").isNotNull())
+
+
+# Single-table checks: category, name, table, and the condition a violating row meets.
+ROW_CHECKS = [
+    ("null_checks", "customers_null_ids", "customers",
+     lambda a: F.col("customer_id").isNull() | F.col("registration_date").isNull()),
+    ("null_checks", "orders_null_values", "customer_orders",
+     lambda a: F.col("customer_id").isNull() | F.col("order_date").isNull() | F.col("order_value").isNull()),
+    ("null_checks", "products_null_essentials", "products",
+     lambda a: F.col("product_id").isNull() | F.col("category").isNull() | F.col("base_price").isNull()),
+    ("business_rules", "negative_order_values", "customer_orders", lambda a: F.col("order_value") <= 0),
+    ("business_rules", "negative_prices", "products", lambda a: F.col("base_price") <= 0),
+    ("business_rules", "invalid_discount_rates", "order_items",
+     lambda a: (F.col("discount_rate") < 0) | (F.col("discount_rate") > 1)),
+    ("business_rules", "future_registration_dates", "customers", lambda a: F.col("registration_date") > F.lit(a)),
+    ("temporal_consistency", "invalid_promotion_dates", "promotions",
+     lambda a: F.col("start_date") > F.col("end_date")),
 ]
 
+# Checks joining two tables: category, name, tables read, and a builder of the one-row count.
+JOIN_CHECKS: list[tuple[str, str, list[str], Callable]] = [
+    ("temporal_consistency", "orders_before_registration", ["customer_orders", "customers"],
+     lambda t: t["customer_orders"].select("customer_id", "order_date").join(_registrations(t), "customer_id")
+     .agg(count_if(F.col("order_date") < F.col("registration_date")).alias("orders_before_registration"))),
+    ("temporal_consistency", "sessions_before_registration", ["website_sessions", "customers"],
+     lambda t: t["website_sessions"].select("customer_id", "session_start").join(_registrations(t), "customer_id")
+     .agg(count_if(F.to_date("session_start") < F.col("registration_date")).alias("sessions_before_registration"))),
+    ("referential_integrity", "orphaned_orders", ["customer_orders", "customers"],
+     lambda t: _orphans(t["customer_orders"], "customer_id",
+                        t["customers"].select("customer_id").where(F.col("customer_id").isNotNull()).distinct(),
+                        "orphaned_orders")),
+    ("referential_integrity", "orphaned_order_items", ["order_items", "customer_orders"],
+     lambda t: _orphans(t["order_items"], "order_id",
+                        t["customer_orders"].select("order_id").where(F.col("order_id").isNotNull()).distinct(),
+                        "orphaned_order_items")),
+    ("referential_integrity", "orphaned_product_views", ["product_views", "products"],
+     lambda t: _orphans(t["product_views"], "product_id",
+                        broadcast_if_small(t["products"].select("product_id")
+                                           .where(F.col("product_id").isNotNull()).distinct()),
+                        "orphaned_product_views")),
+]
+
+CHECK_ORDER = ["customers_null_ids", "orders_null_values", "products_null_essentials", "negative_order_values",
+               "negative_prices", "invalid_discount_rates", "future_registration_dates",
+               "orders_before_registration", "sessions_before_registration", "invalid_promotion_dates",
+               "orphaned_orders", "orphaned_order_items", "orphaned_product_views"]
+
+
+def run_checks(tables: Mapping[str, DataFrame | None], as_of: date = date(2024, 7, 31),
+               categories: tuple[str, ...] | None = None):
+    """Check rows for every check whose tables are present, and (category, name) of those that are not.
+
+    Single-table checks on the same table are fused into one aggregate, so
+    each table is scanned once for all of them.
+    """
+    def wanted(cat):
+        return categories is None or cat in categories
+
+    parts, missing = [], []
+    by_table: dict[str, list] = {}
+    for cat, name, table, cond in ROW_CHECKS:
+        if not wanted(cat):
+            continue
+        if tables.get(table) is None:
+            missing.append((cat, name))
+        else:
+            by_table.setdefault(table, []).append((cat, name, cond))
+    for table, checks in by_table.items():
+        row = tables[table].agg(*[count_if(cond(as_of)).alias(name) for _, name, cond in checks])
+        for cat, name, _ in checks:
+            parts.append(_checks(row.select(name), cat, [name]))
+    for cat, name, needs, build in JOIN_CHECKS:
+        if not wanted(cat):
+            continue
+        if all(tables.get(n) is not None for n in needs):
+            parts.append(_checks(build(tables), cat, [name]))
+        else:
+            missing.append((cat, name))
+    out = None
+    for p in parts:
+        out = p if out is None else out.unionByName(p)
+    return out, missing
+
 
 def warehouse_audit(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                     as_of: date = date(2024, 7, 31)) -> DataFrame:
@@ -213,18 +248,10 @@ def warehouse_audit(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                                    F.col("row_count").alias("violations"), F.lit("INFO").alias("status")))
     errors = [(n,) for n in RECORD_TABLES if tables.get(n) is None]
 
-    checks: list[DataFrame] = []
-    error_rows = []
-    for category, names, needs, build in _GROUPS:
-        if all(tables.get(n) is not None for n in needs):
-            checks.append(build(tables, as_of))
-        else:
-            error_rows.extend((category, name, None, "ERROR") for name in names)
+    all_checks, missing = run_checks(tables, as_of)
+    error_rows = [(cat, name, None, "ERROR") for cat, name in missing]
     for (n,) in errors:
         error_rows.append(("record_counts", n, None, "ERROR"))
-    all_checks = None
-    for c in checks:
-        all_checks = c if all_checks is None else all_checks.unionByName(c)
     if all_checks is not None:
         parts.append(all_checks)
 

@@ -76,7 +76,8 @@ def model_constraints(spark: SparkSession, root: str) -> DataFrame:
 CHURN_HAZARD_SQL = """
 WITH t AS (SELECT customer_id, customer_segment, account_status,
                   (DATE '2024-07-31' - registration_date) AS tenure FROM customers),
-h AS (SELECT customer_id, CASE WHEN tenure IS NOT NULL THEN
+h AS (SELECT customer_id, CASE WHEN tenure IS NOT NULL
+                                 AND customer_segment IN ('high_value', 'mid_value', 'low_value') THEN
         LEAST((CASE customer_segment WHEN 'high_value' THEN 0.05 WHEN 'mid_value' THEN 0.15
                                      WHEN 'low_value' THEN 0.40 END)
           * (CASE WHEN tenure < 60 THEN 2.0 WHEN tenure < 180 THEN 0.5 WHEN tenure > 1000 THEN 1.3 ELSE 1.0 END)

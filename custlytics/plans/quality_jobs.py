@@ -150,12 +150,13 @@ FROM customers GROUP BY customer_segment
 """
 
 CATEGORY_DISTRIBUTION_SQL = """
-SELECT category, COUNT(*)::BIGINT AS product_count, ROUND(AVG(base_price), 2)::DOUBLE AS avg_base_price
+SELECT category, COUNT(*)::BIGINT AS product_count,
+       ROUND((SUM(base_price)::DOUBLE / COUNT(base_price))::DECIMAL(38,6), 2)::DOUBLE AS avg_base_price
 FROM products GROUP BY category
 """
 
 ORDER_VALUE_STATS_SQL = """
-SELECT ROUND(AVG(order_value), 2)::DOUBLE AS avg_order_value, MIN(order_value)::DOUBLE AS min_order_value,
+SELECT ROUND((SUM(order_value)::DOUBLE / COUNT(order_value))::DECIMAL(38,6), 2)::DOUBLE AS avg_order_value, MIN(order_value)::DOUBLE AS min_order_value,
        MAX(order_value)::DOUBLE AS max_order_value,
        ROUND(STDDEV_SAMP(order_value::DOUBLE)::DECIMAL(38,10), 2)::DOUBLE AS std_order_value
 FROM customer_orders WHERE order_value IS NOT NULL

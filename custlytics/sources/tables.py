@@ -117,6 +117,15 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def get(self, name: str, default=None) -> DataFrame | None:
+        """The table, or ``default`` when it cannot be read."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            return self[name]
+        except AnalysisException:
+            return default
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
