@@ -4,10 +4,12 @@ Purchases are ordered within a customer by purchase time, then purchase id
 (a unique tie-breaker, since several purchases can share a timestamp). NaN
 amounts and scores are read as missing, and exact repeated rows count once.
 
-Sequence features are row-frame windows partitioned by customer, so the
-running, sliding and expanding frames are evaluated in one sorted pass per
-partition inside whole-stage code generation; all of them share one shuffle
-and one sort on (customer_id, purchase_date, purchase_id).
+Sequence features come from ``sequence.sequence_features``: rows are
+range-partitioned on (customer, time, id) and walked in order, with state
+carried across partition boundaries, so a customer holding a large share of
+purchases is spread over many tasks. The ``*_windowed`` functions state the
+same features as customer-partitioned window frames; they are the
+definition the sequence pass is tested against.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.common import elapsed_days, nan_to_null
+from custlytics.operators import sequence
 
 ORDER = ["purchase_date", "purchase_id"]
 
@@ -34,7 +37,38 @@ def _w():
     return Window.partitionBy("customer_id").orderBy(*ORDER)
 
 
+JOURNEY_OUTPUT = ["purchase_id", "customer_id", "purchase_date", "purchase_amount", "days_since_last_purchase",
+                  "purchase_frequency", "eco_product_ratio", "sustainability_engagement", "month", "quarter",
+                  "is_holiday_season", "is_eco_product", "sustainability_score", "customer_name"]
+
+
+def purchase_sequence(purchases: DataFrame) -> DataFrame:
+    """All sequence features of the cleaned purchases, with calendar columns."""
+    return sequence.with_calendar(sequence.sequence_features(clean_purchases(purchases)))
+
+
 def purchase_journey(purchases: DataFrame) -> DataFrame:
+    """Gap to the previous purchase, 1-based position, expanding eco means and season."""
+    return purchase_sequence(purchases).select(*JOURNEY_OUTPUT)
+
+
+def rolling_spend(purchases: DataFrame, rows: int = 30) -> DataFrame:
+    """Mean non-null amount over each purchase and the ``rows - 1`` before it (rows, not days)."""
+    if rows != sequence.ROLL:
+        return rolling_spend_windowed(purchases, rows)
+    return sequence.sequence_features(clean_purchases(purchases)).select(
+        "purchase_id", "customer_id", F.col("avg_purchase_amount_30d").alias(f"avg_purchase_amount_{rows}d"))
+
+
+def spend_trend(purchases: DataFrame, rows: int = 5) -> DataFrame:
+    """Least-squares slope of amount on position over each purchase and the ``rows - 1`` before it."""
+    if rows != sequence.SLOPE:
+        return spend_trend_windowed(purchases, rows)
+    return sequence.sequence_features(clean_purchases(purchases)).select(
+        "purchase_id", "customer_id", "purchase_trend")
+
+
+def purchase_journey_windowed(purchases: DataFrame) -> DataFrame:
     """Gap to the previous purchase, 1-based position, expanding eco means and season."""
     p = clean_purchases(purchases)
     w = _w()
@@ -51,7 +85,7 @@ def purchase_journey(purchases: DataFrame) -> DataFrame:
         "is_eco_product", "sustainability_score", "customer_name")
 
 
-def rolling_spend(purchases: DataFrame, rows: int = 30) -> DataFrame:
+def rolling_spend_windowed(purchases: DataFrame, rows: int = 30) -> DataFrame:
     """Mean non-null amount over each purchase and the ``rows - 1`` before it (rows, not days)."""
     p = clean_purchases(purchases)
     frame = _w().rowsBetween(-(rows - 1), Window.currentRow)
@@ -59,7 +93,7 @@ def rolling_spend(purchases: DataFrame, rows: int = 30) -> DataFrame:
                     F.avg("purchase_amount").over(frame).alias(f"avg_purchase_amount_{rows}d"))
 
 
-def spend_trend(purchases: DataFrame, rows: int = 5) -> DataFrame:
+def spend_trend_windowed(purchases: DataFrame, rows: int = 5) -> DataFrame:
     """Least-squares slope of amount on position over each purchase and the ``rows - 1`` before it."""
     p = clean_purchases(purchases)
     w = _w()
