@@ -383,3 +383,202 @@ def segment_stability(spark: SparkSession, root: str, split_date: date = date(20
                                                 as_of=split_date))
     after = campaigns.assign_segments(_standin(spark, root, purchases))
     return campaigns.segment_stability(before, after)
+
+
+# Reference SQL (DuckDB dialect) over views named after the warehouse tables.
+
+_PURCHASES_SQL = """
+SELECT DISTINCT purchase_id, customer_id, purchase_date,
+       CASE WHEN isnan(purchase_amount) THEN NULL ELSE purchase_amount END AS purchase_amount,
+       is_eco_product,
+       CASE WHEN isnan(sustainability_score) THEN NULL ELSE sustainability_score END AS sustainability_score,
+       customer_name
+FROM purchases
+"""
+
+_JOURNEY_ALL_SQL = f"""
+SELECT purchase_id, customer_id, purchase_date, purchase_amount,
+       CAST(floor((epoch_us(purchase_date) - epoch_us(LAG(purchase_date) OVER w)) / 86400000000.0) AS INTEGER)
+         AS days_since_last_purchase,
+       CAST(ROW_NUMBER() OVER w AS INTEGER) AS purchase_frequency,
+       AVG(is_eco_product::DOUBLE) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eco_product_ratio,
+       AVG(sustainability_score) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS sustainability_engagement,
+       CAST(month(purchase_date) AS INTEGER) AS month, CAST(quarter(purchase_date) AS INTEGER) AS quarter,
+       CAST(CASE WHEN month(purchase_date) IN (11, 12) THEN 1 ELSE 0 END AS INTEGER) AS is_holiday_season,
+       is_eco_product, sustainability_score, customer_name
+FROM ({_PURCHASES_SQL}) p
+WINDOW w AS (PARTITION BY customer_id ORDER BY purchase_date, purchase_id)
+"""
+
+PURCHASE_JOURNEY_SQL = f"""
+SELECT purchase_id, customer_id, purchase_date, purchase_amount, days_since_last_purchase, purchase_frequency,
+       eco_product_ratio, sustainability_engagement, month, quarter, is_holiday_season
+FROM ({_JOURNEY_ALL_SQL}) j
+"""
+
+ROLLING_SPEND_SQL = f"""
+SELECT purchase_id, customer_id,
+       AVG(purchase_amount) OVER (PARTITION BY customer_id ORDER BY purchase_date, purchase_id
+                                  ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS avg_purchase_amount_30d
+FROM ({_PURCHASES_SQL}) p
+"""
+
+SPEND_TREND_SQL = f"""
+WITH q AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY purchase_date, purchase_id)::DOUBLE AS pos
+           FROM ({_PURCHASES_SQL}) p)
+SELECT purchase_id, customer_id,
+       REGR_SLOPE(purchase_amount, pos) OVER (PARTITION BY customer_id ORDER BY purchase_date, purchase_id
+                                             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS purchase_trend
+FROM q
+"""
+
+CUSTOMER_AGGREGATES_SQL = f"""
+WITH a AS (
+  SELECT customer_id, COALESCE(SUM(purchase_amount), 0.0) AS purchase_amount_sum,
+         AVG(purchase_amount) AS purchase_amount_mean, STDDEV_SAMP(purchase_amount) AS purchase_amount_std,
+         COUNT(purchase_amount)::BIGINT AS purchase_amount_count,
+         AVG(days_since_last_purchase::DOUBLE) AS days_since_last_purchase_mean,
+         STDDEV_SAMP(days_since_last_purchase::DOUBLE) AS days_since_last_purchase_std,
+         AVG(is_eco_product::DOUBLE) AS is_eco_product_mean,
+         COALESCE(SUM(is_eco_product), 0)::BIGINT AS is_eco_product_sum,
+         AVG(sustainability_score) AS sustainability_score_mean,
+         MAX(sustainability_score) AS sustainability_score_max,
+         MAX(purchase_frequency)::INTEGER AS purchase_frequency_max,
+         MIN(purchase_date) AS purchase_date_min, MAX(purchase_date) AS purchase_date_max
+  FROM ({_JOURNEY_ALL_SQL}) j GROUP BY customer_id)
+SELECT *, CAST(floor((epoch_us(purchase_date_max) - epoch_us(purchase_date_min)) / 86400000000.0) AS INTEGER)
+            AS customer_lifetime_days,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2024-07-31 00:00:00+00') - epoch_us(purchase_date_max)) / 86400000000.0)
+            AS INTEGER) AS recency_days
+FROM a
+"""
+
+CHURN_LABELS_SQL = f"""
+SELECT customer_id, recency_days, CAST(CASE WHEN recency_days > 90 THEN 1 ELSE 0 END AS INTEGER) AS churned
+FROM ({CUSTOMER_AGGREGATES_SQL}) a
+"""
+
+_STANDIN_SQL = f"""
+SELECT customer_id, purchase_amount_sum AS clv, sustainability_score_mean AS eco, recency_days,
+       purchase_amount_mean, purchase_frequency_max
+FROM ({CUSTOMER_AGGREGATES_SQL}) a
+"""
+
+_SEGMENTED_SQL = f"""
+WITH s AS ({_STANDIN_SQL}),
+c AS (SELECT QUANTILE_CONT(clv, 0.4) AS p40, QUANTILE_CONT(clv, 0.8) AS p80 FROM s)
+SELECT s.*, CASE WHEN clv > p80 THEN (CASE WHEN eco > 0.6 THEN 'eco_champions' ELSE 'traditional_premium' END)
+                 WHEN clv > p40 THEN (CASE WHEN eco > 0.4 THEN 'eco_adopters' ELSE 'traditional_medium' END)
+                 ELSE 'low_value' END AS segment,
+       LEAST(1.0, recency_days / 365.0) AS churn_probability
+FROM s, c
+"""
+
+ASSIGN_SEGMENTS_SQL = f"SELECT customer_id, clv, eco, segment FROM ({_SEGMENTED_SQL}) x"
+
+SEGMENT_PROFILES_SQL = f"""
+WITH s AS ({_STANDIN_SQL}),
+c AS (SELECT QUANTILE_CONT(clv, 0.4) AS p40, QUANTILE_CONT(clv, 0.8) AS p80 FROM s),
+m AS (SELECT CASE WHEN clv > p80 AND eco > 0.6 THEN 'eco_champions'
+                  WHEN clv >= p40 AND clv <= p80 AND eco > 0.4 THEN 'eco_adopters'
+                  WHEN clv > p80 AND eco <= 0.4 THEN 'traditional_premium' END AS segment, clv, eco FROM s, c),
+base AS (SELECT * FROM (VALUES ('eco_champions', 'Low'), ('eco_adopters', 'Medium'),
+                               ('traditional_premium', 'Low')) v(segment, risk_level))
+SELECT b.segment, COUNT(m.clv)::BIGINT AS customers, MIN(m.clv) AS clv_min, MAX(m.clv) AS clv_max,
+       AVG(m.eco) AS avg_eco, b.risk_level
+FROM base b LEFT JOIN m ON b.segment = m.segment GROUP BY b.segment, b.risk_level
+"""
+
+CHURN_RISK_LEVELS_SQL = f"""
+SELECT customer_id, eco AS churn_probability,
+       CASE WHEN eco > 0.7 THEN 'High' WHEN eco > 0.4 THEN 'Medium' ELSE 'Low' END AS risk_level
+FROM ({_STANDIN_SQL}) s
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS (SELECT CASE WHEN recency_days > 90 THEN 1 ELSE 0 END AS label, eco AS score
+           FROM ({_STANDIN_SQL}) x WHERE eco IS NOT NULL),
+pos AS (SELECT score FROM s WHERE label = 1), neg AS (SELECT score FROM s WHERE label = 0),
+pairs AS (SELECT SUM(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS credit
+          FROM pos p CROSS JOIN neg n)
+SELECT (SELECT COUNT(*) FROM pos)::BIGINT AS positives, (SELECT COUNT(*) FROM neg)::BIGINT AS negatives,
+       CASE WHEN (SELECT COUNT(*) FROM pos) > 0 AND (SELECT COUNT(*) FROM neg) > 0
+            THEN credit / ((SELECT COUNT(*) FROM pos) * (SELECT COUNT(*) FROM neg)) END AS auc
+FROM pairs
+"""
+
+RMSE_SQL = f"""
+SELECT COUNT(*)::BIGINT AS customers, SQRT(AVG(POW(100.0 * purchase_frequency_max - clv, 2))) AS rmse
+FROM ({_STANDIN_SQL}) s WHERE clv IS NOT NULL AND purchase_frequency_max IS NOT NULL
+"""
+
+CLV_ERROR_SQL = f"""
+WITH s AS (SELECT clv AS actual, purchase_amount_mean * purchase_frequency_max AS predicted
+           FROM ({_STANDIN_SQL}) x),
+r AS (SELECT ABS(predicted - actual) / ABS(actual) AS ratio FROM s
+      WHERE actual IS NOT NULL AND predicted IS NOT NULL AND actual <> 0)
+SELECT COUNT(*)::BIGINT AS customers, AVG(ratio) AS mape,
+       AVG(CASE WHEN ratio <= 0.15 THEN 1.0 ELSE 0.0 END) AS within_margin
+FROM r
+"""
+
+TARGET_AUDIENCE_SQL = f"""
+SELECT customer_id, segment, clv, churn_probability FROM ({_SEGMENTED_SQL}) x
+WHERE segment = 'eco_champions' OR (segment = 'eco_adopters' AND churn_probability > 0.4)
+"""
+
+EXPECTED_UPLIFT_SQL = f"""
+WITH a AS ({TARGET_AUDIENCE_SQL}),
+r AS (SELECT * FROM (VALUES ('eco_champions', 0.22), ('eco_adopters', 0.15)) v(segment, rate)),
+per AS (SELECT r.segment, COUNT(a.clv)::BIGINT AS customers, COALESCE(SUM(a.clv) * r.rate, 0.0) AS uplift
+        FROM r LEFT JOIN a ON a.segment = r.segment GROUP BY r.segment, r.rate)
+SELECT * FROM per UNION ALL SELECT 'total', SUM(customers)::BIGINT, SUM(uplift) FROM per
+"""
+
+CAMPAIGN_ROI_SQL = f"""
+WITH s AS ({_SEGMENTED_SQL}),
+sc AS (SELECT * FROM (VALUES ('base', 'eco_champions', 0.22, 5.0), ('base', 'eco_adopters', 0.15, 3.0),
+                             ('low', 'eco_champions', 0.10, 5.0), ('low', 'eco_adopters', 0.05, 3.0))
+       v(scenario, segment, uplift_rate, cost_per_customer)),
+per AS (SELECT segment, COUNT(*) AS customers, SUM(clv) AS control FROM s GROUP BY segment),
+j AS (SELECT sc.scenario, sc.segment, COALESCE(per.customers, 0)::BIGINT AS customers,
+             COALESCE(per.control, 0.0) AS control_clv, sc.uplift_rate, sc.cost_per_customer
+      FROM sc LEFT JOIN per ON sc.segment = per.segment)
+SELECT scenario, segment, customers, control_clv, control_clv * (1 + uplift_rate) AS treated_clv,
+       control_clv * (1 + uplift_rate) - control_clv AS uplift, (customers * cost_per_customer)::DOUBLE AS cost,
+       CASE WHEN customers * cost_per_customer <> 0
+            THEN (control_clv * (1 + uplift_rate) - control_clv) / (customers * cost_per_customer) END AS roi
+FROM j
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH s AS (SELECT CASE WHEN recency_days > 90 THEN 1 ELSE 0 END AS y, CASE WHEN eco > 0.5 THEN 1 ELSE 0 END AS p
+           FROM ({_STANDIN_SQL}) x),
+c AS (SELECT COUNT(CASE WHEN y = 1 AND p = 1 THEN 1 END)::DOUBLE AS tp,
+             COUNT(CASE WHEN y = 0 AND p = 1 THEN 1 END)::DOUBLE AS fp,
+             COUNT(CASE WHEN y = 1 AND p = 0 THEN 1 END)::DOUBLE AS fn,
+             COUNT(CASE WHEN y = 0 AND p = 0 THEN 1 END)::DOUBLE AS tn FROM s),
+m AS (SELECT CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+             CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
+             CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0,
+             tp + fn AS s1, tn + fp AS s0, tp, tn FROM c),
+f AS (SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1,
+             CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0, s1 + s0 AS n FROM m)
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0::BIGINT AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1::BIGINT FROM f
+UNION ALL SELECT 'accuracy', (tp + tn) / n, (tp + tn) / n, (tp + tn) / n, n::BIGINT FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / n, (r0 * s0 + r1 * s1) / n, (f0 * s0 + f1 * s1) / n,
+                 n::BIGINT FROM f
+"""
+
+LABEL_ENCODE_SQL = """
+WITH c AS (SELECT customer_id, COALESCE(acquisition_channel, 'nan') AS ch, COALESCE(account_status, 'nan') AS st
+           FROM customers),
+a AS (SELECT ch, (DENSE_RANK() OVER (ORDER BY ch COLLATE C) - 1)::INTEGER AS code FROM (SELECT DISTINCT ch FROM c)),
+b AS (SELECT st, (DENSE_RANK() OVER (ORDER BY st COLLATE C) - 1)::INTEGER AS code FROM (SELECT DISTINCT st FROM c))
+SELECT c.customer_id, a.code AS acquisition_channel_code, b.code AS account_status_code
+FROM c JOIN a ON c.ch = a.ch JOIN b ON c.st = b.st
+"""

@@ -349,3 +349,133 @@ SELECT customer_id, order_count, total_revenue, total_revenue::DOUBLE / n AS avg
        order_count / GREATEST(1.0, (last_order_date - first_order_date) / 30.0) AS orders_per_month
 FROM p, ref
 """
+
+_CLEAN_STEPS_SQL = f"""
+x AS ({MASTER_EXTRACT_SQL}),
+d AS (SELECT DISTINCT * FROM x),
+s2 AS (SELECT * FROM d WHERE order_value IS NOT NULL AND order_value >= 0),
+s3 AS (SELECT * FROM s2 WHERE NOT EXISTS (SELECT 1 FROM s2 WHERE quantity <= 0) OR quantity > 0),
+s4 AS (SELECT * FROM s3 WHERE NOT EXISTS (SELECT 1 FROM s3 WHERE unit_price < 0) OR unit_price >= 0),
+q AS (SELECT QUANTILE_CONT(order_value::DOUBLE, 0.99) AS p99 FROM s4),
+s5 AS (SELECT s4.* FROM s4, q WHERE s4.order_value::DOUBLE <= 10 * q.p99)
+"""
+
+CLEAN_EXTRACT_SQL = f"WITH {_CLEAN_STEPS_SQL} SELECT * FROM s5"
+
+CLEANING_REPORT_SQL = f"""
+WITH {_CLEAN_STEPS_SQL},
+n AS (SELECT (SELECT COUNT(*) FROM x) AS n0, (SELECT COUNT(*) FROM d) AS n1, (SELECT COUNT(*) FROM s2) AS n2,
+             (SELECT COUNT(*) FROM s3) AS n3, (SELECT COUNT(*) FROM s4) AS n4, (SELECT COUNT(*) FROM s5) AS n5)
+SELECT step::INTEGER AS step, step_name, removed::BIGINT AS rows_removed, 100.0 * removed / n0 AS pct_of_input,
+       remaining::BIGINT AS rows_left
+FROM (SELECT 1 AS step, 'duplicates' AS step_name, n0 - n1 AS removed, n1 AS remaining, n0 FROM n
+      UNION ALL SELECT 2, 'order_value', n1 - n2, n2, n0 FROM n
+      UNION ALL SELECT 3, 'quantity', n2 - n3, n3, n0 FROM n
+      UNION ALL SELECT 4, 'unit_price', n3 - n4, n4, n0 FROM n
+      UNION ALL SELECT 5, 'extreme_order_value', n4 - n5, n5, n0 FROM n)
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH {_CLEAN_STEPS_SQL},
+ref AS (SELECT MAX(order_date) AS ref FROM s5),
+a AS (SELECT customer_id, MIN(registration_date) AS reg, MIN(acquisition_channel) AS ch, MIN(account_status) AS st,
+             MAX(order_date) AS last, COUNT(order_date) AS freq, SUM(order_value)::DOUBLE AS rev,
+             AVG(order_value::DOUBLE) AS aov, COUNT(DISTINCT category) AS div,
+             AVG(discount_percentage::DOUBLE) AS disc, COUNT(discount_percentage) AS dcnt
+      FROM s5 GROUP BY customer_id),
+p AS (SELECT QUANTILE_CONT(rev, 0.8) AS p80 FROM a)
+SELECT customer_id, ch AS acquisition_channel, st AS account_status,
+       (ref - last)::INTEGER AS days_since_last_order, (ref - reg)::INTEGER AS customer_tenure_days,
+       rev AS total_revenue, aov AS avg_order_value, freq::BIGINT AS order_frequency,
+       div::BIGINT AS product_diversity,
+       (CASE WHEN rev > p80 THEN 1 ELSE 0 END)::INTEGER AS high_value_customer,
+       (CASE WHEN (ref - reg) <= 90 THEN 1 ELSE 0 END)::INTEGER AS recent_customer,
+       (CASE WHEN (ref - last) > 60 THEN 1 ELSE 0 END)::INTEGER AS at_risk_recency,
+       (CASE WHEN freq < 1 THEN 1 ELSE 0 END)::INTEGER AS low_frequency,
+       (CASE WHEN dcnt > 0 THEN 1 ELSE 0 END)::INTEGER AS uses_promotions,
+       COALESCE(disc, 0.0) AS avg_discount
+FROM a, ref, p
+"""
+
+CHURN_TARGET_SQL = f"""
+WITH {_CLEAN_STEPS_SQL},
+ref AS (SELECT MAX(order_date) AS ref FROM s5),
+c AS (SELECT customer_id, MAX(order_date) AS last_order_date FROM s5 GROUP BY customer_id),
+l AS (SELECT customer_id, last_order_date, (ref - last_order_date)::INTEGER AS days_since_last_order,
+             (CASE WHEN ref - last_order_date >= 90 THEN 1 ELSE 0 END)::INTEGER AS churned FROM c, ref)
+SELECT l.*, (SELECT AVG(churned) FROM l) AS churn_rate FROM l
+"""
+
+GAP_BUCKETS_SQL = f"""
+WITH g AS (SELECT days_between_orders AS d FROM ({PURCHASE_GAPS_SQL}) x WHERE days_between_orders IS NOT NULL),
+b AS (SELECT * FROM (VALUES (0, '0-7'), (1, '8-30'), (2, '31-60'), (3, '61-90'), (4, '91-180'), (5, '181-365'),
+                            (6, '365+')) v(ord, bucket)),
+l AS (SELECT CASE WHEN d BETWEEN 0 AND 7 THEN '0-7' WHEN d > 7 AND d <= 30 THEN '8-30'
+                  WHEN d > 30 AND d <= 60 THEN '31-60' WHEN d > 60 AND d <= 90 THEN '61-90'
+                  WHEN d > 90 AND d <= 180 THEN '91-180' WHEN d > 180 AND d <= 365 THEN '181-365'
+                  WHEN d > 365 THEN '365+' END AS bucket FROM g),
+c AS (SELECT bucket, COUNT(*) AS n FROM l GROUP BY bucket),
+t AS (SELECT COUNT(*) AS total FROM g)
+SELECT b.bucket, COALESCE(c.n, 0)::BIGINT AS gap_count,
+       CASE WHEN total > 0 THEN COALESCE(c.n, 0) / total ELSE 0.0 END AS share
+FROM b LEFT JOIN c ON b.bucket = c.bucket, t
+"""
+
+GAP_HISTOGRAM_SQL = f"""
+WITH g AS (SELECT days_between_orders::DOUBLE AS d FROM ({PURCHASE_GAPS_SQL}) x WHERE days_between_orders IS NOT NULL),
+r0 AS (SELECT MIN(d) AS lo0, MAX(d) AS hi0 FROM g),
+r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+b AS (SELECT LEAST(CAST(floor((d - lo) / ((hi - lo) / 30.0)) AS INTEGER) + 1, 30) AS bin FROM g, r),
+c AS (SELECT bin, COUNT(*) AS n FROM b GROUP BY bin),
+bins AS (SELECT range::INTEGER AS bin FROM range(1, 31))
+SELECT bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 30.0) AS bin_start, lo + bins.bin * ((hi - lo) / 30.0) AS bin_end,
+       COALESCE(c.n, 0)::BIGINT AS gap_count
+FROM bins LEFT JOIN c ON bins.bin = c.bin, r
+"""
+
+PATTERN_BANDS_SQL = f"""
+WITH p AS ({GAP_PATTERNS_SQL}),
+b AS (SELECT * FROM (VALUES (0, '100'), (1, '75-100'), (2, '50-75'), (3, 'below_50')) v(ord, band)),
+l AS (SELECT CASE WHEN pct_short_intervals = 100 THEN '100' WHEN pct_short_intervals >= 75 THEN '75-100'
+                  WHEN pct_short_intervals >= 50 THEN '50-75' ELSE 'below_50' END AS band FROM p),
+c AS (SELECT band, COUNT(*) AS n FROM l GROUP BY band),
+o AS (SELECT COUNT(*) AS total, AVG(pct_short_intervals) AS mean_pct,
+             QUANTILE_CONT(pct_short_intervals, 0.5) AS median_pct FROM p)
+SELECT b.band, COALESCE(c.n, 0)::BIGINT AS customer_count,
+       CASE WHEN total > 0 THEN COALESCE(c.n, 0) / total END AS share, mean_pct, median_pct
+FROM b LEFT JOIN c ON b.band = c.band, o
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+WITH g AS ({PURCHASE_GAPS_SQL}),
+k AS (SELECT customer_id, COUNT(days_between_orders) AS n,
+             COUNT(CASE WHEN days_between_orders BETWEEN 0 AND 7 THEN 1 END) AS s
+      FROM g GROUP BY customer_id HAVING COUNT(days_between_orders) > 0),
+grp AS (SELECT customer_id, CASE WHEN s = n THEN 'always_frequent' ELSE 'mixed' END AS cadence_group
+        FROM k WHERE s > 0)
+SELECT grp.cadence_group, strftime(g.order_date, '%Y-%m') AS month,
+       COUNT(DISTINCT g.customer_id)::BIGINT AS customers,
+       ROUND_EVEN(AVG(g.days_between_orders::DOUBLE), 2) AS mean_gap,
+       ROUND_EVEN(QUANTILE_CONT(g.days_between_orders::DOUBLE, 0.5), 2) AS median_gap,
+       ROUND_EVEN(AVG(g.order_value::DOUBLE), 2) AS mean_order_value
+FROM g JOIN grp ON g.customer_id = grp.customer_id
+GROUP BY grp.cadence_group, strftime(g.order_date, '%Y-%m')
+"""
+
+MASTER_EXTRACT_AS_OF_SQL = """
+WITH pv AS (SELECT *, LEAD(effective_date) OVER (PARTITION BY product_id ORDER BY effective_date, pricing_id)
+                        AS valid_to FROM product_pricing)
+SELECT c.customer_id, o.order_id, c.registration_date, c.customer_segment, c.acquisition_channel,
+       c.account_status, o.order_date, o.order_value, o.order_status, i.quantity, i.unit_price,
+       p.category, p.price_tier, p.base_price, pv.effective_date, pv.price, pv.pricing_strategy,
+       pv.end_date AS price_end_date, pro.promotion_name, pro.promotion_type, pro.discount_percentage,
+       pro.start_date, pro.end_date AS promotion_end_date, i.product_id
+FROM customers c
+LEFT JOIN customer_orders o ON c.customer_id = o.customer_id
+LEFT JOIN order_items i ON i.order_id = o.order_id
+LEFT JOIN products p ON p.product_id = i.product_id
+LEFT JOIN pv ON pv.product_id = p.product_id AND pv.effective_date <= o.order_date
+            AND (pv.valid_to IS NULL OR o.order_date < pv.valid_to)
+LEFT JOIN promotions pro ON pro.promotion_id = o.promotion_id
+"""
