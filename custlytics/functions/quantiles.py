@@ -25,8 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sketch accuracy: rank error is n / accuracy, so a bracket of 2 errors each
-# side holds about 4 n / accuracy rows.
-_ACCURACY = 200_000
+# side holds about 4 n / accuracy rows. The first pass uses a coarse sketch;
+# when that bracket would hold more than _SLICE_ROWS rows, a finer sketch sized
+# to the row count is taken, so the slice reaching the Spark driver stays small.
+_ACCURACY = 10_000
+_SLICE_ROWS = 50_000
+_MAX_ACCURACY = 10_000_000
+
+
+def _accuracy_for(n: int) -> int:
+    need = -(-4 * n // _SLICE_ROWS)
+    return int(min(_MAX_ACCURACY, max(_ACCURACY, need)))
 
 
 def _merge(intervals):
@@ -74,20 +83,23 @@ def exact_percentiles(df: DataFrame, col: str | Column, ps: Sequence[float]) ->
     expr = F.col(col) if isinstance(col, str) else col
     values = df.select(expr.cast("double").alias("v")).where(F.col("v").isNotNull())
     ps = list(ps)
-    margin = 2.0 / _ACCURACY
+    accuracy = _ACCURACY
     widen = 1.0
-    n = None
     while True:
+        margin = 2.0 / accuracy
         lo_q = [max(0.0, p - margin * widen) for p in ps]
         hi_q = [min(1.0, p + margin * widen) for p in ps]
         row = values.agg(F.count(F.lit(1)).alias("n"),
-                         F.percentile_approx("v", lo_q, _ACCURACY).alias("lo"),
-                         F.percentile_approx("v", hi_q, _ACCURACY).alias("hi")).first()
+                         F.percentile_approx("v", lo_q, accuracy).alias("lo"),
+                         F.percentile_approx("v", hi_q, accuracy).alias("hi")).first()
         n = row["n"]
         if n == 0:
             return [None] * len(ps)
+        if widen == 1.0 and _accuracy_for(n) > accuracy:
+            accuracy = _accuracy_for(n)
+            continue
         brackets = _merge([[a, b] for a, b in zip(row["lo"], row["hi"])])
-        if widen > _ACCURACY:
+        if widen > accuracy:
             brackets = [[-math.inf, math.inf]]
         positions = [p * (n - 1) for p in ps]
         ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
@@ -115,14 +127,15 @@ def value_at_rank(df: DataFrame, col: str, rank: int) -> float | None:
     if n == 0 or rank >= n:
         return None
     p = rank / max(n - 1, 1)
-    margin = 2.0 / _ACCURACY
+    accuracy = _accuracy_for(n)
+    margin = 2.0 / accuracy
     widen = 1.0
     while True:
-        if widen > _ACCURACY:
+        if widen > accuracy:
             brackets = [[-math.inf, math.inf]]
         else:
             b = values.agg(F.percentile_approx("v", [max(0.0, p - margin * widen), min(1.0, p + margin * widen)],
-                                               _ACCURACY)).first()[0]
+                                               accuracy)).first()[0]
             brackets = [[b[0], b[1]]]
         stats = _slice_ranks(values, brackets, [rank])
         if stats is not None:
@@ -139,28 +152,33 @@ def exact_percentile_columns(df: DataFrame, cols: Sequence[str], p: float) -> di
     cols = list(cols)
     if not cols:
         return {}
-    margin = 2.0 / _ACCURACY
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv")) \
         .select("kv.name", "kv.v").where(F.col("v").isNotNull())
     result: dict[str, float | None] = {c: None for c in cols}
     pending = cols
     widen = 1.0
+    accuracy = _ACCURACY
     while pending:
+        margin = 2.0 / accuracy
         aggs = []
         for i, c in enumerate(pending):
             vc = F.when(F.col("name") == c, F.col("v"))
             aggs += [F.count(vc).alias(f"n{i}"),
                      F.percentile_approx(vc, [max(0.0, p - margin * widen), min(1.0, p + margin * widen)],
-                                         _ACCURACY).alias(f"b{i}")]
+                                         accuracy).alias(f"b{i}")]
         row = long.agg(*aggs).first()
+        biggest = max((row[f"n{i}"] or 0) for i in range(len(pending)))
+        if widen == 1.0 and _accuracy_for(biggest) > accuracy:
+            accuracy = _accuracy_for(biggest)
+            continue
         plan = {}
         for i, c in enumerate(pending):
             n = row[f"n{i}"]
             if not n:
                 continue
             b = row[f"b{i}"]
-            bracket = [-math.inf, math.inf] if widen > _ACCURACY else [b[0], b[1]]
+            bracket = [-math.inf, math.inf] if widen > accuracy else [b[0], b[1]]
             x = p * (n - 1)
             plan[c] = (bracket, x)
         if not plan:
