@@ -149,3 +149,17 @@ def test_view_counts_stream_equals_batch(spark, small):
     want = v.groupBy(F.date_trunc("hour", "view_timestamp"), "product_id").agg(
         F.countDistinct("view_id"), F.countDistinct("customer_id"))
     assert got == {(r[0], r[1]): (r[2], r[3]) for r in want.collect()}
+
+
+def test_create_tables_then_read_master(spark, small):
+    root = _scratch()
+    db = "analytics_test"
+    names = warehouse.create_tables(spark, root, db)
+    assert len(names) == 12
+    assert "view_timestamp_day" in spark.table(f"{db}.product_views").columns
+    ext = extract_from(Warehouse(spark, small))
+    path = os.path.join(_scratch(), "extract")
+    warehouse.export_csv(ext, path)
+    back = warehouse.read_master(spark, path)
+    assert back.schema == warehouse.read_csv(spark, path, ext.schema).schema
+    assert _rows(back) == _rows(ext)
