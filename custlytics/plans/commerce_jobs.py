@@ -221,3 +221,49 @@ SELECT c.customer_id, COALESCE(views, 0)::BIGINT AS views, COALESCE(sessions, 0)
 FROM customers c LEFT JOIN v ON c.customer_id = v.customer_id LEFT JOIN s ON c.customer_id = s.customer_id
 LEFT JOIN e ON c.customer_id = e.customer_id
 """
+
+_KEY_COLUMNS = [("customers", "customer_id"), ("account_status_history", "status_id"),
+                ("customer_orders", "order_id"), ("order_items", "order_item_id"), ("products", "product_id"),
+                ("product_pricing", "pricing_id"), ("promotions", "promotion_id"), ("order_returns", "return_id"),
+                ("website_sessions", "session_id"), ("product_views", "view_id"),
+                ("email_campaigns", "campaign_record_id"), ("purchases", "purchase_id")]
+
+_REFERENCES = [("account_status_history", "customer_id", "customers", "customer_id"),
+               ("customer_orders", "customer_id", "customers", "customer_id"),
+               ("product_views", "customer_id", "customers", "customer_id"),
+               ("email_campaigns", "customer_id", "customers", "customer_id"),
+               ("website_sessions", "customer_id", "customers", "customer_id"),
+               ("order_items", "order_id", "customer_orders", "order_id"),
+               ("order_returns", "order_id", "customer_orders", "order_id"),
+               ("customer_orders", "promotion_id", "promotions", "promotion_id"),
+               ("order_items", "product_id", "products", "product_id"),
+               ("product_views", "product_id", "products", "product_id"),
+               ("product_pricing", "product_id", "products", "product_id"),
+               ("email_campaigns", "promotion_id", "promotions", "promotion_id")]
+
+MODEL_CONSTRAINTS_SQL = "\nUNION ALL\n".join([
+    """SELECT 'orders_without_items' AS constraint_name, COUNT(DISTINCT o.order_id)::BIGINT AS violations
+       FROM customer_orders o WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = o.order_id)""",
+    """SELECT 'views_without_session', COUNT(*)::BIGINT FROM product_views v
+       WHERE v.session_id IS NULL
+          OR NOT EXISTS (SELECT 1 FROM website_sessions s WHERE s.session_id = v.session_id)""",
+    """SELECT 'views_before_session', COUNT(*)::BIGINT FROM product_views v
+       JOIN (SELECT session_id, MIN(session_start) AS first_start FROM website_sessions GROUP BY session_id) s
+         ON v.session_id = s.session_id WHERE v.view_timestamp < s.first_start""",
+    """SELECT 'emailed_promotion_not_running', COUNT(*)::BIGINT FROM email_campaigns e
+       LEFT JOIN promotions p ON e.promotion_id = p.promotion_id
+       WHERE e.promotion_id IS NOT NULL
+         AND (p.promotion_id IS NULL OR NOT COALESCE(p.start_date <= e.sent_date AND e.sent_date <= p.end_date, FALSE))""",
+    """SELECT 'status_history_out_of_order', COUNT(*)::BIGINT FROM (
+         SELECT status_date, LAG(status_date) OVER (PARTITION BY customer_id ORDER BY status_id) AS prev
+         FROM account_status_history) h WHERE status_date < prev""",
+    """SELECT 'returns_before_order', COUNT(*)::BIGINT FROM order_returns r
+       JOIN (SELECT order_id, MAX(order_date) AS latest FROM customer_orders GROUP BY order_id) o
+         ON r.order_id = o.order_id WHERE r.return_date < o.latest""",
+    """SELECT 'promotion_start_not_before_end', COUNT(*)::BIGINT FROM promotions WHERE start_date >= end_date""",
+    """SELECT 'price_end_before_start', COUNT(*)::BIGINT FROM product_pricing WHERE end_date < effective_date""",
+] + [f"""SELECT 'duplicate_key_{t}', COALESCE(SUM(n - 1), 0)::BIGINT
+       FROM (SELECT COUNT(*) AS n FROM {t} GROUP BY {k})""" for t, k in _KEY_COLUMNS]
+  + [f"""SELECT 'unresolved_{c}_{col}', COUNT(*)::BIGINT FROM {c} x
+       WHERE x.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pcol} = x.{col})"""
+     for c, col, p, pcol in _REFERENCES])
