@@ -582,3 +582,49 @@ b AS (SELECT st, (DENSE_RANK() OVER (ORDER BY st COLLATE C) - 1)::INTEGER AS cod
 SELECT c.customer_id, a.code AS acquisition_channel_code, b.code AS account_status_code
 FROM c JOIN a ON c.ch = a.ch JOIN b ON c.st = b.st
 """
+
+_NUMERIC_AGGREGATES = ["purchase_amount_sum", "purchase_amount_mean", "purchase_amount_std", "purchase_amount_count",
+                       "days_since_last_purchase_mean", "days_since_last_purchase_std", "is_eco_product_mean",
+                       "is_eco_product_sum", "sustainability_score_mean", "sustainability_score_max",
+                       "purchase_frequency_max", "customer_lifetime_days", "recency_days"]
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH a AS ({CUSTOMER_AGGREGATES_SQL}),
+m AS (SELECT {", ".join(f"QUANTILE_CONT({c}, 0.5) AS m_{c}" for c in IMPUTED_COLUMNS)} FROM a)
+SELECT customer_id, {", ".join(f"COALESCE({c}, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM a, m
+"""
+
+CLV_TRAINING_SET_SQL = f"""
+WITH a AS (SELECT * REPLACE (
+             CAST(floor(epoch_us(purchase_date_min) / 86400000000.0) AS INTEGER) AS purchase_date_min,
+             CAST(floor(epoch_us(purchase_date_max) / 86400000000.0) AS INTEGER) AS purchase_date_max)
+           FROM ({CUSTOMER_AGGREGATES_SQL}) x),
+m AS (SELECT QUANTILE_CONT(purchase_amount_mean, 0.5) AS m_mean FROM a)
+SELECT customer_id, purchase_amount_sum AS target, COALESCE(purchase_amount_mean, m_mean, 0.0) AS purchase_amount_mean,
+       purchase_amount_count, recency_days, purchase_date_min, purchase_date_max
+FROM a, m
+"""
+
+SEGMENT_STABILITY_SQL = f"""
+WITH before AS ({ASSIGN_SEGMENTS_SQL.replace("FROM purchases", "FROM purchases WHERE purchase_date < TIMESTAMPTZ '2024-01-01 00:00:00+00'")}),
+after AS ({ASSIGN_SEGMENTS_SQL}),
+j AS (SELECT COALESCE(b.segment, 'none') AS segment_before, COALESCE(a.segment, 'none') AS segment_after
+      FROM before b FULL OUTER JOIN after a ON b.customer_id = a.customer_id)
+SELECT segment_before, segment_after, COUNT(*)::BIGINT AS customers, COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM j GROUP BY segment_before, segment_after
+"""
+
+TARGETING_METRICS_SQL = f"""
+WITH s AS (SELECT customer_id, CASE WHEN recency_days > 90 THEN 1 ELSE 0 END AS churned, clv,
+                  1 - eco AS score FROM ({_STANDIN_SQL}) x),
+c AS (SELECT QUANTILE_CONT(clv, 0.8) AS p80 FROM s),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY score DESC NULLS LAST, customer_id ASC) AS rk FROM s),
+t AS (SELECT r.*, rk <= 100 AS top, churned = 1 AND clv > p80 AS hv FROM r, c)
+SELECT COUNT(CASE WHEN top THEN 1 END)::INTEGER AS k,
+       AVG(CASE WHEN top THEN churned END)::DOUBLE AS precision_at_k, AVG(churned::DOUBLE) AS base_rate,
+       CASE WHEN AVG(churned::DOUBLE) > 0 THEN AVG(CASE WHEN top THEN churned END) / AVG(churned::DOUBLE) END AS lift,
+       COUNT(CASE WHEN hv THEN 1 END)::BIGINT AS high_value_churners,
+       CASE WHEN COUNT(CASE WHEN hv THEN 1 END) > 0
+            THEN COUNT(CASE WHEN hv AND top THEN 1 END) / COUNT(CASE WHEN hv THEN 1 END) END AS recall_high_value
+FROM t
+"""

@@ -479,3 +479,25 @@ LEFT JOIN pv ON pv.product_id = p.product_id AND pv.effective_date <= o.order_da
             AND (pv.valid_to IS NULL OR o.order_date < pv.valid_to)
 LEFT JOIN promotions pro ON pro.promotion_id = o.promotion_id
 """
+
+_EXTRACT_COLUMN_NAMES = [
+    "customer_id", "order_id", "registration_date", "customer_segment", "acquisition_channel",
+    "account_status", "order_date", "order_value", "order_status", "quantity", "unit_price",
+    "category", "price_tier", "base_price", "effective_date", "price", "pricing_strategy",
+    "price_end_date", "promotion_name", "promotion_type", "discount_percentage", "start_date",
+    "promotion_end_date"]
+
+MISSING_VALUES_SQL = f"WITH x AS ({MASTER_EXTRACT_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, (COUNT(*) - COUNT({c}))::BIGINT AS null_count, "
+    f"100.0 * (COUNT(*) - COUNT({c})) / COUNT(*) AS null_pct FROM x" for c in _EXTRACT_COLUMN_NAMES)
+
+TREND_SUMMARY_SQL = f"""
+WITH t AS ({MONTHLY_TRENDS_SQL}),
+l AS (SELECT cadence_group, 'customers' AS metric, customers::DOUBLE AS v FROM t
+      UNION ALL SELECT cadence_group, 'mean_gap', mean_gap FROM t
+      UNION ALL SELECT cadence_group, 'mean_order_value', mean_order_value FROM t)
+SELECT cadence_group, metric, COUNT(v)::BIGINT AS count, AVG(v) AS mean, STDDEV_SAMP(v) AS std, MIN(v) AS min,
+       QUANTILE_CONT(v, 0.25) AS q25, QUANTILE_CONT(v, 0.5) AS median, QUANTILE_CONT(v, 0.75) AS q75,
+       MAX(v) AS max
+FROM l WHERE v IS NOT NULL GROUP BY cadence_group, metric
+"""
