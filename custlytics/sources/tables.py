@@ -103,7 +103,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one warehouse table stored as Parquet under ``root``."""
+    """Read one warehouse table stored as Parquet under ``root``.
+
+    Pins the session to UTC first: all date and timestamp arithmetic assumes it.
+    """
+    from custlytics.session import apply_settings
+
+    apply_settings(spark)
     return spark.read.parquet(table_path(root, name))
 
 
