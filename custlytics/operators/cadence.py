@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.common import count_if, describe
+from custlytics.functions.quantiles import exact_percentile
 
 ACTIVE_ORDER_STATUSES = ["shipped", "delivered", "processing"]
 GAP_BUCKETS = [("0-7", 0, 7), ("8-30", 7, 30), ("31-60", 30, 60), ("61-90", 60, 90),
@@ -148,8 +149,10 @@ def pattern_bands(patterns: DataFrame) -> DataFrame:
     band = (F.when(p == 100, F.lit("100")).when(p >= 75, F.lit("75-100")).when(p >= 50, F.lit("50-75"))
             .otherwise(F.lit("below_50")))
     counts = patterns.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("customer_count"))
+    # The median spans every customer's percentage, so it uses the distributed exact quantile.
+    median = exact_percentile(patterns, "pct_short_intervals", 0.5)
     overall = patterns.agg(F.count(F.lit(1)).alias("__n"), F.avg(p).alias("mean_pct"),
-                           F.percentile(p, 0.5).alias("median_pct"))
+                           F.lit(median).cast("double").alias("median_pct"))
     spark = patterns.sparkSession
     order = spark.createDataFrame([(i, b) for i, b in enumerate(PATTERN_BANDS)], "ord int, band string")
     return (order.join(counts, "band", "left").crossJoin(overall)

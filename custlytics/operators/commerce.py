@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.common import broadcast_if_small, count_if, flag
+from custlytics.functions.ordered import previous_in_order
 
 # Churn hazard rule: base rate by segment, factors by tenure and by account status.
 SEGMENT_BASE_HAZARD = {"high_value": 0.05, "mid_value": 0.15, "low_value": 0.40}
@@ -295,10 +296,10 @@ def model_constraints(t) -> DataFrame:
     running = (F.col("start_date") <= F.col("sent_date")) & (F.col("sent_date") <= F.col("end_date"))
     parts.append(_one("emailed_promotion_not_running",
                       ej.agg(count_if(F.col("pid").isNull() | ~F.coalesce(running, F.lit(False))).alias("v"))))
-    w = Window.partitionBy("customer_id").orderBy("status_id")
+    ordered = previous_in_order(hist.select("customer_id", "status_id", "status_date"), "customer_id",
+                                ["status_id"], "status_date", "prev")
     parts.append(_one("status_history_out_of_order",
-                      hist.select(F.col("status_date"), F.lag("status_date").over(w).alias("prev"))
-                      .agg(count_if(F.col("status_date") < F.col("prev")).alias("v"))))
+                      ordered.agg(count_if(F.col("status_date") < F.col("prev")).alias("v"))))
     latest = o.groupBy("order_id").agg(F.max("order_date").alias("latest_order_date"))
     parts.append(_one("returns_before_order", returns.join(latest, "order_id", "inner")
                       .agg(count_if(F.col("return_date") < F.col("latest_order_date")).alias("v"))))

@@ -37,3 +37,21 @@ def test_sequence_equals_windows(spark, request, dataset, partitions):
             assert (a is None) == (b is None), (k, c, a, b)
             if a is not None:
                 assert math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-7), (k, c, a, b)
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_previous_in_order_equals_lag(spark, odd, partitions):
+    from pyspark.sql import Window
+
+    from custlytics.functions.ordered import previous_in_order
+
+    hist = Warehouse(spark, odd).account_status_history
+    # A made-up hot customer takes a third of the history rows.
+    hot = hist.withColumn("customer_id", F.when(F.col("status_id") % 3 == 0, F.lit(1)).otherwise(F.col("customer_id")))
+    got = previous_in_order(hot, "customer_id", ["status_id"], "status_date", "prev", partitions)
+    want = hot.withColumn("prev", F.lag("status_date").over(Window.partitionBy("customer_id").orderBy("status_id")))
+
+    def rows(df):
+        return sorted(tuple(str(x) for x in r) for r in df.select("status_id", "customer_id", "prev").collect())
+
+    assert rows(got) == rows(want)
