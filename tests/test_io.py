@@ -163,3 +163,44 @@ def test_create_tables_then_read_master(spark, small):
     back = warehouse.read_master(spark, path)
     assert back.schema == warehouse.read_csv(spark, path, ext.schema).schema
     assert _rows(back) == _rows(ext)
+
+
+def test_approx_daily_viewers_within_tolerance(spark, odd):
+    from custlytics.plans import warehouse_jobs
+
+    views = Warehouse(spark, odd).product_views
+    exact = {(r[0], r[1]): r[2] for r in views.groupBy(F.to_date("view_timestamp"), "product_id")
+             .agg(F.countDistinct("customer_id")).collect()}
+    got = warehouse_jobs.approx_daily_viewers(spark, odd).collect()
+    assert {(r["day"], r["product_id"]) for r in got} == set(exact)
+    close = sum(1 for r in got if abs(r["viewers"] - exact[(r["day"], r["product_id"])])
+                <= 0.05 * exact[(r["day"], r["product_id"])])
+    assert close >= 0.95 * len(got)
+
+
+def test_approx_revenue_percentiles_rank_bound(spark, odd):
+    from custlytics.plans import warehouse_jobs
+
+    o = Warehouse(spark, odd).customer_orders.dropDuplicates().where(F.col("order_value").isNotNull())
+    revenue = sorted(float(r[1]) for r in o.groupBy("customer_id").agg(F.sum("order_value")).collect())
+    n = len(revenue)
+    for r in warehouse_jobs.approx_revenue_percentiles(spark, odd).collect():
+        rank_lo = sum(1 for v in revenue if v < r["value"])
+        rank_hi = sum(1 for v in revenue if v <= r["value"])
+        target = r["p"] * n
+        assert rank_lo - 0.001 * n - 1 <= target <= rank_hi + 0.001 * n + 1
+
+
+def test_approx_extreme_filter_between_exact_bounds(spark, odd):
+    from custlytics.plans import extract_jobs
+
+    o = Warehouse(spark, odd).customer_orders
+    vals = sorted(float(r[0]) for r in o.where(F.col("order_value") >= 0).select("order_value").collect())
+
+    def cut(p):
+        return 10 * vals[min(len(vals) - 1, int(p * len(vals)))]
+
+    kept = extract_jobs.approx_extreme_order_filter(spark, odd).count()
+    low = sum(1 for v in vals if v <= cut(0.989))
+    high = sum(1 for v in vals if v <= cut(0.991))
+    assert low <= kept <= high
