@@ -107,24 +107,10 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 # Models.
 
-ROWS_PER_TRAINING_PARTITION = 100_000
-
-
-def _sized(df: DataFrame) -> DataFrame:
-    """Persist the customer-grain training table in partitions of about 100k rows.
-
-    Iterative learners run several jobs per tree; partitions sized by rows keep
-    small tables from paying per-task overhead and spread large ones evenly.
-    """
-    n = df.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(parts).persist()
-
-
 def _training(spark: SparkSession, root: str):
     aggs = customer_aggregates(spark, root)
     t, medians = model_table(aggs)
-    t = _sized(preparation.holdout_split(t))
+    t, _ = models.sized_for_training(preparation.holdout_split(t))
     return t, medians
 
 
