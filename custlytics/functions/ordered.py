@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 def previous_in_order(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
                       partitions: int | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same ``key`` in ``order`` (null for the first)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
-    ranged = (df.repartitionByRange(n, key, *order).withColumn("__pid", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    spread = df.repartitionByRange(partitions, key, *order) if partitions else df.repartitionByRange(key, *order)
+    ranged = spread.withColumn("__pid", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     local = Window.partitionBy("__pid", key).orderBy(*order)
     with_local = ranged.withColumn("__prev", F.lag(value).over(local)).withColumn(
         "__first", F.row_number().over(local) == 1)

@@ -203,11 +203,12 @@ def sequence_features(purchases: DataFrame, partitions: int | None = None) -> Da
     carry purchase_id, customer_id, purchase_date, purchase_amount,
     is_eco_product and sustainability_score.
     """
-    spark = purchases.sparkSession
     # Ship this module's task functions by value, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = purchases.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges,
+    # which keeps each partition a contiguous, ordered range.
+    ranged = (purchases.repartitionByRange(partitions, *ORDER) if partitions
+              else purchases.repartitionByRange(*ORDER)).sortWithinPartitions(*ORDER)
     ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     rows = ranged.mapInPandas(_summaries(), SUMMARY_SCHEMA).collect()
     carried = _chain([r.asDict() for r in rows])
