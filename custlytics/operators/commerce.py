@@ -82,7 +82,12 @@ def order_discounts(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """Order value times the linked promotion's rate, half up to cents; 0 without one."""
     o = orders.dropDuplicates().select("order_id", "order_value", "promotion_id")
     rates = broadcast_if_small(promotions.select(F.col("promotion_id").alias("pid"), "discount_percentage"))
-    j = o.join(rates, o["promotion_id"] == rates["pid"], "left")
+    # Most orders have no promotion; they skip the join (a null key matches nothing
+    # and would otherwise crowd one shuffle partition when promotions are large).
+    linked = o.where(F.col("promotion_id").isNotNull())
+    j = linked.join(rates, linked["promotion_id"] == rates["pid"], "left").drop("pid").unionByName(
+        o.where(F.col("promotion_id").isNull()).withColumn("discount_percentage",
+                                                            F.lit(None).cast("decimal(5,4)")))
     disc = F.when(F.col("order_value").isNull(), F.lit(None)).when(
         F.col("discount_percentage").isNull(), F.lit(0)).otherwise(
         F.round(F.col("order_value") * F.col("discount_percentage"), 2))
@@ -286,9 +291,14 @@ def model_constraints(t) -> DataFrame:
                       .join(items.select("order_id").distinct(), "order_id", "left_anti")
                       .agg(F.count(F.lit(1)).alias("v"))))
     first_start = sess.groupBy("session_id").agg(F.min("session_start").alias("first_start"))
-    vj = views.select("session_id", "view_timestamp").join(first_start, "session_id", "left")
-    vs = vj.agg(count_if(F.col("first_start").isNull()).alias("a"),
-                count_if(F.col("view_timestamp") < F.col("first_start")).alias("b"))
+    # Views without a session id cannot match; they skip the join so that null
+    # keys never pile into one shuffle partition, and count as unmatched.
+    v = views.select("session_id", "view_timestamp")
+    vj = v.where(F.col("session_id").isNotNull()).join(first_start, "session_id", "left")
+    no_id = v.where(F.col("session_id").isNull()).agg(F.count(F.lit(1)).alias("n"))
+    vs = vj.agg(count_if(F.col("first_start").isNull()).alias("a0"),
+                count_if(F.col("view_timestamp") < F.col("first_start")).alias("b")).crossJoin(no_id) \
+        .select((F.col("a0") + F.col("n")).alias("a"), "b")
     parts.append(_one("views_without_session", vs.select(F.col("a").alias("v"))))
     parts.append(_one("views_before_session", vs.select(F.col("b").alias("v"))))
     pr = broadcast_if_small(promos.select(F.col("promotion_id").alias("pid"), "start_date", "end_date"))
