@@ -131,7 +131,10 @@ def customer_aggregates(journey: DataFrame, as_of: date = date(2024, 7, 31)) ->
         F.stddev_samp(gap).alias("days_since_last_purchase_std"),
         F.avg(eco.cast("double")).alias("is_eco_product_mean"),
         F.coalesce(F.sum(eco.cast("long")), F.lit(0).cast("long")).alias("is_eco_product_sum"),
-        F.avg("sustainability_score").alias("sustainability_score_mean"),
+        # Averaged in decimal, so a mean that is exactly a segment boundary (0.4, 0.6, 0.7)
+        # is not pushed across it by floating-point summation.
+        F.avg(F.col("sustainability_score").try_cast("decimal(24,12)")).cast("double")
+        .alias("sustainability_score_mean"),
         F.max("sustainability_score").alias("sustainability_score_max"),
         F.max("purchase_frequency").cast("int").alias("purchase_frequency_max"),
         F.min("purchase_date").alias("purchase_date_min"),

@@ -428,7 +428,7 @@ WITH a AS (
          STDDEV_SAMP(days_since_last_purchase::DOUBLE) AS days_since_last_purchase_std,
          AVG(is_eco_product::DOUBLE) AS is_eco_product_mean,
          COALESCE(SUM(is_eco_product), 0)::BIGINT AS is_eco_product_sum,
-         AVG(sustainability_score) AS sustainability_score_mean,
+         AVG(sustainability_score::DECIMAL(24,12))::DOUBLE AS sustainability_score_mean,
          MAX(sustainability_score) AS sustainability_score_max,
          MAX(purchase_frequency)::INTEGER AS purchase_frequency_max,
          MIN(purchase_date) AS purchase_date_min, MAX(purchase_date) AS purchase_date_max
