@@ -227,3 +227,17 @@ def test_date_gaps_same_day_and_first(spark):
     df = spark.createDataFrame(rows, "customer_id long, order_id string, order_date date")
     got = sorted((r["order_id"], r["days_between_orders"]) for r in cadence.date_gaps(df).collect())
     assert got == [("A", None), ("B", 0), ("C", 0), ("C", 4), ("D", None)]
+
+
+def test_cadence_report_sections_equal_their_queries(spark, small):
+    from custlytics.plans import extract_jobs
+
+    report = extract_jobs.purchase_cadence_report(spark, small)
+    got = {(r["item"], r["measure"]): r["value"] for r in report.where("section = 'gap_buckets'").collect()}
+    for r in extract_jobs.gap_buckets(spark, small).collect():
+        assert got[(r["bucket"], "gap_count")] == r["gap_count"]
+        assert got[(r["bucket"], "share")] == pytest.approx(r["share"])
+    groups = {r["item"]: r["value"] for r in report.where("section = 'cadence_groups' AND measure = 'customer_count'")
+              .collect()}
+    assert groups == {r["cadence_group"]: r["customer_count"]
+                      for r in extract_jobs.cadence_breakdown(spark, small).collect()}
