@@ -53,6 +53,21 @@ def _with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(prod, F.col("product_id") == F.col("catalog_product_id"), "left")
 
 
+def _catalog_joined(order_lines: DataFrame, join, cols: list[str]) -> DataFrame:
+    """Apply the catalog joins to lines with a product; order rows without lines skip them.
+
+    Those rows have a null product id, which matches nothing; keeping them out
+    of the joins means a shuffle join (for a catalog too large to broadcast)
+    never piles them into one partition.
+    """
+    matched = join(order_lines.where(F.col("product_id").isNotNull())).select(*cols)
+    rest = order_lines.where(F.col("product_id").isNull())
+    for c in cols:
+        if c not in rest.columns:
+            rest = rest.withColumn(c, F.lit(None).cast(matched.schema[c].dataType))
+    return matched.unionByName(rest.select(*cols))
+
+
 def _customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.select(*_CUSTOMER_COLS).join(buyers, "customer_id", "left_anti")
@@ -71,8 +86,9 @@ def master_extract(customers: DataFrame, orders: DataFrame, items: DataFrame, pr
     prices = broadcast_if_small(pricing.select(
         F.col("product_id").alias("catalog_product_id"), "effective_date", "price", "pricing_strategy",
         F.col("end_date").alias("price_end_date")))
-    full = _with_products(col_, products).join(prices, "catalog_product_id", "left")
-    with_orders = full.select(*EXTRACT_COLUMNS)
+    with_orders = _catalog_joined(
+        col_, lambda lines: _with_products(lines, products).join(prices, "catalog_product_id", "left"),
+        EXTRACT_COLUMNS)
     lonely = _customers_without_orders(customers, orders)
     for c in EXTRACT_COLUMNS:
         if c not in lonely.columns:
@@ -112,9 +128,9 @@ def master_extract_as_of(customers: DataFrame, orders: DataFrame, items: DataFra
     cond = ((F.col("catalog_product_id") == F.col("pv_product_id"))
             & (F.col("valid_from") <= F.col("order_date"))
             & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
-    full = _with_products(col_, products).join(versions, cond, "left")
     cols = EXTRACT_COLUMNS + ["product_id"]
-    with_orders = full.select(*cols)
+    with_orders = _catalog_joined(col_, lambda lines: _with_products(lines, products).join(versions, cond, "left"),
+                                  cols)
     lonely = _customers_without_orders(customers, orders)
     for c in cols:
         if c not in lonely.columns:
