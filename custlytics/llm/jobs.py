@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlytics.llm import bpe_transducer, content_sort, language_id, packing, page_archive, personal_data, \
-    quality_rules, trie_token_counts
+from custlytics.llm import bpe_transducer, content_sort, language_id, order_minhash, packing, page_archive, \
+    personal_data, quality_rules, repeated_spans, trie_token_counts
 from custlytics.session import shared_dir
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -86,3 +86,15 @@ def page_records(spark: SparkSession, root: str) -> DataFrame:
     page_archive.write_archive(_table(spark, root, "pages"), folder)
     return page_archive.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near-duplicates and whether it is the one to keep."""
+    return order_minhash.near_duplicate_classes(_table(spark, root, "documents")).select(
+        "doc_id", "class_id", "class_size", "kept")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many lie in repeated passages, and a digest of the rest."""
+    return repeated_spans.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -122,4 +122,6 @@ def keep_good(docs: DataFrame, policy: str = "standard", text_column: str = "tex
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     judged = ledger(docs.select(row.alias("_row"), F.col(text_column).alias("_content")), "_row", "_content")
-    return judged.filter(passes(policy)).select("_row.*")
+    # Numbering the rows that pass keeps Spark from copying every measurement into the filter, once per use.
+    numbered = judged.withColumn("_number", F.when(passes(policy), F.monotonically_increasing_id()))
+    return numbered.filter("_number IS NOT NULL").select("_row.*")

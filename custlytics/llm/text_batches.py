@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -53,3 +54,40 @@ class BoundedCache(dict):
             self.clear()
         value = self[key] = self.compute(key)
         return value
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Words between white space: an index per word, the distinct words, and where each text's words start."""
+    spaced = pc.utf8_trim(pc.replace_substring_regex(texts, r"[\x20\x09-\x0D]+", " "), " ")
+    codes, words, starts = distinct_parts(pc.split_pattern(spaced, " "))
+    filled = np.array([bool(w) for w in words], bool)[codes]  # an empty text splits into one empty part
+    return codes[filled], words, np.concatenate([[0], np.cumsum(filled)])[starts]
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    """A 64-bit hash per word, the same in every process."""
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly (the finishing step of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+class RollingHash:
+    """Hashes of any run of values in a sequence, from prefix sums modulo 2**64."""
+
+    BASE = 0x9E3779B97F4A7C15
+
+    def __init__(self, values: np.ndarray):
+        one = np.ones(1, np.uint64)
+        powers = lambda base: np.concatenate([one, np.cumprod(np.full(len(values), base, np.uint64))])
+        self.back = powers(pow(self.BASE, -1, 1 << 64))
+        self.total = np.concatenate([[np.uint64(0)], np.cumsum(values * powers(self.BASE)[:-1], dtype=np.uint64)])
+
+    def runs(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """One hash per run; runs of different length differ."""
+        value = (self.total[start + length] - self.total[start]) * self.back[start]
+        return mix(value + np.asarray(length).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
