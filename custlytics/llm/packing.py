@@ -9,6 +9,7 @@ form step groups with the same number of tokens each.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from custlytics.llm.byte_bpe import SPECIAL_TOKEN, encode_texts
+from custlytics.llm.byte_bpe import encode_texts
 from custlytics.llm.text_batches import slices
 
 TIERS = (128, 256, 512, 1024)
@@ -32,10 +33,10 @@ class PartTokenizer:
     """Ids of text parts by the tokenizers library, remembered across batches."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.separator = self.tokenizer.token_to_id(SPECIAL_TOKEN)
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
@@ -47,13 +48,8 @@ class PartTokenizer:
         new = [p for p in parts if p not in self.known]
         for i in range(0, len(new), PARTS_PER_CALL):
             some = new[i:i + PARTS_PER_CALL]
-            # The special token's string keeps its neighbours apart, so one call encodes many parts.
-            ids = np.frombuffer(self.whole(SPECIAL_TOKEN.join(some)), "<u4")
-            ends = [*np.flatnonzero(ids == self.separator), len(ids)]
-            start = 0
-            for part, end in zip(some, ends):
-                self.known[part] = ids[start:end].tobytes()
-                start = end + 1
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
         return [self.known[p] for p in parts]
 
 
