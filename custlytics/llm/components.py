@@ -15,6 +15,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose place in the stored table is in ``dropped`` (row)."""
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("columns")
+    return docs.select(F.monotonically_increasing_id().alias("row"), columns).join(dropped, "row", "left_anti").select("columns.*")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``(node, component)`` of every node in ``links`` (two long columns); a component is named by its smallest node.
 

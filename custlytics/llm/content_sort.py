@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlytics.llm.components import without_rows
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # A text held by at least this share of the rows is sorted in slices, so that its copies
 # spread over many tasks. There can be no more such texts than the inverse of the share.
 CROWDED_SHARE = 0.001
 SLICES = 1000
+SPLITTER_CHARS = 32
 
 
 def _normalised(text_column: str) -> Column:
@@ -44,11 +47,13 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sliced = (rows.join(F.broadcast(crowded), "text_sha256", "left")
               .withColumn("slice", F.pmod("row", F.coalesce("slices", F.lit(1)))))
 
-    # The range partitioning already holds equal (content, slice) together, so this
-    # aggregate sorts and compares neighbours without another shuffle.
+    # Splitters are sampled through the Spark driver, so they are short: how the text starts, then its
+    # digest. That holds equal (content, slice) together, and the aggregate sorts and compares
+    # neighbours in full without another shuffle.
     leader = F.min(F.struct((-F.col("chars")).alias("shortness"), F.col("id").isNull().alias("no_id"), "id", "row"))
-    runs = (sliced.repartitionByRange("content", "slice").groupBy("content", "slice")
-            .agg(F.first("text_sha256").alias("text_sha256"), leader.alias("leader"), F.count("*").alias("n")))
+    runs = (sliced.withColumn("start", F.substring("content", 1, SPLITTER_CHARS))
+            .repartitionByRange("start", "text_sha256", "slice")
+            .groupBy("start", "text_sha256", "slice", "content").agg(leader.alias("leader"), F.count("*").alias("n")))
     # Slices of one crowded text meet again by their digest; all other texts have one run.
     groups = runs.groupBy("text_sha256").agg(F.min("leader").alias("leader"), F.sum("n").alias("group_size"))
     return keyed.join(groups, "text_sha256").select(
@@ -58,5 +63,4 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns as they were."""
-    dropped = duplicate_groups(docs, id_column, text_column).filter(~F.col("kept")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, duplicate_groups(docs, id_column, text_column).filter(~F.col("kept")).select("row"))

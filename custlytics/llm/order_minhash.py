@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import connected, stored
+from custlytics.llm.components import connected, stored, without_rows
 from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -194,5 +194,4 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the first document of each class, all columns as they were."""
-    dropped = near_duplicate_classes(docs, id_column, text_column).filter(~F.col("kept")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(dropped, "_row", "left_anti").drop("_row")
+    return without_rows(docs, near_duplicate_classes(docs, id_column, text_column).filter(~F.col("kept")).select("row"))
