@@ -105,8 +105,12 @@ def gap_histogram(gaps: DataFrame, bins: int = 30) -> DataFrame:
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    # Rounding can place a gap that lies on an edge one bin off, so the edges themselves decide.
+    near = F.floor((F.col("g") - F.col("lo")) / width).cast("int") + 1
+    edge = lambda i: F.col("lo") + (i - 1) * width
+    placed = F.when(F.col("g") >= edge(near + 1), near + 1).when(F.col("g") < edge(near), near - 1).otherwise(near)
     binned = (vals.crossJoin(F.broadcast(rng))
-              .select(F.least(F.floor((F.col("g") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
+              .select(F.least(placed, F.lit(bins)).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("gap_count")))
     spark = gaps.sparkSession
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))

@@ -333,3 +333,22 @@ def model_constraints(t) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def return_rates(orders: DataFrame, items: DataFrame, products: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returns and refunds per product category, price tier and order status.
+
+    An order counts once in each (category, price tier) among its lines; lines of
+    unknown products and orders without lines count under null. A return counts
+    in full in each of them.
+    """
+    kinds = products.select("product_id", "category", "price_tier").where(F.col("product_id").isNotNull()).distinct()
+    pairs = (items.select("order_id", "product_id").distinct().join(kinds, "product_id", "left")
+             .select("order_id", "category", "price_tier").distinct())
+    returned = returns.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("refund_amount").alias("refund"))
+    counted = orders.distinct().select("order_id", "order_status").join(pairs, "order_id", "left").join(
+        returned, "order_id", "left")
+    return counted.groupBy("category", "price_tier", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("n"), F.lit(0)).alias("returns"),
+        (F.coalesce(F.sum("n"), F.lit(0)) / F.count(F.lit(1))).alias("return_rate"),
+        F.coalesce(F.sum("refund"), F.lit(0)).cast("decimal(20,2)").alias("refunded_value"))

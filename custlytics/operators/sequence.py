@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, TaskContext, cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,7 @@ ROLL = 30
 SLOPE = 5
 TAIL = max(ROLL, SLOPE) - 1
 ORDER = ["customer_id", "purchase_date", "purchase_id"]
+SLICE = "__slice"
 
 SUMMARY_SCHEMA = ("pid int, first_customer long, last_customer long, n long, eco_sum double, eco_cnt long, "
                   "score_sum double, score_cnt long, last_ts double, tail array<double>")
@@ -44,11 +45,33 @@ def _empty_state():
 
 
 def _window_sums(values: np.ndarray, starts: np.ndarray, w: int) -> np.ndarray:
-    """Sum of ``values`` over the last ``w`` rows of each row's group (group starts given per row)."""
-    cs = np.concatenate([[0.0], np.cumsum(values)])
+    """Sum of ``values`` over the last ``w`` rows of each row's group (group starts given per row).
+
+    Each row's own terms are added, so neither a long history nor another
+    customer's infinite amount can spoil a window.
+    """
+    total = np.zeros(len(values))
     idx = np.arange(len(values))
-    lo = np.maximum(starts, idx - w + 1)
-    return cs[idx + 1] - cs[lo]
+    for back in range(min(w, len(values))):
+        inside = idx[back:] - back >= starts[back:]
+        total[back:] += np.where(inside, values[:len(values) - back], 0.0)
+    return total
+
+
+def _window_slope(y: np.ndarray, ok: np.ndarray, starts: np.ndarray, w: int) -> np.ndarray:
+    """Least-squares slope over the last ``w`` rows of each row's group; rows without a value are left out.
+
+    Positions count back from the current row, so they stay small however long the history is.
+    """
+    n, sx, sy, sxx, sxy = (np.zeros(len(y)) for _ in range(5))
+    idx = np.arange(len(y))
+    for back in range(min(w, len(y))):
+        use = (idx[back:] - back >= starts[back:]) & ok[:len(y) - back]
+        value = np.where(use, y[:len(y) - back], 0.0)
+        for total, term in ((n, use), (sx, -back * use), (sy, value), (sxx, back * back * use), (sxy, -back * value)):
+            total[back:] += term
+    den = n * sxx - sx * sx
+    return np.where((n >= 2) & (den != 0), (n * sxy - sx * sy) / np.where(den != 0, den, 1), np.nan)
 
 
 def _process(pdf: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
@@ -72,19 +95,12 @@ def _process(pdf: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
 
     ok = ~np.isnan(amount)
     y = np.where(ok, amount, 0.0)
-    x = position.astype("float64")
     okf = ok.astype("float64")
     roll_n = _window_sums(okf, group_start, ROLL)
     roll_s = _window_sums(y, group_start, ROLL)
-    n5 = _window_sums(okf, group_start, SLOPE)
-    sx = _window_sums(x * okf, group_start, SLOPE)
-    sy = _window_sums(y, group_start, SLOPE)
-    sxx = _window_sums(x * x * okf, group_start, SLOPE)
-    sxy = _window_sums(x * y, group_start, SLOPE)
     with np.errstate(invalid="ignore", divide="ignore"):
         roll = np.where(roll_n > 0, roll_s / np.where(roll_n > 0, roll_n, 1), np.nan)
-        den = n5 * sxx - sx * sx
-        slope = np.where((n5 >= 2) & (den != 0), (n5 * sxy - sx * sy) / np.where(den != 0, den, 1), np.nan)
+        slope = _window_slope(y, ok, group_start, SLOPE)
 
     # Batch rows only from here on.
     b = slice(h, None)
@@ -95,13 +111,9 @@ def _process(pdf: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
     eco_ok, score_ok = ~np.isnan(eco), ~np.isnan(score)
 
     def running(values, okmask, base_sum, base_cnt):
-        v = np.where(okmask, values, 0.0)
-        cs = np.cumsum(v)
-        cc = np.cumsum(okmask.astype("int64"))
-        start_cs = np.where(bstart > 0, cs[np.maximum(bstart - 1, 0)], 0.0)
-        start_cc = np.where(bstart > 0, cc[np.maximum(bstart - 1, 0)], 0)
-        s = cs - start_cs + np.where(first_b, base_sum, 0.0)
-        c = cc - start_cc + np.where(first_b, base_cnt, 0)
+        by_customer = pd.DataFrame({"sum": np.where(okmask, values, 0.0), "count": okmask.astype("int64")}).groupby(bstart)
+        s = by_customer["sum"].cumsum().to_numpy() + np.where(first_b, base_sum, 0.0)
+        c = by_customer["count"].cumsum().to_numpy() + np.where(first_b, base_cnt, 0)
         return s, c
 
     eco_s, eco_c = running(eco, eco_ok, carry["eco_sum"], carry["eco_cnt"])
@@ -144,12 +156,12 @@ def _process(pdf: pd.DataFrame, state: dict) -> tuple[pd.DataFrame, dict]:
 
 def _summaries():
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
         state = _empty_state()
-        first = None
+        pid = first = None
         for pdf in batches:
             if not len(pdf):
                 continue
+            pid = int(pdf[SLICE].iloc[0])
             if first is None:
                 first = pdf["customer_id"].iloc[0]
             _, state = _process(pdf, state)
@@ -186,11 +198,14 @@ def _chain(rows) -> dict[int, dict]:
 
 def _features(carried: dict[int, dict]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        state = carried.get(pid, _empty_state())
+        pid = None
+        state = _empty_state()
         for pdf in batches:
             if not len(pdf):
                 continue
+            own = int(pdf.pop(SLICE).iloc[0])
+            if own != pid:
+                pid, state = own, carried.get(own, _empty_state())
             out, state = _process(pdf, state)
             yield out
     return run
@@ -209,7 +224,9 @@ def sequence_features(purchases: DataFrame, partitions: int | None = None) -> Da
     # which keeps each partition a contiguous, ordered range.
     ranged = (purchases.repartitionByRange(partitions, *ORDER) if partitions
               else purchases.repartitionByRange(*ORDER)).sortWithinPartitions(*ORDER)
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    # The rows carry the number of their range: a task's own number changes when a caller
+    # coalesces the result or unites it with another table.
+    ranged = ranged.withColumn(SLICE, F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     rows = ranged.mapInPandas(_summaries(), SUMMARY_SCHEMA).collect()
     carried = _chain([r.asDict() for r in rows])
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in purchases.schema.fields) + ", " + OUTPUT_FIELDS

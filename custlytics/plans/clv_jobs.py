@@ -34,8 +34,12 @@ def aggregates_from(purchases: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return journey.customer_aggregates(journey.purchase_journey(purchases), as_of)
 
 
-def model_table(aggs: DataFrame, medians: dict[str, float | None] | None = None):
-    """Aggregates with dates as epoch days, churn label and CLV target; medians fitted or applied."""
+def model_table(aggs: DataFrame, medians: dict[str, float | None] | None = None, fill_unknown: bool = True):
+    """Aggregates with dates as epoch days, churn label and CLV target; medians fitted or applied.
+
+    A column without any value has no median: it becomes 0 for the models, or stays
+    null without ``fill_unknown``.
+    """
     t = aggs
     for c in DATE_FEATURES:
         t = t.withColumn(c, preparation.epoch_days(c))
@@ -45,8 +49,8 @@ def model_table(aggs: DataFrame, medians: dict[str, float | None] | None = None)
     if medians is None:
         medians = preparation.column_medians(t, numeric)
     t = preparation.impute_with(t, medians)
-    # Columns with no value at all stay unknown to the trees as 0.
-    t = t.fillna(0, subset=numeric)
+    if fill_unknown:
+        t = t.fillna(0, subset=numeric)
     for c in numeric:
         t = t.withColumn(c, F.col(c).cast("double"))
     return t, medians
@@ -92,7 +96,7 @@ def impute_median(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clv_training_set(spark: SparkSession, root: str) -> DataFrame:
-    t, _ = model_table(customer_aggregates(spark, root).persist())
+    t, _ = model_table(customer_aggregates(spark, root).persist(), fill_unknown=False)
     return t.select("customer_id", "target", "purchase_amount_mean",
                     F.col("purchase_amount_count").cast("long").alias("purchase_amount_count"),
                     F.col("recency_days").cast("int").alias("recency_days"),
@@ -205,12 +209,12 @@ def score_customers(spark: SparkSession, state: models.ScoringState, purchases:
                     as_of: date = AS_OF) -> DataFrame:
     """Scores for every customer with a purchase, using the stored medians and models."""
     state.require_trained()
-    aggs = aggregates_from(purchases, as_of)
+    # Segments look at the score as it is: a customer without one is not given the median.
+    aggs = aggregates_from(purchases, as_of).withColumn("eco", F.col("sustainability_score_mean"))
     t, _ = model_table(aggs, state.medians)
     clv = predict_clv(state, t)
     scored = models.predict_probability(state.churn, clv)
-    return scored.select("customer_id", "clv_predicted", "churn_probability",
-                         F.col("sustainability_score_mean").alias("eco"))
+    return scored.select("customer_id", "clv_predicted", "churn_probability", "eco")
 
 
 def run_campaign(spark: SparkSession, state: models.ScoringState, purchases: DataFrame,
@@ -238,7 +242,10 @@ def run_campaign(spark: SparkSession, state: models.ScoringState, purchases: Dat
 
 
 def clv_campaign_scoring(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """Score with a stored state (training one first when no state path is given)."""
+    """Score with the state stored at ``state_path``, and refuse if there is none.
+
+    Without a path the whole cycle runs: models are trained and stored, then loaded for scoring.
+    """
     if state_path is None:
         state_path = shared_dir(spark, "clv_churn_state")
         state, _ = train_state(spark, root)

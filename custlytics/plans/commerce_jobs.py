@@ -18,6 +18,26 @@ def price_intervals(spark: SparkSession, root: str) -> DataFrame:
     return commerce.price_intervals(Warehouse(spark, root).product_pricing)
 
 
+def return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Returns and refunded value per category, price tier and order status."""
+    w = Warehouse(spark, root)
+    return commerce.return_rates(w.customer_orders, w.order_items, w.products, w.order_returns)
+
+
+RETURN_RATES_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT i.order_id, p.category, p.price_tier
+  FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id),
+returned AS (SELECT order_id, COUNT(*) AS n, SUM(refund_amount) AS refund FROM order_returns GROUP BY order_id)
+SELECT x.category, x.price_tier, o.order_status, COUNT(*) AS orders, COALESCE(SUM(r.n), 0)::BIGINT AS returns,
+       COALESCE(SUM(r.n), 0)::DOUBLE / COUNT(*) AS return_rate,
+       COALESCE(SUM(r.refund), 0)::DECIMAL(20,2) AS refunded_value
+FROM (SELECT DISTINCT * FROM customer_orders) o
+LEFT JOIN pairs x ON o.order_id = x.order_id LEFT JOIN returned r ON o.order_id = r.order_id
+GROUP BY ALL
+"""
+
+
 def active_promotions(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return commerce.active_promotions(w.email_campaigns, w.promotions)

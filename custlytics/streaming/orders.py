@@ -22,11 +22,18 @@ from custlytics.sources import tables as tbl
 
 def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` with its declared schema."""
-    reader = spark.readStream.schema(tbl.schema(name)).option("pathGlobFilter", pattern or f"{name}*.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder`` with its declared schema.
+
+    The table is a folder of part files or a single file; ``pattern`` instead
+    names the files of a landing folder.
+    """
+    reader = spark.readStream.schema(tbl.schema(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(tbl.table_path(folder, name))
+    if pattern is None and path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", pattern or path.getName()).parquet(folder)
 
 
 def _run(query) -> None:

@@ -241,3 +241,28 @@ def test_cadence_report_sections_equal_their_queries(spark, small):
               .collect()}
     assert groups == {r["cadence_group"]: r["customer_count"]
                       for r in extract_jobs.cadence_breakdown(spark, small).collect()}
+
+
+def test_gap_on_a_bin_edge_belongs_to_the_bin_it_starts(spark):
+    gaps = spark.createDataFrame([(0,), (23,), (46,)], "days_between_orders int")
+    rows = cadence.gap_histogram(gaps).collect()
+    placed = [r for r in rows if r["gap_count"]]
+    assert [r["bin"] for r in placed] == [1, 16, 30]
+    assert all(r["bin_start"] <= g for r, g in zip(placed, (0, 23, 46)))
+
+
+def test_scoring_refuses_without_trained_models(spark, small, tmp_path):
+    from custlytics.plans import clv_jobs
+
+    with pytest.raises(RuntimeError, match="no trained models"):
+        clv_jobs.clv_campaign_scoring(spark, small, str(tmp_path / "nothing"))
+
+
+def test_messages_with_and_without_names(spark):
+    people = spark.createDataFrame([(1, "eco_champions", "Ana"), (2, "eco_adopters", ""), (3, "low_value", None)],
+                                   "customer_id long, segment string, customer_name string")
+    got = {r["customer_id"]: r for r in campaigns.personalize(people, campaigns.templates_table(spark)).collect()}
+    subject = {t[0]: t[1] for t in campaigns.DEFAULT_TEMPLATES}
+    assert got[1]["subject"] == "Ana, " + subject["eco_champions"] and got[1]["personalized"]
+    assert got[2]["subject"] == subject["eco_adopters"] and not got[2]["personalized"]
+    assert got[3]["segment"] == "traditional_premium"

@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from custlytics.operators.extract import extract_from
@@ -33,7 +34,8 @@ def test_monthly_append_survives_a_stop(spark, odd):
     # A stop mid-batch: the next batch is written but never recorded as committed.
     keyed = orders.withColumn("load_batch", F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated")))
     months = sorted(r[0] for r in keyed.select("load_batch").distinct().collect())
-    keyed.where(F.col("load_batch") == months[3]).write.mode("overwrite").partitionBy("load_batch").parquet(table)
+    (keyed.where(F.col("load_batch") == months[3]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_batch").parquet(table))
     final = warehouse.append_in_batches(spark, orders, table, log)
     assert _rows(final) == _rows(orders)
     again = warehouse.append_in_batches(spark, orders, table, log)
@@ -111,10 +113,10 @@ def test_order_ingest_restarts_without_loss_or_repeats(spark, odd):
     for f in files[:2]:
         shutil.copyfile(os.path.join(src, f), os.path.join(stage, f))
     good, bad, ck = os.path.join(out, "good"), os.path.join(out, "bad"), os.path.join(out, "ck")
-    streams.ingest_orders(streams.file_stream(spark, stage, "customer_orders", 1), good, bad, ck)
+    streams.ingest_orders(streams.file_stream(spark, stage, "customer_orders", 1, "customer_orders_*.parquet"), good, bad, ck)
     for f in files[2:]:
         shutil.copyfile(os.path.join(src, f), os.path.join(stage, f))
-    streams.ingest_orders(streams.file_stream(spark, stage, "customer_orders", 1), good, bad, ck)
+    streams.ingest_orders(streams.file_stream(spark, stage, "customer_orders", 1, "customer_orders_*.parquet"), good, bad, ck)
     got = spark.read.schema(schema("customer_orders")).parquet(good)
     valid = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                          & F.col("order_date").isNotNull() & (F.col("order_value") >= 0))
@@ -128,7 +130,7 @@ def test_customer_activity_stream_equals_batch(spark, odd):
     src = _scratch()
     _split_by_month(spark, orders, src, "customer_orders", "order_date")
     out = _scratch()
-    streams.track_customer_activity(streams.file_stream(spark, src, "customer_orders", 1),
+    streams.track_customer_activity(streams.file_stream(spark, src, "customer_orders", 1, "customer_orders_*.parquet"),
                                     os.path.join(out, "changes"), os.path.join(out, "ck"))
     got = {r["customer_id"]: tuple(r)[1:] for r in streams.current_activity(spark, os.path.join(out, "changes")).collect()}
     o = orders.dropDuplicates(["order_id"])
@@ -142,7 +144,7 @@ def test_view_counts_stream_equals_batch(spark, small):
     src = _scratch()
     _split_by_month(spark, views, src, "product_views", "view_timestamp")
     out = _scratch()
-    streams.count_views_hourly(streams.file_stream(spark, src, "product_views", 1),
+    streams.count_views_hourly(streams.file_stream(spark, src, "product_views", 1, "product_views_*.parquet"),
                                os.path.join(out, "changes"), os.path.join(out, "ck"))
     got = {(r[0], r[1]): (r[2], r[3]) for r in streams.hourly_view_counts(spark, os.path.join(out, "changes")).collect()}
     v = views.dropDuplicates(["view_id"])
@@ -204,3 +206,40 @@ def test_approx_extreme_filter_between_exact_bounds(spark, odd):
     low = sum(1 for v in vals if v <= cut(0.989))
     high = sum(1 for v in vals if v <= cut(0.991))
     assert low <= kept <= high
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stream_reads_a_table_as_file_or_folder(spark, small, as_folder):
+    orders = Warehouse(spark, small).customer_orders
+    root = _scratch()
+    if as_folder:
+        orders.repartition(3).write.parquet(os.path.join(root, "customer_orders.parquet"))
+    else:
+        shutil.copyfile(os.path.join(small, "customer_orders.parquet"), os.path.join(root, "customer_orders.parquet"))
+    shutil.copyfile(os.path.join(small, "customer_orders.parquet"), os.path.join(root, "customer_orders_old.parquet"))
+    out = _scratch()
+    streams.track_customer_activity(streams.file_stream(spark, root, "customer_orders", 1),
+                                    os.path.join(out, "changes"), os.path.join(out, "ck"))
+    got = streams.current_activity(spark, os.path.join(out, "changes")).agg(F.sum("order_count")).first()[0]
+    assert got == orders.select("order_id").distinct().count()
+
+
+def test_merge_adds_new_customers(spark, small):
+    w = Warehouse(spark, small)
+    path = os.path.join(_scratch(), "customers")
+    half = w.customers.where("customer_id % 2 = 0")
+    warehouse.merge_current_status(spark, half, w.account_status_history, path)
+    merged = warehouse.merge_current_status(spark, w.customers, w.account_status_history, path)
+    assert merged.count() == w.customers.count()
+
+
+def test_overwrite_replaces_all_partitions(spark, small):
+    promotions = Warehouse(spark, small).promotions
+    path = os.path.join(_scratch(), "promotions")
+    warehouse.write_table(promotions, "promotions", path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        warehouse.write_table(promotions.limit(3), "promotions", path)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert spark.read.parquet(path).count() == 3

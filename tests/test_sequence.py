@@ -55,3 +55,19 @@ def test_previous_in_order_equals_lag(spark, odd, partitions):
         return sorted(tuple(str(x) for x in r) for r in df.select("status_id", "customer_id", "prev").collect())
 
     assert rows(got) == rows(want)
+
+
+def test_sequence_survives_coalesce_union_and_infinite_amounts(spark, small):
+    raw = journey.clean_purchases(Warehouse(spark, small).purchases)
+    last = raw.agg(F.max("customer_id")).first()[0]
+    # Made-up purchase: the first customer in order spends an infinite amount.
+    first = raw.agg(F.min("customer_id")).first()[0]
+    spoilt = raw.withColumn("purchase_amount", F.when(F.col("customer_id") == first, F.lit(float("inf")))
+                            .otherwise(F.col("purchase_amount").cast("double")))
+    plain = sequence.sequence_features(raw.withColumn("purchase_amount", F.col("purchase_amount").cast("double")), 5)
+    want = {r["purchase_id"]: [r[c] for c in COLUMNS] for r in plain.collect()}
+    features = sequence.sequence_features(spoilt, 5)
+    assert last != first
+    for moved in (features.coalesce(1), features.limit(0).union(features)):
+        got = {r["purchase_id"]: [r[c] for c in COLUMNS] for r in moved.where(F.col("customer_id") != first).collect()}
+        assert got and all(got[k] == want[k] for k in got)
