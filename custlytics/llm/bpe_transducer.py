@@ -26,8 +26,8 @@ from custlytics.llm.text_batches import BoundedCache, slices
 
 # How a byte-level tokenizer of this family splits text before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 700_000
-CACHED_PAIRS = 300_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 50_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -58,15 +58,26 @@ class Transducer:
     def merge(self, data: bytes) -> list[bytes]:
         """The merge list applied to a short string, lowest rank first."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        never = len(self.ranks)
+        ranks = [self.ranks.get(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (lowest := min(ranks)) < never:
+            at = ranks.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = self.ranks.get((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = self.ranks.get((parts[at], parts[at + 1]), never)
         return parts
 
     def stream(self, data: bytes) -> Iterator[bytes]:
-        """Tokens of one pre-token, each as soon as no later byte can change it."""
+        """Tokens of one pre-token, each as soon as no later byte can change it.
+
+        A pre-token within the lookahead is in view as a whole, so its merges are applied at once.
+        """
+        if len(data) <= self.lookahead:
+            yield from self.merge(data)
+            return
         ending: dict[int, bytes] = {0: b""}  # position -> the token that ends there
         done = 0
         for end in range(1, len(data) + 1):
@@ -99,9 +110,12 @@ class Transducer:
         common = os.path.commonprefix(paths)
         return common if len(common) < min(map(len, paths)) else common[:-1]
 
-    def encode_word(self, text: str) -> bytes:
-        ids = [self.ids[token] for word in PRE_TOKEN.findall(text) for token in self.stream(word.encode())]
-        return np.array(ids, "<u4").tobytes()
+    def encode_word(self, word: str) -> bytes:
+        return b"".join([self.ids[token].to_bytes(4, "little") for token in self.stream(word.encode())])
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        words, split = self.words, PRE_TOKEN.findall
+        return [b"".join([words[w] for w in split(part)]) for part in parts]
 
     def encode(self, text: str) -> bytes:
         """Ids of any text as little-endian unsigned 32-bit bytes; the special token's string is its own id."""
@@ -141,7 +155,7 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
     def run(batches):
         coder = transducer(vocabulary)
         for rows, texts in slices(batches, text_column):
-            ids, offsets = encode_texts(texts, lambda parts: [coder.words[p] for p in parts], coder.encode)
+            ids, offsets = encode_texts(texts, coder.encode_parts, coder.encode)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([rows.column(id_column), lists], [id_column, "ids"])
 
