@@ -25,7 +25,7 @@ from custlytics.llm.text_batches import slices
 TIERS = (128, 256, 512, 1024)
 STEP_TOKENS = 64 * 1024
 END_OF_DOCUMENT = 0
-CACHED_PARTS = 700_000
+CACHED_PARTS = 1_100_000
 PARTS_PER_CALL = 2000
 
 
