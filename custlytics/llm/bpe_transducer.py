@@ -26,8 +26,9 @@ from custlytics.llm.text_batches import BoundedCache, slices
 
 # How a byte-level tokenizer of this family splits text before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_PAIRS = 50_000
+SLICE_BYTES = 4 << 20  # encoding and decoding hold a worker each, so both stay small
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -154,7 +155,7 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
     """
     def run(batches):
         coder = transducer(vocabulary)
-        for rows, texts in slices(batches, text_column):
+        for rows, texts in slices(batches, text_column, SLICE_BYTES):
             ids, offsets = encode_texts(texts, coder.encode_parts, coder.encode)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([rows.column(id_column), lists], [id_column, "ids"])

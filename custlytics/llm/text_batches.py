@@ -13,14 +13,15 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Rows with their non-null texts, in slices of about ``SLICE_BYTES``."""
+def slices(batches: Iterator[pa.RecordBatch], text_column: str,
+           size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Rows with their non-null texts, in slices of about ``size`` bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
         texts = pc.fill_null(batch.column(text_column).cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        cuts = np.searchsorted(ends, np.arange(SLICE_BYTES, ends[-1] + SLICE_BYTES, SLICE_BYTES), side="right")
+        cuts = np.searchsorted(ends, np.arange(size, ends[-1] + size, size), side="right")
         start = 0
         for end in [*np.unique(cuts), batch.num_rows]:
             end = min(max(int(end), start + 1), batch.num_rows)
