@@ -114,14 +114,16 @@ class Transducer:
     def encode_word(self, word: str) -> bytes:
         return b"".join([self.ids[token].to_bytes(4, "little") for token in self.stream(word.encode())])
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
+    def encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, split = self.words, PRE_TOKEN.findall
-        return [b"".join([words[w] for w in split(part)]) for part in parts]
+        encoded = [b"".join([words[w] for w in split(part)]) for part in parts.to_pylist()]
+        return np.frombuffer(b"".join(encoded), "<u4"), np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
 
-    def encode(self, text: str) -> bytes:
-        """Ids of any text as little-endian unsigned 32-bit bytes; the special token's string is its own id."""
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of any text; the special token's string is its own id."""
         special = np.array([self.special], "<u4").tobytes()
-        return special.join(b"".join(self.words[w] for w in PRE_TOKEN.findall(part)) for part in text.split(SPECIAL_TOKEN))
+        return np.frombuffer(special.join(
+            b"".join(self.words[w] for w in PRE_TOKEN.findall(part)) for part in text.split(SPECIAL_TOKEN)), "<u4")
 
     def spell(self, ids: np.ndarray) -> memoryview:
         """The bytes that the ids stand for."""

@@ -24,21 +24,19 @@ WHOLE = (r"[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x
          r"|[ \n]{3}|[ \n]{2}$|<\|endoftext\|>")
 
 
-def encode_texts(texts: pa.Array, encode_parts: Callable[[list[str]], list[bytes]],
-                 encode_whole: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, encode_parts: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+                 encode_whole: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row and the offsets where each text's ids start.
 
-    Both functions return ids as little-endian unsigned 32-bit bytes.
+    ``encode_parts`` returns the ids of all its parts in a row and the number of ids of each.
     """
     whole = pc.match_substring_regex(texts, WHOLE)
     cut = pc.if_else(whole, "", texts)
     for space in " \n":
         cut = pc.replace_substring(cut, space, PART_MARK + space)
     codes, parts, starts = distinct_parts(pc.split_pattern(cut, PART_MARK))
-    encoded = encode_parts(parts)
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-    by_part = pa.LargeListArray.from_arrays(
-        np.concatenate([[0], np.cumsum(lengths)]), pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+    encoded, lengths = encode_parts(parts)
+    by_part = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(encoded))
     ids = by_part.take(pa.array(codes)).flatten().to_numpy()
     offsets = np.concatenate([[0], np.cumsum(sums(lengths[codes], starts))])
     rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
@@ -46,7 +44,7 @@ def encode_texts(texts: pa.Array, encode_parts: Callable[[list[str]], list[bytes
         return ids, offsets
     pieces, last, added = [], 0, np.zeros(len(texts), np.int64)
     for row in rows:
-        own = np.frombuffer(encode_whole(texts[int(row)].as_py()), "<u4")
+        own = encode_whole(texts[int(row)].as_py())
         pieces += [ids[last:offsets[row]], own]
         last, added[row] = offsets[row], len(own)
     return np.concatenate([*pieces, ids[last:]]), offsets + np.concatenate([[0], np.cumsum(added)])

@@ -15,42 +15,50 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from custlytics.llm.byte_bpe import encode_texts
+from custlytics.llm.byte_bpe import SPECIAL_TOKEN, encode_texts
 from custlytics.llm.text_batches import slices
 
 TIERS = (128, 256, 512, 1024)
 STEP_TOKENS = 64 * 1024
 END_OF_DOCUMENT = 0
-CACHED_PARTS = 1_100_000
-PARTS_PER_CALL = 2000
+PARTS_PER_CALL = 500
 
 
 class PartTokenizer:
-    """Ids of text parts by the tokenizers library, remembered across batches."""
+    """Ids of text parts by the tokenizers library."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def parts(self, parts: list[str]) -> list[bytes]:
-        if len(self.known) + len(parts) > CACHED_PARTS:
-            self.known = {}
-        new = [p for p in parts if p not in self.known]
-        for i in range(0, len(new), PARTS_PER_CALL):
-            some = new[i:i + PARTS_PER_CALL]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
-        return [self.known[p] for p in parts]
+        self.special = self.tokenizer.token_to_id(SPECIAL_TOKEN)
+        # The vocabulary writes each byte as one character, so this is the number of bytes per id.
+        self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.bytes[i] = len(token)
+
+    def whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Many parts go in as one text, and their bytes tell which ids are whose.
+
+        A part that starts with a letter or is white space only would join its
+        neighbours, so the special token's string, which no part holds, sets it apart.
+        """
+        joins = pc.match_substring_regex(parts, r"^[ \n][^ \n]").to_pylist()
+        apart = [part if safe else SPECIAL_TOKEN + part + SPECIAL_TOKEN for part, safe in zip(parts.to_pylist(), joins)]
+        ids = np.concatenate([self.whole("".join(apart[i:i + PARTS_PER_CALL]))
+                              for i in range(0, len(apart), PARTS_PER_CALL)])
+        ids = ids[ids != self.special]
+        ends = np.cumsum(pc.binary_length(parts).to_numpy())
+        return ids, np.diff(np.searchsorted(np.cumsum(self.bytes[ids]), ends, side="right"), prepend=0)
 
 
 class Packer:

@@ -30,11 +30,11 @@ def slices(batches: Iterator[pa.RecordBatch], text_column: str,
                 start = end
 
 
-def distinct_parts(lists: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+def distinct_parts(lists: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """For a list array of strings: an index per part, the distinct parts, and where each list starts."""
     coded = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy()
-    return coded.indices.to_numpy(), coded.dictionary.to_pylist(), offsets - offsets[0]
+    return coded.indices.to_numpy(), coded.dictionary, offsets - offsets[0]
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -61,6 +61,7 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """Words between white space: an index per word, the distinct words, and where each text's words start."""
     spaced = pc.utf8_trim(pc.replace_substring_regex(texts, r"[\x20\x09-\x0D]+", " "), " ")
     codes, words, starts = distinct_parts(pc.split_pattern(spaced, " "))
+    words = words.to_pylist()
     filled = np.array([bool(w) for w in words], bool)[codes]  # an empty text splits into one empty part
     return codes[filled], words, np.concatenate([[0], np.cumsum(filled)])[starts]
 

@@ -69,6 +69,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
         for rows, texts in slices(batches, text_column):
             spaced = pc.replace_substring_regex(texts, r"[\x20\x09-\x0D]+", " ")
             codes, words, starts = distinct_parts(pc.split_pattern(pc.utf8_trim(spaced, " "), " "))
+            words = words.to_pylist()
             filled = np.array([bool(w) for w in words])
             counts = np.where(filled, count_tokens(words, scores), 0)
             yield pa.RecordBatch.from_arrays(
