@@ -7,27 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast to joins.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_size_checks: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, once per distinct plan in a
-    session. Larger inputs are returned as they are, so the join shuffles (and
-    adaptive execution may still pick a broadcast from runtime statistics).
-    """
-    key = (df.semanticHash(), max_rows)
-    small = _size_checks.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _size_checks[key] = small
-    return F.broadcast(df) if small else df
-
 
 def nan_to_null(c: str | Column) -> Column:
     col = F.col(c) if isinstance(c, str) else c

@@ -1,78 +1,68 @@
-"""Exact quantiles that stay distributed.
-
-Spark's ``percentile`` is exact but merges every distinct value into one
-aggregation buffer, which does not hold for a continuous column over billions
-of rows. ``exact_percentiles`` instead:
-
-1. computes the row count and an approximate quantile sketch in one pass,
-   bracketing each wanted quantile within the sketch's rank error;
-2. in a second pass counts the rows between brackets and groups the values
-   inside them, so only a bounded slice of distinct values reaches the Spark
-   driver;
-3. walks the slice to the exact order statistics and interpolates linearly
-   between ranks, as ``percentile`` does (position ``p * (n - 1)``).
-
-If a bracket misses its rank, the brackets widen and the second pass repeats,
-so the answer is always exact.
+"""Exact order statistics that stay distributed.
+
+Rows are counted per value and the counts range-partitioned by value. The number
+of rows in each partition, one figure per partition, tells which partition holds
+a wanted rank, and only that partition is read to find the value. No task and no
+step on the Spark driver grows with the number of rows or of distinct values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sketch accuracy: rank error is n / accuracy, so a bracket of 2 errors each
-# side holds about 4 n / accuracy rows. The first pass uses a coarse sketch;
-# when that bracket would hold more than _SLICE_ROWS rows, a finer sketch sized
-# to the row count is taken, so the slice reaching the Spark driver stays small.
-_ACCURACY = 10_000
-_SLICE_ROWS = 50_000
-_MAX_ACCURACY = 10_000_000
-
-
-def _accuracy_for(n: int) -> int:
-    need = -(-4 * n // _SLICE_ROWS)
-    return int(min(_MAX_ACCURACY, max(_ACCURACY, need)))
-
-
-def _merge(intervals):
-    out = []
-    for lo, hi in sorted(intervals):
-        if out and lo <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], hi)
-        else:
-            out.append([lo, hi])
-    return out
-
-
-def _slice_ranks(values: DataFrame, brackets, ranks) -> dict[int, float] | None:
-    """Counts between brackets plus grouped values inside them, in one pass."""
-    v = F.col("v")
-    region = F.lit(2 * len(brackets))
-    # Region 0 lies below the first bracket, 1 inside it, 2 between it and the
-    # next, and so on. Only values inside a bracket keep their value.
-    for i in range(len(brackets) - 1, -1, -1):
-        lo, hi = brackets[i]
-        region = F.when(v < F.lit(lo), F.lit(2 * i)).when(v <= F.lit(hi), F.lit(2 * i + 1)).otherwise(region)
-    rows = (values.groupBy(region.alias("region"), F.when(region % 2 == 1, v).alias("value"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .collect())
-    rows.sort(key=lambda r: (r["region"], -math.inf if r["value"] is None else r["value"]))
-    out: dict[int, float] = {}
-    wanted = sorted(set(ranks))
-    start, wi = 0, 0
-    for r in rows:
-        end = start + r["cnt"]
-        while wi < len(wanted) and wanted[wi] < end:
-            if r["value"] is None:
-                return None
-            out[wanted[wi]] = r["value"]
-            wi += 1
-        start = end
-    return out if wi == len(wanted) else None
+
+def values_at_ranks(values: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[object, tuple[int, dict[int, float]]]:
+    """Per group in ``values`` (name, v): how many non-null ``v`` it has, and those at wanted 0-based ranks.
+
+    ``ranks`` names the wanted ranks of a group of a given size. Groups are few: columns or classes.
+    """
+    counted = values.where("v IS NOT NULL").groupBy("name", "v").agg(F.count("*").alias("n"))
+    ranged = (counted.repartitionByRange("name", "v").withColumn("part", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        parts = defaultdict(list)
+        for row in ranged.groupBy("name", "part").agg(F.sum("n").alias("n")).collect():
+            parts[row["name"]].append((row["part"], row["n"]))
+        wanted = []  # name, rank, the partition that holds it, and its rank there
+        for name, sizes in parts.items():
+            before = 0
+            todo = set(ranks(sum(n for _, n in sizes)))
+            for part, n in sorted(sizes):
+                wanted += [(name, r, part, r - before) for r in todo if before <= r < before + n]
+                before += n
+        found = {name: (sum(n for _, n in sizes), {}) for name, sizes in parts.items()}
+        if wanted:
+            last = F.sum("n").over(Window.partitionBy("part", "name").orderBy("v"))
+            holds = [F.when(F.col("name").eqNullSafe(F.lit(name)) & (F.col("part") == part)
+                            & (F.col("last") > at) & (F.col("last") - F.col("n") <= at), F.lit(i))
+                     for i, (name, _, part, at) in enumerate(wanted)]
+            hits = (ranged.where(F.col("part").isin({part for _, _, part, _ in wanted})).withColumn("last", last)
+                    .select("v", F.explode(F.array_compact(F.array(*holds))).alias("i")))
+            for row in hits.collect():
+                name, rank, _, _ = wanted[row["i"]]
+                found[name][1][rank] = row["v"]
+        return found
+    finally:
+        ranged.unpersist()
+
+
+def _percentiles(values: DataFrame, ps: Sequence[float]) -> dict[object, list[float]]:
+    """Per group, linearly interpolated percentiles (position ``p * (n - 1)``)."""
+    def ends(p: float, n: int) -> tuple[int, int]:
+        return math.floor(p * (n - 1)), math.ceil(p * (n - 1))
+
+    def value(p: float, n: int, at: dict[int, float]) -> float:
+        low, high = (at[rank] for rank in ends(p, n))
+        return low if low == high else low + (high - low) * (p * (n - 1) - ends(p, n)[0])
+
+    found = values_at_ranks(values, lambda n: [rank for p in ps for rank in ends(p, n)])
+    return {name: [value(p, n, at) for p in ps] for name, (n, at) in found.items()}
 
 
 def exact_percentiles(df: DataFrame, col: str | Column, ps: Sequence[float]) -> list[float | None]:
@@ -80,39 +70,9 @@ def exact_percentiles(df: DataFrame, col: str | Column, ps: Sequence[float]) ->
 
     Nulls are skipped; an empty input gives ``None`` for each ``p``.
     """
-    expr = F.col(col) if isinstance(col, str) else col
-    values = df.select(expr.cast("double").alias("v")).where(F.col("v").isNotNull())
-    ps = list(ps)
-    accuracy = _ACCURACY
-    widen = 1.0
-    while True:
-        margin = 2.0 / accuracy
-        lo_q = [max(0.0, p - margin * widen) for p in ps]
-        hi_q = [min(1.0, p + margin * widen) for p in ps]
-        row = values.agg(F.count(F.lit(1)).alias("n"),
-                         F.percentile_approx("v", lo_q, accuracy).alias("lo"),
-                         F.percentile_approx("v", hi_q, accuracy).alias("hi")).first()
-        n = row["n"]
-        if n == 0:
-            return [None] * len(ps)
-        if widen == 1.0 and _accuracy_for(n) > accuracy:
-            accuracy = _accuracy_for(n)
-            continue
-        brackets = _merge([[a, b] for a, b in zip(row["lo"], row["hi"])])
-        if widen > accuracy:
-            brackets = [[-math.inf, math.inf]]
-        positions = [p * (n - 1) for p in ps]
-        ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-        stats = _slice_ranks(values, brackets, ranks)
-        if stats is not None:
-            break
-        widen *= 16.0
-    out = []
-    for x in positions:
-        lo, hi = int(math.floor(x)), int(math.ceil(x))
-        a, b = stats[lo], stats[hi]
-        out.append(a + (b - a) * (x - lo) if lo != hi else a)
-    return out
+    value = F.col(col) if isinstance(col, str) else col
+    values = df.select(F.lit(0).alias("name"), value.cast("double").alias("v"))
+    return _percentiles(values, ps).get(0, [None] * len(ps))
 
 
 def exact_percentile(df: DataFrame, col: str | Column, p: float) -> float | None:
@@ -120,96 +80,15 @@ def exact_percentile(df: DataFrame, col: str | Column, p: float) -> float | None
 
 
 def value_at_rank(df: DataFrame, col: str, rank: int) -> float | None:
-    """Exact value at 0-based ``rank`` among the non-null values of ``col``."""
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    row = values.agg(F.count(F.lit(1)).alias("n")).first()
-    n = row["n"]
-    if n == 0 or rank >= n:
-        return None
-    p = rank / max(n - 1, 1)
-    accuracy = _accuracy_for(n)
-    margin = 2.0 / accuracy
-    widen = 1.0
-    while True:
-        if widen > accuracy:
-            brackets = [[-math.inf, math.inf]]
-        else:
-            b = values.agg(F.percentile_approx("v", [max(0.0, p - margin * widen), min(1.0, p + margin * widen)],
-                                               accuracy)).first()[0]
-            brackets = [[b[0], b[1]]]
-        stats = _slice_ranks(values, brackets, [rank])
-        if stats is not None:
-            return stats[rank]
-        widen *= 16.0
+    """Exact value at 0-based ``rank`` among the non-null values of ``col``; null if there are fewer."""
+    values = df.select(F.lit(0).alias("name"), F.col(col).cast("double").alias("v"))
+    return values_at_ranks(values, lambda n: [rank]).get(0, (0, {}))[1].get(rank)
 
 
 def exact_percentile_columns(df: DataFrame, cols: Sequence[str], p: float) -> dict[str, float | None]:
-    """The exact interpolated ``p`` quantile of each column, in two passes for all columns.
-
-    Columns are unpivoted to (name, value); one aggregate brackets every
-    column's quantile, and one grouping collects each column's slice.
-    """
-    cols = list(cols)
+    """The exact interpolated ``p`` quantile of each column, in one pass over the rows for all columns."""
     if not cols:
         return {}
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv")) \
-        .select("kv.name", "kv.v").where(F.col("v").isNotNull())
-    result: dict[str, float | None] = {c: None for c in cols}
-    pending = cols
-    widen = 1.0
-    accuracy = _ACCURACY
-    while pending:
-        margin = 2.0 / accuracy
-        aggs = []
-        for i, c in enumerate(pending):
-            vc = F.when(F.col("name") == c, F.col("v"))
-            aggs += [F.count(vc).alias(f"n{i}"),
-                     F.percentile_approx(vc, [max(0.0, p - margin * widen), min(1.0, p + margin * widen)],
-                                         accuracy).alias(f"b{i}")]
-        row = long.agg(*aggs).first()
-        biggest = max((row[f"n{i}"] or 0) for i in range(len(pending)))
-        if widen == 1.0 and _accuracy_for(biggest) > accuracy:
-            accuracy = _accuracy_for(biggest)
-            continue
-        plan = {}
-        for i, c in enumerate(pending):
-            n = row[f"n{i}"]
-            if not n:
-                continue
-            b = row[f"b{i}"]
-            bracket = [-math.inf, math.inf] if widen > accuracy else [b[0], b[1]]
-            x = p * (n - 1)
-            plan[c] = (bracket, x)
-        if not plan:
-            break
-        region = F.lit(None).cast("int")
-        for c, ((lo, hi), _) in plan.items():
-            r = F.when(F.col("v") < F.lit(lo), F.lit(0)).when(F.col("v") <= F.lit(hi), F.lit(1)).otherwise(F.lit(2))
-            region = F.when(F.col("name") == c, r).otherwise(region)
-        rows = (long.where(F.col("name").isin(list(plan))).groupBy("name", region.alias("region"),
-                                                                   F.when(region == 1, F.col("v")).alias("value"))
-                .agg(F.count(F.lit(1)).alias("cnt")).collect())
-        by_col: dict[str, list] = {}
-        for r in rows:
-            by_col.setdefault(r["name"], []).append(r)
-        retry = []
-        for c, (_, x) in plan.items():
-            rs = sorted(by_col.get(c, []), key=lambda r: (r["region"], -math.inf if r["value"] is None else r["value"]))
-            lo_r, hi_r = int(math.floor(x)), int(math.ceil(x))
-            found: dict[int, float] = {}
-            start = 0
-            for r in rs:
-                end = start + r["cnt"]
-                for want in (lo_r, hi_r):
-                    if start <= want < end and r["value"] is not None:
-                        found[want] = r["value"]
-                start = end
-            if lo_r in found and hi_r in found:
-                a, b = found[lo_r], found[hi_r]
-                result[c] = a + (b - a) * (x - lo_r) if lo_r != hi_r else a
-            else:
-                retry.append(c)
-        pending = retry
-        widen *= 16.0
-    return result
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("v")) for c in cols]))
+    found = _percentiles(df.select(pairs.alias("pair")).select("pair.*"), [p])
+    return {c: found.get(c, [None])[0] for c in cols}

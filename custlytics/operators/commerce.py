@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlytics.functions.common import broadcast_if_small, count_if, flag
+from custlytics.functions.common import count_if, flag
 from custlytics.functions.ordered import previous_in_order
 
 # Churn hazard rule: base rate by segment, factors by tenure and by account status.
@@ -71,7 +71,7 @@ def promotion_days(promotions: DataFrame) -> DataFrame:
 
 def active_promotions(emails: DataFrame, promotions: DataFrame) -> DataFrame:
     """Every promotion running on each email's send date, flagged if it is the linked one."""
-    days = broadcast_if_small(promotion_days(promotions).select(F.col("promotion_id").alias("running_id"), "day"))
+    days = promotion_days(promotions).select(F.col("promotion_id").alias("running_id"), "day")
     e = emails.select("campaign_record_id", "campaign_type", "sent_date", F.col("promotion_id").alias("linked_id"))
     pairs = e.join(days, e["sent_date"] == days["day"], "inner")
     return pairs.select("campaign_record_id", F.col("running_id").alias("promotion_id"), "campaign_type",
@@ -81,7 +81,7 @@ def active_promotions(emails: DataFrame, promotions: DataFrame) -> DataFrame:
 def order_discounts(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """Order value times the linked promotion's rate, half up to cents; 0 without one."""
     o = orders.dropDuplicates().select("order_id", "order_value", "promotion_id")
-    rates = broadcast_if_small(promotions.select(F.col("promotion_id").alias("pid"), "discount_percentage"))
+    rates = promotions.select(F.col("promotion_id").alias("pid"), "discount_percentage")
     # Most orders have no promotion; they skip the join (a null key matches nothing
     # and would otherwise crowd one shuffle partition when promotions are large).
     linked = o.where(F.col("promotion_id").isNotNull())
@@ -204,7 +204,7 @@ def tier_affinity(views: DataFrame, customers: DataFrame, products: DataFrame) -
     """Share of each segment's views that fall in its preferred price tiers."""
     v = views.dropDuplicates().select("customer_id", "product_id")
     seg = customers.select("customer_id", "customer_segment").where(F.col("customer_segment").isNotNull())
-    tiers = broadcast_if_small(products.select("product_id", "price_tier").where(F.col("price_tier").isNotNull()))
+    tiers = products.select("product_id", "price_tier").where(F.col("price_tier").isNotNull())
     j = v.join(tiers, "product_id", "inner").join(seg, "customer_id", "inner")
     pref = F.coalesce(F.array_contains(_map(PREFERRED_TIERS)[F.col("customer_segment")], F.col("price_tier")),
                       F.lit(False))
@@ -301,7 +301,7 @@ def model_constraints(t) -> DataFrame:
         .select((F.col("a0") + F.col("n")).alias("a"), "b")
     parts.append(_one("views_without_session", vs.select(F.col("a").alias("v"))))
     parts.append(_one("views_before_session", vs.select(F.col("b").alias("v"))))
-    pr = broadcast_if_small(promos.select(F.col("promotion_id").alias("pid"), "start_date", "end_date"))
+    pr = promos.select(F.col("promotion_id").alias("pid"), "start_date", "end_date")
     ej = emails.where(F.col("promotion_id").isNotNull()).join(pr, F.col("promotion_id") == F.col("pid"), "left")
     running = (F.col("start_date") <= F.col("sent_date")) & (F.col("sent_date") <= F.col("end_date"))
     parts.append(_one("emailed_promotion_not_running",
@@ -324,8 +324,6 @@ def model_constraints(t) -> DataFrame:
                           .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))))
     for child, col, parent, pcol in _FOREIGN_KEYS:
         keys = t[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        if parent in ("products", "promotions"):
-            keys = broadcast_if_small(keys)
         parts.append(_one(f"unresolved_{child}_{col}",
                           t[child].select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
                           .agg(F.count(F.lit(1)).alias("v"))))

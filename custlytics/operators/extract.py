@@ -11,9 +11,10 @@ Join strategy, for large order tables with a hot customer key:
   added back with an anti join against the distinct customer ids of orders,
   whose partial aggregation collapses a hot key before the shuffle.
 * customers are joined at order grain, before lines and prices multiply rows.
-* the catalog (products, price versions, promotions) is broadcast when its
-  size is proven small, so the price fan-out happens map-side without a
-  shuffle; a larger catalog falls back to a shuffle join.
+* Spark broadcasts the catalog (products, price versions, promotions) when its
+  size statistics are below ``spark.sql.autoBroadcastJoinThreshold``, so the
+  price fan-out happens map-side; a larger catalog is shuffled, and adaptive
+  execution splits popular products and the order rows without lines.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlytics.functions.common import broadcast_if_small
-
 EXTRACT_COLUMNS = [
     "customer_id", "order_id", "registration_date", "customer_segment", "acquisition_channel",
     "account_status", "order_date", "order_value", "order_status", "quantity", "unit_price",
@@ -37,9 +36,9 @@ _CUSTOMER_COLS = ["customer_id", "registration_date", "customer_segment", "acqui
 
 
 def _orders_with_customers(customers: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
-    promos = broadcast_if_small(promotions.select(
+    promos = promotions.select(
         "promotion_id", "promotion_name", "promotion_type", "discount_percentage", "start_date",
-        F.col("end_date").alias("promotion_end_date")))
+        F.col("end_date").alias("promotion_end_date"))
     o = orders.select("customer_id", "order_id", "order_date", "order_value", "order_status", "promotion_id")
     o = o.join(promos, "promotion_id", "left").drop("promotion_id")
     c = customers.select(*_CUSTOMER_COLS)
@@ -48,26 +47,11 @@ def _orders_with_customers(customers: DataFrame, orders: DataFrame, promotions:
 
 def _with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with catalog columns; price versions later join on the catalog's id."""
-    prod = broadcast_if_small(products.select(
-        F.col("product_id").alias("catalog_product_id"), "category", "price_tier", "base_price"))
+    prod = products.select(
+        F.col("product_id").alias("catalog_product_id"), "category", "price_tier", "base_price")
     return lines.join(prod, F.col("product_id") == F.col("catalog_product_id"), "left")
 
 
-def _catalog_joined(order_lines: DataFrame, join, cols: list[str]) -> DataFrame:
-    """Apply the catalog joins to lines with a product; order rows without lines skip them.
-
-    Those rows have a null product id, which matches nothing; keeping them out
-    of the joins means a shuffle join (for a catalog too large to broadcast)
-    never piles them into one partition.
-    """
-    matched = join(order_lines.where(F.col("product_id").isNotNull())).select(*cols)
-    rest = order_lines.where(F.col("product_id").isNull())
-    for c in cols:
-        if c not in rest.columns:
-            rest = rest.withColumn(c, F.lit(None).cast(matched.schema[c].dataType))
-    return matched.unionByName(rest.select(*cols))
-
-
 def _customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     buyers = orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return customers.select(*_CUSTOMER_COLS).join(buyers, "customer_id", "left_anti")
@@ -83,12 +67,10 @@ def master_extract(customers: DataFrame, orders: DataFrame, items: DataFrame, pr
     co = _orders_with_customers(customers, orders, promotions)
     lines = items.select("order_id", "product_id", "quantity", "unit_price")
     col_ = co.join(lines, "order_id", "left")
-    prices = broadcast_if_small(pricing.select(
+    prices = pricing.select(
         F.col("product_id").alias("catalog_product_id"), "effective_date", "price", "pricing_strategy",
-        F.col("end_date").alias("price_end_date")))
-    with_orders = _catalog_joined(
-        col_, lambda lines: _with_products(lines, products).join(prices, "catalog_product_id", "left"),
-        EXTRACT_COLUMNS)
+        F.col("end_date").alias("price_end_date"))
+    with_orders = _with_products(col_, products).join(prices, "catalog_product_id", "left").select(*EXTRACT_COLUMNS)
     lonely = _customers_without_orders(customers, orders)
     for c in EXTRACT_COLUMNS:
         if c not in lonely.columns:
@@ -121,16 +103,15 @@ def master_extract_as_of(customers: DataFrame, orders: DataFrame, items: DataFra
     co = _orders_with_customers(customers, orders, promotions)
     lines = items.select("order_id", "product_id", "quantity", "unit_price")
     col_ = co.join(lines, "order_id", "left")
-    versions = broadcast_if_small(price_validity(pricing).select(
+    versions = price_validity(pricing).select(
         F.col("product_id").alias("pv_product_id"), "valid_from", "valid_to",
         F.col("valid_from").alias("effective_date"), "price", "pricing_strategy",
-        F.col("end_date").alias("price_end_date")))
+        F.col("end_date").alias("price_end_date"))
     cond = ((F.col("catalog_product_id") == F.col("pv_product_id"))
             & (F.col("valid_from") <= F.col("order_date"))
             & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
     cols = EXTRACT_COLUMNS + ["product_id"]
-    with_orders = _catalog_joined(col_, lambda lines: _with_products(lines, products).join(versions, cond, "left"),
-                                  cols)
+    with_orders = _with_products(col_, products).join(versions, cond, "left").select(*cols)
     lonely = _customers_without_orders(customers, orders)
     for c in cols:
         if c not in lonely.columns:

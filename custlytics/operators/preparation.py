@@ -14,7 +14,7 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.functions.quantiles import exact_percentile_columns, value_at_rank
+from custlytics.functions.quantiles import exact_percentile_columns, values_at_ranks
 
 MISSING_TEXT = "nan"
 
@@ -80,23 +80,18 @@ def stratified_split(df: DataFrame, label: str, key: str = "customer_id", test:
                      seed: int = 42) -> DataFrame:
     """80/20 holdout with exactly round(test x class size) test rows per class.
 
-    Rows are ranked by a seeded hash within their class; the cut-off hash of
-    each class is an exact order statistic found without sorting the class in
-    one task.
+    Rows are ranked by a seeded hash within their class. The cut-off hashes of
+    all classes are exact order statistics, found together without sorting a
+    class in one task.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key)).cast("double")
-    hashed = df.withColumn("__h", h)
-    sizes = hashed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    cond = F.lit(False)
-    for row in sizes:
-        cls, n = row[label], row["n"]
-        k = int(math.floor(test * n + 0.5))
-        if k == 0:
-            continue
-        in_class = F.col(label).isNull() if cls is None else (F.col(label) == F.lit(cls))
-        cut = value_at_rank(hashed.where(in_class), "__h", k - 1)
-        cond = cond | (in_class & (F.col("__h") <= F.lit(cut)))
-    return hashed.withColumn("split", F.when(cond, "test").otherwise("train")).drop("__h")
+    hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)).cast("double"))
+    last = lambda n: [k - 1] if (k := math.floor(test * n + 0.5)) else []
+    cuts = values_at_ranks(hashed.select(F.col(label).alias("name"), F.col("__h").alias("v")), last)
+    in_test = F.lit(False)
+    for cls, (_, at) in cuts.items():
+        for cut in at.values():
+            in_test = in_test | (F.col(label).eqNullSafe(F.lit(cls)) & (F.col("__h") <= cut))
+    return hashed.withColumn("split", F.when(in_test, "test").otherwise("train")).drop("__h")
 
 
 def fit_standardizer(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float]]:

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlytics.functions.common import broadcast_if_small, count_if
+from custlytics.functions.common import count_if
 
 CHECK_SCHEMA = "category string, check_name string, violations bigint, status string"
 RECORD_TABLES = ["customers", "products", "promotions", "customer_orders", "order_items",
@@ -183,8 +183,7 @@ JOIN_CHECKS: list[tuple[str, str, list[str], Callable]] = [
                         "orphaned_order_items")),
     ("referential_integrity", "orphaned_product_views", ["product_views", "products"],
      lambda t: _orphans(t["product_views"], "product_id",
-                        broadcast_if_small(t["products"].select("product_id")
-                                           .where(F.col("product_id").isNotNull()).distinct()),
+                        t["products"].select("product_id").where(F.col("product_id").isNotNull()).distinct(),
                         "orphaned_product_views")),
 ]
 
