@@ -235,6 +235,31 @@ def retention_rates(customers: DataFrame, orders: DataFrame) -> DataFrame:
                     "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_purchase_rate")))
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame, months: tuple[int, ...] = (1, 3, 6, 12)) -> DataFrame:
+    """Share of each registration month and segment that orders again so many calendar months later.
+
+    Months after the latest order cannot be judged yet and stay null.
+    """
+    number = lambda day: 12 * F.year(day) + F.month(day)
+    members = customers.where("registration_date IS NOT NULL").select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort"),
+        F.coalesce("customer_segment", F.lit("unknown")).alias("segment"))
+    # One row per customer and month before the join, so a hot customer's orders do not move.
+    bought = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    retained = (members.join(bought, "customer_id")
+                .withColumn("months_later", number("month") - number("cohort"))
+                .where(F.col("months_later").isin(*months))
+                .groupBy("cohort", "segment", "months_later").agg(F.count("*").alias("buyers")))
+    cohorts = members.groupBy("cohort", "segment").agg(F.count("*").alias("customers")).withColumn(
+        "months_later", F.explode(F.array(*map(F.lit, months))))
+    latest = orders.agg(F.max("order_date").alias("latest"))
+    known = number("cohort") + F.col("months_later") <= number("latest")
+    return (cohorts.join(retained, ["cohort", "segment", "months_later"], "left").crossJoin(F.broadcast(latest))
+            .select(F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "segment", "months_later", "customers",
+                    F.when(known, F.coalesce("buyers", F.lit(0))).cast("long").alias("retained"))
+            .withColumn("retention_rate", F.col("retained") / F.col("customers")))
+
+
 def engagement_features(customers: DataFrame, views: DataFrame, sessions: DataFrame, emails: DataFrame,
                         as_of: date = date(2024, 6, 30)) -> DataFrame:
     """Per customer: views, sessions, emails sent, opened and clicked up to the end of ``as_of`` (UTC)."""

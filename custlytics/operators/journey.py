@@ -14,7 +14,7 @@ definition the sequence pass is tested against.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,6 +151,22 @@ def churn_labels(aggregates: DataFrame, days: int = 90) -> DataFrame:
                              F.when(F.col("recency_days") > days, 1).otherwise(0).cast("int").alias("churned"))
 
 
+def features_at_cutoff(purchases: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+    """Aggregates of each customer's purchases before ``cutoff``, with what they did in the days after it.
+
+    ``future_amount`` and ``churned`` (1 without a purchase within ``horizon_days``)
+    are the only columns that see purchases from the cut-off on, so models trained
+    on the others learn nothing from the future.
+    """
+    start = _midnight(cutoff)
+    end = _midnight(cutoff + timedelta(days=horizon_days))
+    when = F.col("purchase_date")
+    past = customer_aggregates(purchase_journey(purchases.where(when < start)), cutoff)
+    future = clean_purchases(purchases.where((when >= start) & (when < end))).groupBy("customer_id").agg(
+        F.coalesce(F.sum("purchase_amount"), F.lit(0.0)).alias("future_amount"), F.lit(0).alias("churned"))
+    return past.join(future, "customer_id", "left").fillna({"future_amount": 0.0, "churned": 1})
+
+
 def latest_names(purchases: DataFrame) -> DataFrame:
     """Each customer's name as written on their latest purchase (by time, then id)."""
     p = purchases.dropDuplicates()

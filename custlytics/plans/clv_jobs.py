@@ -84,6 +84,11 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
     return coded.select("customer_id", "acquisition_channel_code", "account_status_code")
 
 
+def journey_features_at_cutoff(spark: SparkSession, root: str, cutoff: date = date(2024, 2, 1)) -> DataFrame:
+    """Leak-free training rows: journey aggregates before the cut-off, churn label and spend after it."""
+    return journey.features_at_cutoff(_purchases(spark, root), cutoff)
+
+
 IMPUTED_COLUMNS = ["purchase_amount_std", "days_since_last_purchase_mean", "days_since_last_purchase_std",
                    "sustainability_score_mean"]
 

@@ -38,6 +38,34 @@ GROUP BY ALL
 """
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each monthly registration cohort still buy 1, 3, 6 and 12 months later."""
+    w = Warehouse(spark, root)
+    return commerce.cohort_retention(w.customers, w.customer_orders)
+
+
+COHORT_RETENTION_SQL = """
+WITH members AS (
+  SELECT customer_id, date_trunc('month', registration_date) AS cohort, COALESCE(customer_segment, 'unknown') AS segment
+  FROM customers WHERE registration_date IS NOT NULL),
+bought AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS month FROM customer_orders),
+counted AS (
+  SELECT cohort, segment, k, COUNT(*) AS customers, COUNT(b.month) AS buyers
+  FROM members m CROSS JOIN (VALUES (1), (3), (6), (12)) later(k)
+  LEFT JOIN bought b ON b.customer_id = m.customer_id AND b.month = m.cohort + to_months(k)
+  GROUP BY cohort, segment, k)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, segment, k::INT AS months_later, customers,
+       CASE WHEN known THEN buyers END AS retained, CASE WHEN known THEN buyers / customers END AS retention_rate
+FROM (SELECT *, cohort + to_months(k) <= (SELECT MAX(month) FROM bought) AS known FROM counted)
+"""
+
+
+def support_service_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Resolution hours of support tickets against the segment's norm, and satisfaction by how long they took."""
+    w = Warehouse(spark, root)
+    return commerce.support_service_levels(w.customer_support.dropDuplicates(), w.customers)
+
+
 def active_promotions(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return commerce.active_promotions(w.email_campaigns, w.promotions)

@@ -266,3 +266,22 @@ def test_messages_with_and_without_names(spark):
     assert got[1]["subject"] == "Ana, " + subject["eco_champions"] and got[1]["personalized"]
     assert got[2]["subject"] == subject["eco_adopters"] and not got[2]["personalized"]
     assert got[3]["segment"] == "traditional_premium"
+
+
+def test_features_at_cutoff_see_no_later_purchase(spark):
+    """Made-up purchases around a cut-off: only the label and the future amount may look past it."""
+    from datetime import date, datetime, timezone
+
+    from custlytics.operators import journey
+
+    at = lambda month, day: datetime(2024, month, day, tzinfo=timezone.utc)
+    rows = [(1, 1, at(1, 1), 10.0), (2, 1, at(1, 31), 30.0), (3, 1, at(2, 1), 500.0), (3, 1, at(2, 1), 500.0),
+            (4, 2, at(1, 5), 7.0), (5, 2, at(5, 1), 900.0),  # 90 days after the cut-off: too late
+            (6, 3, at(1, 6), 8.0), (7, 3, at(3, 1), None), (8, 4, at(2, 2), 5.0)]
+    purchases = spark.createDataFrame(
+        [(*r, 1, 0.5, "made up") for r in rows],
+        "purchase_id long, customer_id long, purchase_date timestamp, purchase_amount double, is_eco_product int, "
+        "sustainability_score double, customer_name string")
+    got = {r.customer_id: (r.purchase_amount_sum, r.recency_days, r.future_amount, r.churned)
+           for r in journey.features_at_cutoff(purchases, date(2024, 2, 1)).collect()}
+    assert got == {1: (40.0, 1, 500.0, 0), 2: (7.0, 27, 0.0, 1), 3: (8.0, 26, 0.0, 0)}
