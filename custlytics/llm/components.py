@@ -1,8 +1,8 @@
-"""Helpers for iterative jobs: tables stored between steps, and connected components of links."""
+"""Helpers for iterative jobs: tables stored between steps, numbered rows, and connected components of links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlytics.session import shared_dir
@@ -15,10 +15,24 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose place in the stored table is in ``dropped`` (row)."""
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` stored as ``(row, columns)``, where ``row`` is a number of their own.
+
+    Spark may cut the same files differently for every job, as executors come and go, so
+    the place of a row in a scan does not name it; a number written with the row does.
+    """
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("columns")
-    return docs.select(F.monotonically_increasing_id().alias("row"), columns).join(dropped, "row", "left_anti").select("columns.*")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), columns), "rows")
+
+
+def text_of(text_column: str) -> Column:
+    """The text of a numbered row; a null one is empty."""
+    return F.coalesce(F.col("columns")[text_column], F.lit(""))
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The columns of numbered ``rows`` except those whose number is in ``dropped`` (row)."""
+    return rows.join(dropped, "row", "left_anti").select("columns.*")
 
 
 def connected(links: DataFrame) -> DataFrame:

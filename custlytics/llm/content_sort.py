@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import without_rows
+from custlytics.llm.components import numbered, text_of, without_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,23 +21,23 @@ SLICES = 1000
 SPLITTER_CHARS = 32
 
 
-def _normalised(text_column: str) -> Column:
-    return F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), WHITE_SPACE, "")
-
-
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: its group of equal texts and whether it is the row that stays.
 
-    Columns: ``row`` (position in the scan), the id, ``keep_id``, ``group_size``,
+    Columns: ``row`` (the row's number), the id, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256`` of the normalised text. Of equal texts the row with
     the longest original text stays, then the one with the smallest id (null last);
-    of fully repeated rows, the first in the scan. A null text equals an empty one.
-    ``docs`` should be a stored table: rows are told apart by their place in it.
+    of fully repeated rows, the one with the lowest number. A null text equals an empty one.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
+    return _groups(numbered(docs.select(id_column, text_column)), id_column, text_column)
+
+
+def _groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``duplicate_groups`` of numbered rows."""
+    text = text_of(text_column)
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-        F.length(text).alias("chars"), _normalised(text_column).alias("content"),
+        "row", F.col("columns")[id_column].alias("id"),
+        F.length(text).alias("chars"), F.regexp_replace(text, WHITE_SPACE, "").alias("content"),
     ).withColumn("text_sha256", F.coalesce(F.sha2("content", 256), F.lit("")))  # never null: no null filter hashes again
     keyed = rows.select("row", "id", "text_sha256")
 
@@ -63,4 +63,5 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns as they were."""
-    return without_rows(docs, duplicate_groups(docs, id_column, text_column).filter(~F.col("kept")).select("row"))
+    rows = numbered(docs)
+    return without_rows(rows, _groups(rows, id_column, text_column).filter(~F.col("kept")).select("row"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import connected, stored, without_rows
+from custlytics.llm.components import connected, numbered, stored, text_of, without_rows
 from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -141,15 +141,19 @@ def _sketches(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            similarity: float = SIMILARITY) -> DataFrame:
-    """One row per input row: its place ``row``, the id, ``class_id``, ``class_size`` and ``kept``.
+    """One row per input row: the id, ``class_id``, ``class_size`` and ``kept``, with the row's number ``row``.
 
     Documents linked by similarity, directly or through others, form a class.
-    ``class_id`` is the id of its first row in the stored table, which is ``kept``.
+    ``class_id`` is the id of its row with the lowest number, which is ``kept``.
     Texts shorter than a shingle are compared as a whole. A text without words
     (null, empty or blank) is like no other and keeps a class of its own.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return _classes(numbered(docs.select(id_column, text_column)), id_column, text_column, similarity)
+
+
+def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: float = SIMILARITY) -> DataFrame:
+    """``near_duplicate_classes`` of numbered rows."""
+    rows = docs.select("row", F.col("columns")[id_column].alias("id"), text_of(text_column).alias("text"))
     sketches = stored(_sketches(rows.select("row", "text")), "sketches")
 
     # Copies with the same words are one text from here on.
@@ -194,4 +198,5 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with the first document of each class, all columns as they were."""
-    return without_rows(docs, near_duplicate_classes(docs, id_column, text_column).filter(~F.col("kept")).select("row"))
+    rows = numbered(docs)
+    return without_rows(rows, _classes(rows, id_column, text_column).filter(~F.col("kept")).select("row"))

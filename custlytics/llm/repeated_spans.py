@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import stored
+from custlytics.llm.components import numbered, stored, text_of
 from custlytics.llm.text_batches import RollingHash, slices, word_hashes, words_of
 
 WINDOW = 35
@@ -100,10 +100,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns the id, ``n_words``, ``n_removed`` and ``kept_text`` (the words left,
     joined by one space) per input row. All copies of a passage go, the first one
     too, and a passage may repeat within one text. Null and empty texts have no
-    words. Rows are told apart by their place in the stored table.
+    words. Rows are told apart by a number stored with them.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = numbered(docs.select(id_column, text_column)).select(
+        "row", F.col("columns")[id_column].alias("id"), text_of(text_column).alias("text"))
     runs = repeated_windows(rows).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     def run(batches):

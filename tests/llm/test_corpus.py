@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from custlytics.llm import bpe_transducer, language_id, order_minhash, packing, page_archive, repeated_spans, trie_token_counts
+from custlytics.llm import bpe_transducer, components, language_id, order_minhash, packing, page_archive, repeated_spans, trie_token_counts
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -67,6 +67,33 @@ def test_near_duplicates(store):
     assert same([got[i] for i in range(len(texts))]) == same(group)
 
 
+def test_rows_keep_their_number_when_files_are_cut_anew(spark, store, monkeypatch):
+    # Each stored step changes how later scans are cut, as executors that join or leave do.
+    texts = [" ".join(f"w{n}x{i}" for i in range(50)) for n in range(40)] + [" ".join(f"c{i}" for i in range(50))] * 3
+    docs = store(texts).repartition(6).sortWithinPartitions("doc_id")
+    path = components.shared_dir(spark, "cut_anew")
+    docs.write.parquet(path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before, write = spark.conf.get(size), components.stored
+
+    def stored(rows, name):
+        found = write(rows, name)
+        spark.conf.set(size, "1g" if spark.conf.get(size) == "1k" else "1k")
+        return found
+
+    for module in (components, order_minhash, repeated_spans):
+        monkeypatch.setattr(module, "stored", stored)
+    try:
+        spark.conf.set(size, "1k")
+        left = sorted(r.text for r in order_minhash.drop_near_duplicates(spark.read.parquet(path)).collect())
+        spark.conf.set(size, "1k")
+        removed = {r.doc_id: r.n_removed for r in repeated_spans.remove_repeats(spark.read.parquet(path)).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert left == sorted(set(texts))
+    assert removed == {n: 50 * (n >= 40) for n in range(43)}
+
+
 def test_bpe_matches_library_and_decodes(store):
     library = Tokenizer.from_file(BYTE_BPE)
     docs = store(HARD)
