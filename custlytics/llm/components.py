@@ -11,7 +11,7 @@ from custlytics.session import shared_dir
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder and read again, so that a lost executor costs no recomputation."""
     path = shared_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

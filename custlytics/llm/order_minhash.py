@@ -25,11 +25,15 @@ from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, w
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# With these, two documents of similarity 0.8 share no entry with a chance of about 3 in a million:
-# (1 - 0.8 ** PICKS) ** ORDERS.
+# With these, two long documents of similarity 0.8 share no entry with a chance of about 3 in a million:
+# (1 - 0.8 ** PICKS) ** ORDERS. With few shingles the orders agree less often.
 ORDERS = 24
 PICKS = 4
 
+# Texts of up to so many shingles differ from what they share with a similar one by one shingle at
+# most, so entries that leave out one shingle each find every such pair.
+FEW = 9
+
 # Documents compared at once; larger clusters are compared block by block.
 BLOCK = 256
 
@@ -62,6 +66,18 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return entries
 
 
+def few_entries(shingles: np.ndarray) -> np.ndarray:
+    """More entries for a text of few shingles: all of them in text order, and all but each one."""
+    count = len(shingles)
+    if count > FEW:
+        return np.zeros(0, np.uint64)
+    left_out = np.arange(count + 1) if count * (1 - SIMILARITY) > 1 - 1e-9 else np.array([count])
+    entries = np.full(len(left_out), ORDERS, np.uint64)
+    for place, shingle in enumerate(shingles):
+        entries = np.where(left_out == place, entries, mix(entries * np.uint64(31) + shingle))
+    return entries
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether the longest common subsequence of two shingle sequences reaches the similarity.
 
@@ -127,11 +143,13 @@ def _sketches(docs: DataFrame) -> DataFrame:
             hashes = word_hashes(words)[codes]
             filled = np.flatnonzero(np.diff(starts))
             own = [hashes[starts[i]:starts[i + 1]] for i in filled]
-            entries = [sketch(labelled_shingles(h)) for h in own]
+            shingles = [labelled_shingles(h) for h in own]
+            entries = [np.concatenate([sketch(s), few_entries(s)]) for s in shingles]
             identity = RollingHash(hashes), RollingHash(mix(hashes))
             keys = [r.runs(starts[filled], np.diff(starts)[filled]).view(np.int64) for r in identity]
             flat = np.concatenate(entries).view(np.int64) if entries else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * ORDERS, pa.int32()), pa.array(flat))
+            ends = np.cumsum([0, *map(len, entries)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("row").take(pa.array(filled)), *map(pa.array, keys), lists],
                 ["row", "words_a", "words_b", "entries"])

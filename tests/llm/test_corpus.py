@@ -67,6 +67,15 @@ def test_near_duplicates(store):
     assert same([got[i] for i in range(len(texts))]) == same(group)
 
 
+def test_similar_short_texts_share_an_entry():
+    entries = lambda s: {*order_minhash.sketch(s).tolist(), *order_minhash.few_entries(s).tolist()}
+    pick = np.random.default_rng(7)
+    for count in (5, 6, 9):
+        for _ in range(1000):
+            shingles = pick.integers(0, 2 ** 63, count, np.uint64)
+            assert entries(shingles) & entries(np.delete(shingles, pick.integers(count)))
+
+
 def test_rows_keep_their_number_when_files_are_cut_anew(spark, store, monkeypatch):
     # Each stored step changes how later scans are cut, as executors that join or leave do.
     texts = [" ".join(f"w{n}x{i}" for i in range(50)) for n in range(40)] + [" ".join(f"c{i}" for i in range(50))] * 3
