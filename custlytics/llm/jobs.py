@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlytics.llm import bpe_transducer, content_sort, language_id, order_minhash, packing, page_archive, \
-    personal_data, quality_rules, repeated_spans, trie_token_counts
+    personal_data, quality_rules, repeated_spans, source_mixing, trie_token_counts
 from custlytics.session import shared_dir
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -98,3 +98,12 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document, how many lie in repeated passages, and a digest of the rest."""
     return repeated_spans.remove_repeats(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its source's share of a weighted mixture and the words that the mixture takes from it."""
+    documents, pieces = source_mixing.mix(_table(spark, root, "documents"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.count_distinct("shard").alias("n_shards"))
+    return documents.join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("n_shards", F.lit(0)).alias("n_shards"))
