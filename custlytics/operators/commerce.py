@@ -281,24 +281,37 @@ def engagement_features(customers: DataFrame, views: DataFrame, sessions: DataFr
                       "last_view_time")
 
 
-_FOREIGN_KEYS = [
-    ("account_status_history", "customer_id", "customers", "customer_id"),
-    ("customer_orders", "customer_id", "customers", "customer_id"),
-    ("product_views", "customer_id", "customers", "customer_id"),
-    ("email_campaigns", "customer_id", "customers", "customer_id"),
-    ("website_sessions", "customer_id", "customers", "customer_id"),
-    ("order_items", "order_id", "customer_orders", "order_id"),
-    ("order_returns", "order_id", "customer_orders", "order_id"),
-    ("customer_orders", "promotion_id", "promotions", "promotion_id"),
-    ("order_items", "product_id", "products", "product_id"),
-    ("product_views", "product_id", "products", "product_id"),
-    ("product_pricing", "product_id", "products", "product_id"),
-    ("email_campaigns", "promotion_id", "promotions", "promotion_id"),
-]
-
-_KEY_TABLES = ["customers", "account_status_history", "customer_orders", "order_items", "products",
-               "product_pricing", "promotions", "order_returns", "website_sessions", "product_views",
-               "email_campaigns", "purchases"]
+# Tables that refer to each table by its key.
+_REFERRING = {
+    ("customers", "customer_id"): ["account_status_history", "customer_orders", "product_views", "email_campaigns",
+                                   "website_sessions", "customer_support", "payment_methods"],
+    ("customer_orders", "order_id"): ["order_items", "order_returns"],
+    ("products", "product_id"): ["order_items", "product_views", "product_pricing"],
+    ("promotions", "promotion_id"): ["customer_orders", "email_campaigns"],
+}
+
+# Tables that no other refers to by the keys above.
+_OTHER_KEYED = ["account_status_history", "order_items", "product_pricing", "order_returns", "website_sessions",
+                "product_views", "email_campaigns", "purchases", "customer_support", "payment_methods"]
+
+
+def _key_checks(t, parent: str, key: str, children: list[str]) -> DataFrame:
+    """Repeated keys of ``parent`` and keys of ``children`` that it lacks, from one count per key over all of them."""
+    rows = t[parent].select(key, F.lit(parent).alias("table"))
+    for child in children:
+        rows = rows.union(t[child].where(F.col(key).isNotNull()).select(key, F.lit(child)))
+    per_key = rows.groupBy(key).agg(*[count_if(F.col("table") == name).alias(name) for name in [parent, *children]])
+    checks = {f"duplicate_key_{parent}": F.sum(F.greatest(F.col(parent) - 1, F.lit(0)))}
+    checks |= {f"unresolved_{child}_{key}": F.sum(F.when(F.col(parent) == 0, F.col(child))) for child in children}
+    if parent == "customer_orders":
+        checks["orders_without_items"] = count_if((F.col(parent) > 0) & F.col(key).isNotNull() & (F.col("order_items") == 0))
+    return _rows_of(per_key.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(name) for name, c in checks.items()]))
+
+
+def _rows_of(counts: DataFrame) -> DataFrame:
+    """A one-row table of counts as ``(constraint_name, violations)``."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("constraint_name"), F.col(c).alias("violations")) for c in counts.columns])
+    return counts.select(F.explode(pairs).alias("p")).select("p.*")
 
 
 def _one(name: str, df: DataFrame) -> DataFrame:
@@ -308,24 +321,20 @@ def _one(name: str, df: DataFrame) -> DataFrame:
 def model_constraints(t) -> DataFrame:
     """Violation counts of the data model's documented constraints, one row per constraint."""
     parts = []
-    o, items, views, sess = t["customer_orders"], t["order_items"], t["product_views"], t["website_sessions"]
+    o, views, sess = t["customer_orders"], t["product_views"], t["website_sessions"]
     emails, promos, hist = t["email_campaigns"], t["promotions"], t["account_status_history"]
     returns, pricing = t["order_returns"], t["product_pricing"]
 
-    parts.append(_one("orders_without_items", o.select("order_id").distinct()
-                      .join(items.select("order_id").distinct(), "order_id", "left_anti")
-                      .agg(F.count(F.lit(1)).alias("v"))))
     first_start = sess.groupBy("session_id").agg(F.min("session_start").alias("first_start"))
     # Views without a session id cannot match; they skip the join so that null
     # keys never pile into one shuffle partition, and count as unmatched.
     v = views.select("session_id", "view_timestamp")
     vj = v.where(F.col("session_id").isNotNull()).join(first_start, "session_id", "left")
     no_id = v.where(F.col("session_id").isNull()).agg(F.count(F.lit(1)).alias("n"))
-    vs = vj.agg(count_if(F.col("first_start").isNull()).alias("a0"),
-                count_if(F.col("view_timestamp") < F.col("first_start")).alias("b")).crossJoin(no_id) \
-        .select((F.col("a0") + F.col("n")).alias("a"), "b")
-    parts.append(_one("views_without_session", vs.select(F.col("a").alias("v"))))
-    parts.append(_one("views_before_session", vs.select(F.col("b").alias("v"))))
+    vs = vj.agg(count_if(F.col("first_start").isNull()).alias("a"),
+                count_if(F.col("view_timestamp") < F.col("first_start")).alias("views_before_session")).crossJoin(no_id) \
+        .select((F.col("a") + F.col("n")).alias("views_without_session"), "views_before_session")
+    parts.append(_rows_of(vs))
     pr = promos.select(F.col("promotion_id").alias("pid"), "start_date", "end_date")
     ej = emails.where(F.col("promotion_id").isNotNull()).join(pr, F.col("promotion_id") == F.col("pid"), "left")
     running = (F.col("start_date") <= F.col("sent_date")) & (F.col("sent_date") <= F.col("end_date"))
@@ -342,16 +351,11 @@ def model_constraints(t) -> DataFrame:
                       promos.agg(count_if(F.col("start_date") >= F.col("end_date")).alias("v"))))
     parts.append(_one("price_end_before_start",
                       pricing.agg(count_if(F.col("end_date") < F.col("effective_date")).alias("v"))))
-    for name in _KEY_TABLES:
+    for name in _OTHER_KEYED:
         df = t[name]
-        key = df.columns[0]
-        parts.append(_one(f"duplicate_key_{name}", df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(_one(f"duplicate_key_{name}", df.groupBy(df.columns[0]).agg(F.count(F.lit(1)).alias("n"))
                           .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))))
-    for child, col, parent, pcol in _FOREIGN_KEYS:
-        keys = t[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        parts.append(_one(f"unresolved_{child}_{col}",
-                          t[child].select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                          .agg(F.count(F.lit(1)).alias("v"))))
+    parts += [_key_checks(t, parent, key, children) for (parent, key), children in _REFERRING.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -14,9 +14,10 @@ definition the sequence pass is tested against.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.common import elapsed_days, nan_to_null
@@ -114,15 +115,19 @@ AGGREGATE_COLUMNS = [
     "purchase_date_max", "customer_lifetime_days", "recency_days"]
 
 
-def customer_aggregates(journey: DataFrame, as_of: date = date(2024, 7, 31)) -> DataFrame:
+def customer_aggregates(journey: DataFrame, as_of: date | Column = date(2024, 7, 31), *per: str) -> DataFrame:
     """One row per customer of journey aggregates named ``<column>_<aggregate>``.
 
-    Sums of no values are 0; other aggregates of no values are null.
+    Sums of no values are 0; other aggregates of no values are null. With further columns
+    ``per``, customers are aggregated for each of their values, which ``as_of`` may use.
     """
+    instant = as_of if isinstance(as_of, Column) else _midnight(as_of)
     amt = F.col("purchase_amount")
     gap = F.col("days_since_last_purchase").cast("double")
     eco = F.col("is_eco_product")
-    agg = journey.groupBy("customer_id").agg(
+    score = F.col("sustainability_score")
+    exact = score.try_cast("decimal(24,12)")
+    agg = journey.groupBy(*per, "customer_id").agg(
         F.coalesce(F.sum(amt), F.lit(0.0)).alias("purchase_amount_sum"),
         F.avg(amt).alias("purchase_amount_mean"),
         F.stddev_samp(amt).alias("purchase_amount_std"),
@@ -132,17 +137,18 @@ def customer_aggregates(journey: DataFrame, as_of: date = date(2024, 7, 31)) ->
         F.avg(eco.cast("double")).alias("is_eco_product_mean"),
         F.coalesce(F.sum(eco.cast("long")), F.lit(0).cast("long")).alias("is_eco_product_sum"),
         # Averaged in decimal, so a mean that is exactly a segment boundary (0.4, 0.6, 0.7)
-        # is not pushed across it by floating-point summation.
-        F.avg(F.col("sustainability_score").try_cast("decimal(24,12)")).cast("double")
+        # is not pushed across it by floating-point summation. Scores that no decimal holds
+        # are averaged as they are.
+        F.when(F.count(score) == F.count(exact), F.avg(exact).cast("double")).otherwise(F.avg(score))
         .alias("sustainability_score_mean"),
         F.max("sustainability_score").alias("sustainability_score_max"),
         F.max("purchase_frequency").cast("int").alias("purchase_frequency_max"),
         F.min("purchase_date").alias("purchase_date_min"),
         F.max("purchase_date").alias("purchase_date_max"))
     return agg.select(
-        *AGGREGATE_COLUMNS[:-2],
+        *per, *AGGREGATE_COLUMNS[:-2],
         elapsed_days(F.col("purchase_date_max"), F.col("purchase_date_min")).alias("customer_lifetime_days"),
-        elapsed_days(_midnight(as_of), F.col("purchase_date_max")).alias("recency_days"))
+        elapsed_days(instant, F.col("purchase_date_max")).alias("recency_days"))
 
 
 def churn_labels(aggregates: DataFrame, days: int = 90) -> DataFrame:
@@ -151,20 +157,30 @@ def churn_labels(aggregates: DataFrame, days: int = 90) -> DataFrame:
                              F.when(F.col("recency_days") > days, 1).otherwise(0).cast("int").alias("churned"))
 
 
-def features_at_cutoff(purchases: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
-    """Aggregates of each customer's purchases before ``cutoff``, with what they did in the days after it.
+def features_at_cutoffs(purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int = 90) -> DataFrame:
+    """Per ``cutoff`` and customer: aggregates of the purchases before it, and what the customer did in the days after it.
 
     ``future_amount`` and ``churned`` (1 without a purchase within ``horizon_days``)
     are the only columns that see purchases from the cut-off on, so models trained
-    on the others learn nothing from the future.
+    on the others learn nothing from the future. The journey of each customer is walked
+    once for all cut-offs: what it says of a purchase does not depend on later ones.
     """
-    start = _midnight(cutoff)
-    end = _midnight(cutoff + timedelta(days=horizon_days))
     when = F.col("purchase_date")
-    past = customer_aggregates(purchase_journey(purchases.where(when < start)), cutoff)
-    future = clean_purchases(purchases.where((when >= start) & (when < end))).groupBy("customer_id").agg(
-        F.coalesce(F.sum("purchase_amount"), F.lit(0.0)).alias("future_amount"), F.lit(0).alias("churned"))
-    return past.join(future, "customer_id", "left").fillna({"future_amount": 0.0, "churned": 1})
+    horizon = F.make_dt_interval(F.lit(horizon_days))
+    all_cutoffs = F.array(*[_midnight(c) for c in cutoffs])
+    earlier = F.explode(F.filter(all_cutoffs, lambda c: when < c)).alias("cutoff")
+    past = customer_aggregates(
+        purchase_journey(purchases.where(when < _midnight(max(cutoffs)))).select("*", earlier), F.col("cutoff"), "cutoff")
+    later = F.explode(F.filter(all_cutoffs, lambda c: (when >= c) & (when < c + horizon))).alias("cutoff")
+    future = clean_purchases(purchases.where(when >= _midnight(min(cutoffs)))).select("*", later).groupBy(
+        "cutoff", "customer_id").agg(F.coalesce(F.sum("purchase_amount"), F.lit(0.0)).alias("future_amount"), F.lit(0).alias("churned"))
+    return past.join(future, ["cutoff", "customer_id"], "left").fillna({"future_amount": 0.0, "churned": 1}).withColumn(
+        "cutoff", F.to_date("cutoff"))
+
+
+def features_at_cutoff(purchases: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+    """``features_at_cutoffs`` for a single cut-off."""
+    return features_at_cutoffs(purchases, [cutoff], horizon_days).drop("cutoff")
 
 
 def latest_names(purchases: DataFrame) -> DataFrame:
@@ -172,9 +188,3 @@ def latest_names(purchases: DataFrame) -> DataFrame:
     p = purchases.dropDuplicates()
     return p.groupBy("customer_id").agg(
         F.max_by("customer_name", F.struct(*ORDER)).alias("customer_name"))
-
-
-def last_eco_engagement(journey: DataFrame) -> DataFrame:
-    """The final expanding mean of the sustainability score per customer."""
-    return journey.groupBy("customer_id").agg(
-        F.max_by("sustainability_engagement", F.struct(*ORDER)).alias("eco"))

@@ -9,14 +9,21 @@ anti and inner joins on customer keys let adaptive execution split a hot key.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlytics.functions.common import count_if
 
+LOG = logging.getLogger(__name__)
+
 CHECK_SCHEMA = "category string, check_name string, violations bigint, status string"
 RECORD_TABLES = ["customers", "products", "promotions", "customer_orders", "order_items",
                  "website_sessions", "product_views"]
@@ -47,18 +54,18 @@ def record_counts(tables: Mapping[str, DataFrame], names: list[str] = RECORD_TAB
 
 def null_checks(customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     t = {"customers": customers, "customer_orders": orders, "products": products}
-    return run_checks(t, categories=("null_checks",))[0]
+    return run_checks(t, categories=("null_checks",))
 
 
 def business_rules(orders: DataFrame, products: DataFrame, items: DataFrame, customers: DataFrame,
                    as_of: date = date(2024, 7, 31)) -> DataFrame:
     t = {"customer_orders": orders, "products": products, "order_items": items, "customers": customers}
-    return run_checks(t, as_of, categories=("business_rules",))[0]
+    return run_checks(t, as_of, categories=("business_rules",))
 
 
 def temporal_checks(orders: DataFrame, sessions: DataFrame, customers: DataFrame, promotions: DataFrame) -> DataFrame:
     t = {"customer_orders": orders, "website_sessions": sessions, "customers": customers, "promotions": promotions}
-    return run_checks(t, categories=("temporal_consistency",))[0]
+    return run_checks(t, categories=("temporal_consistency",))
 
 
 def referential_checks(orders: DataFrame, customers: DataFrame, items: DataFrame, views: DataFrame,
@@ -66,7 +73,7 @@ def referential_checks(orders: DataFrame, customers: DataFrame, items: DataFrame
     """Child rows whose parent key matches nothing; null keys count as orphans."""
     t = {"customer_orders": orders, "customers": customers, "order_items": items, "product_views": views,
          "products": products}
-    return run_checks(t, categories=("referential_integrity",))[0]
+    return run_checks(t, categories=("referential_integrity",))
 
 
 def segment_distribution(customers: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ def grade_from(total_issues):
 
 def counting_checks(tables: Mapping[str, DataFrame], as_of: date = date(2024, 7, 31)) -> DataFrame:
     """The 13 counting checks whose violations are issues."""
-    return run_checks(tables, as_of)[0]
+    return run_checks(tables, as_of)
 
 
 def quality_score(checks: DataFrame, counts: DataFrame) -> DataFrame:
@@ -193,99 +200,84 @@ CHECK_ORDER = ["customers_null_ids", "orders_null_values", "products_null_essent
                "orphaned_orders", "orphaned_order_items", "orphaned_product_views"]
 
 
-def run_checks(tables: Mapping[str, DataFrame | None], as_of: date = date(2024, 7, 31),
-               categories: tuple[str, ...] | None = None):
-    """Check rows for every check whose tables are present, and (category, name) of those that are not.
+def run_checks(tables: Mapping[str, DataFrame], as_of: date = date(2024, 7, 31),
+               categories: tuple[str, ...] | None = None) -> DataFrame:
+    """Check rows of all or some categories.
 
     Single-table checks on the same table are fused into one aggregate, so
     each table is scanned once for all of them.
     """
-    def wanted(cat):
-        return categories is None or cat in categories
+    def wanted(category: str) -> bool:
+        return categories is None or category in categories
 
-    parts, missing = [], []
     by_table: dict[str, list] = {}
-    for cat, name, table, cond in ROW_CHECKS:
-        if not wanted(cat):
-            continue
-        if tables.get(table) is None:
-            missing.append((cat, name))
-        else:
-            by_table.setdefault(table, []).append((cat, name, cond))
+    for category, name, table, condition in ROW_CHECKS:
+        if wanted(category):
+            by_table.setdefault(table, []).append((category, name, condition))
+    parts = []
     for table, checks in by_table.items():
-        row = tables[table].agg(*[count_if(cond(as_of)).alias(name) for _, name, cond in checks])
-        for cat, name, _ in checks:
-            parts.append(_checks(row.select(name), cat, [name]))
-    for cat, name, needs, build in JOIN_CHECKS:
-        if not wanted(cat):
-            continue
-        if all(tables.get(n) is not None for n in needs):
-            parts.append(_checks(build(tables), cat, [name]))
-        else:
-            missing.append((cat, name))
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    return out, missing
+        row = tables[table].agg(*[count_if(condition(as_of)).alias(name) for _, name, condition in checks])
+        parts += [_checks(row.select(name), category, [name]) for category, name, _ in checks]
+    parts += [_checks(build(tables), category, [name]) for category, name, _, build in JOIN_CHECKS if wanted(category)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _counts(tables: Mapping[str, DataFrame | None], needs: list[str], build: Callable) -> dict[str, int] | None:
+    """The one row of counts that ``build`` gives, or None where a table is missing or cannot be read."""
+    if any(tables.get(n) is None for n in needs):
+        return None
+    try:
+        row = build(tables).first().asDict()
+    except (PySparkException, Py4JJavaError) as problem:
+        LOG.warning("check over %s failed: %s", ", ".join(needs), str(problem).partition("\n")[0])
+        return None
+    return {name: count or 0 for name, count in row.items()}
 
 
 def warehouse_audit(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                     as_of: date = date(2024, 7, 31)) -> DataFrame:
     """The full suite: record counts, 13 checks, anomalies and the quality score.
 
-    ``tables`` maps names to DataFrames, or to ``None`` for a missing table; a
-    check group reading a missing table yields ERROR rows with null
-    violations, left out of the score, and the other checks still run.
+    ``tables`` maps names to DataFrames, or to ``None`` for a missing table. Every group of
+    checks is a job of its own: where its tables are missing or a file is damaged, its
+    checks get status ERROR and null violations and are left out of the score, and all
+    others still run. The row checks of a table are counted together with its rows.
     """
-    report_schema = CHECK_SCHEMA + ", score double, grade string"
-    parts: list[DataFrame] = []
-
-    present = [n for n in RECORD_TABLES if tables.get(n) is not None]
-    counts = record_counts(tables, present) if present else None
-    if counts is not None:
-        parts.append(counts.select(F.lit("record_counts").alias("category"), F.col("table_name").alias("check_name"),
-                                   F.col("row_count").alias("violations"), F.lit("INFO").alias("status")))
-    errors = [(n,) for n in RECORD_TABLES if tables.get(n) is None]
-
-    all_checks, missing = run_checks(tables, as_of)
-    error_rows = [(cat, name, None, "ERROR") for cat, name in missing]
-    for (n,) in errors:
-        error_rows.append(("record_counts", n, None, "ERROR"))
-    if all_checks is not None:
-        parts.append(all_checks)
-
-    anomalies = []
-    if tables.get("customer_orders") is not None:
-        o = tables["customer_orders"]
-        anomalies.append(high_value_anomalies(o).agg(F.count(F.lit(1)).alias("v"))
-                         .select(F.lit("high_value_orders").alias("check_name"), "v"))
-        anomalies.append(heavy_customers(o).agg(F.count(F.lit(1)).alias("v"))
-                         .select(F.lit("heavy_customers").alias("check_name"), "v"))
-    else:
-        error_rows += [("anomalies", "high_value_orders", None, "ERROR"), ("anomalies", "heavy_customers", None, "ERROR")]
-    if tables.get("products") is not None and tables.get("product_views") is not None:
-        anomalies.append(never_viewed_products(tables["products"], tables["product_views"])
-                         .agg(F.count(F.lit(1)).alias("v")).select(F.lit("never_viewed_products").alias("check_name"), "v"))
-    else:
-        error_rows.append(("anomalies", "never_viewed_products", None, "ERROR"))
-    for a in anomalies:
-        parts.append(a.select(F.lit("anomalies").alias("category"), "check_name",
-                              F.col("v").cast("long").alias("violations"), F.lit("INFO").alias("status")))
-
-    report = None
-    for p in parts:
-        p = p.withColumn("score", F.lit(None).cast("double")).withColumn("grade", F.lit(None).cast("string"))
-        report = p if report is None else report.unionByName(p)
-    if error_rows:
-        err = spark.createDataFrame(error_rows, CHECK_SCHEMA).withColumn("score", F.lit(None).cast("double")) \
-            .withColumn("grade", F.lit(None).cast("string"))
-        report = err if report is None else report.unionByName(err)
-
-    if all_checks is not None and counts is not None:
-        summary = quality_score(all_checks, counts).select(
-            F.lit("summary").alias("category"), F.lit("quality_score").alias("check_name"),
-            F.col("total_issues").alias("violations"), F.lit("INFO").alias("status"), "score", "grade")
-        report = report.unionByName(summary)
-    if report is None:
-        report = spark.createDataFrame([], report_schema)
-    return report
+    by_table: dict[str, list] = {name: [] for name in RECORD_TABLES}
+    for category, check, table, condition in ROW_CHECKS:
+        by_table[table].append((category, check, condition))
+
+    def over_table(table: str, checks: list) -> Callable:
+        return lambda t: t[table].agg(F.count(F.lit(1)).alias(table), *[count_if(c(as_of)).alias(n) for _, n, c in checks])
+
+    def number_of(name: str, find: Callable) -> Callable:
+        return lambda t: find(t).agg(F.count(F.lit(1)).alias(name))
+
+    # Each group: category and name of its checks, tables read, and a builder of one row of counts.
+    groups = [([("record_counts", table), *[(c, n) for c, n, _ in checks]], [table], over_table(table, checks))
+              for table, checks in by_table.items()]
+    groups += [([(category, check)], needs, build) for category, check, needs, build in JOIN_CHECKS]
+    groups += [([("anomalies", name)], needs, number_of(name, find)) for name, needs, find in [
+        ("high_value_orders", ["customer_orders"], lambda t: high_value_anomalies(t["customer_orders"])),
+        ("heavy_customers", ["customer_orders"], lambda t: heavy_customers(t["customer_orders"])),
+        ("never_viewed_products", ["products", "product_views"],
+         lambda t: never_viewed_products(t["products"], t["product_views"]))]]
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda g: _counts(tables, g[1], g[2]), groups))
+
+    rows, issues, records = [], 0, 0
+    for (checks, _, _), counts in zip(groups, found):
+        for category, name in checks:
+            if counts is None:
+                rows.append((category, name, None, "ERROR", None, None))
+            elif category in ("record_counts", "anomalies"):
+                rows.append((category, name, counts[name], "INFO", None, None))
+                records += counts[name] if category == "record_counts" else 0
+            else:
+                rows.append((category, name, counts[name], "FAIL" if counts[name] else "PASS", None, None))
+                issues += counts[name]
+    if any(counts is not None for counts in found):
+        grade = "excellent" if issues == 0 else "good" if issues < 100 else "needs_attention"
+        rows += [("record_counts", "total", records, "INFO", None, None),
+                 ("summary", "quality_score", issues, "INFO", max(0.0, 100 - 100 * issues / max(records, 1)), grade)]
+    return spark.createDataFrame(rows, CHECK_SCHEMA + ", score double, grade string")

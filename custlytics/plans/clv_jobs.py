@@ -9,15 +9,18 @@ same features, stored medians and models, then segments and targets.
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlytics.operators import campaigns, evaluation, journey, models, preparation
-from custlytics.session import shared_dir
+from custlytics.session import shared_dir, stored_table
 from custlytics.sources.tables import Warehouse
 
 AS_OF = date(2024, 7, 31)
+# Where training leaves its models and scoring looks for them, under the shared folder.
+SCORING_STATE = "clv_churn_state"
 JOURNEY_COLUMNS = ["purchase_id", "customer_id", "purchase_date", "purchase_amount", "days_since_last_purchase",
                    "purchase_frequency", "eco_product_ratio", "sustainability_engagement", "month", "quarter",
                    "is_holiday_season"]
@@ -34,26 +37,23 @@ def aggregates_from(purchases: DataFrame, as_of: date = AS_OF) -> DataFrame:
     return journey.customer_aggregates(journey.purchase_journey(purchases), as_of)
 
 
-def model_table(aggs: DataFrame, medians: dict[str, float | None] | None = None, fill_unknown: bool = True):
-    """Aggregates with dates as epoch days, churn label and CLV target; medians fitted or applied.
+def model_features(aggs: DataFrame, medians: dict[str, float | None] | None = None):
+    """Aggregates as numbers without gaps, dates as epoch days; medians fitted on these rows or applied.
 
-    A column without any value has no median: it becomes 0 for the models, or stays
-    null without ``fill_unknown``.
+    A column without any value has no median and becomes 0.
     """
-    t = aggs
-    for c in DATE_FEATURES:
-        t = t.withColumn(c, preparation.epoch_days(c))
-    t = t.withColumn("target", F.col("purchase_amount_sum"))
-    t = t.withColumn("churned", F.when(F.col("recency_days") > 90, 1).otherwise(0).cast("int"))
-    numeric = CHURN_FEATURES
+    t = aggs.withColumns({c: preparation.epoch_days(c) for c in DATE_FEATURES})
     if medians is None:
-        medians = preparation.column_medians(t, numeric)
-    t = preparation.impute_with(t, medians)
-    if fill_unknown:
-        t = t.fillna(0, subset=numeric)
-    for c in numeric:
-        t = t.withColumn(c, F.col(c).cast("double"))
-    return t, medians
+        medians = preparation.column_medians(t, CHURN_FEATURES)
+    t = preparation.impute_with(t, medians).fillna(0, subset=CHURN_FEATURES)
+    return t.withColumns({c: F.col(c).cast("double") for c in CHURN_FEATURES}), medians
+
+
+def model_table(aggs: DataFrame, medians: dict[str, float | None] | None = None):
+    """``model_features`` with the lifetime-value target and the churn label."""
+    labelled = aggs.withColumns({"target": F.col("purchase_amount_sum"),
+                                 "churned": F.when(F.col("recency_days") > 90, 1).otherwise(0).cast("int")})
+    return model_features(labelled, medians)
 
 
 # Journey and aggregates.
@@ -89,24 +89,21 @@ def journey_features_at_cutoff(spark: SparkSession, root: str, cutoff: date = da
     return journey.features_at_cutoff(_purchases(spark, root), cutoff)
 
 
-IMPUTED_COLUMNS = ["purchase_amount_std", "days_since_last_purchase_mean", "days_since_last_purchase_std",
-                   "sustainability_score_mean"]
+NUMERIC_AGGREGATES = [c for c in journey.AGGREGATE_COLUMNS if c != "customer_id" and c not in DATE_FEATURES]
 
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
-    aggs = customer_aggregates(spark, root).persist()
-    numeric = [c for c in journey.AGGREGATE_COLUMNS if c != "customer_id" and c not in DATE_FEATURES]
-    filled = preparation.impute_median(aggs, numeric)
-    return filled.select("customer_id", *IMPUTED_COLUMNS)
+    """All customer aggregates, with each missing number replaced by its column's median."""
+    aggs = stored_table(customer_aggregates(spark, root), "customer_aggregates")
+    return preparation.impute_median(aggs, NUMERIC_AGGREGATES)
 
 
 def clv_training_set(spark: SparkSession, root: str) -> DataFrame:
-    t, _ = model_table(customer_aggregates(spark, root).persist(), fill_unknown=False)
-    return t.select("customer_id", "target", "purchase_amount_mean",
-                    F.col("purchase_amount_count").cast("long").alias("purchase_amount_count"),
-                    F.col("recency_days").cast("int").alias("recency_days"),
-                    F.col("purchase_date_min").cast("int").alias("purchase_date_min"),
-                    F.col("purchase_date_max").cast("int").alias("purchase_date_max"))
+    """Lifetime-value target and every other aggregate as a feature, one row per customer."""
+    filled = impute_median(spark, root)
+    days = {c: preparation.epoch_days(c) for c in DATE_FEATURES}
+    return filled.select("customer_id", F.col("purchase_amount_sum").alias("target"),
+                         *[days[c].alias(c) if c in days else c for c in CLV_FEATURES])
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -188,8 +185,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def clv_churn_training(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Train, save the scoring state, and report holdout metrics."""
     state, t = train_state(spark, root)
-    path = output or shared_dir(spark, "clv_churn_state")
-    state.save(path)
+    state.save(output or shared_dir(spark, SCORING_STATE, run_scoped=False))
     test = t.where(F.col("split") == "test")
     scored = predict_clv(state, test)
     rm_b = evaluation.rmse(scored.select(F.col("target").alias("actual"), F.col("clv_boosted").alias("predicted")))
@@ -247,31 +243,64 @@ def run_campaign(spark: SparkSession, state: models.ScoringState, purchases: Dat
 
 
 def clv_campaign_scoring(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """Score with the state stored at ``state_path``, and refuse if there is none.
-
-    Without a path the whole cycle runs: models are trained and stored, then loaded for scoring.
-    """
-    if state_path is None:
-        state_path = shared_dir(spark, "clv_churn_state")
-        state, _ = train_state(spark, root)
-        state.save(state_path)
-    state = models.ScoringState.load(spark, state_path)
+    """Score with the models that ``clv_churn_training`` stored last, or those at ``state_path``; refuse if there are none."""
+    state = models.ScoringState.load(spark, state_path or shared_dir(spark, SCORING_STATE, run_scoped=False))
     run = shared_dir(spark, "campaign_runs")
     return run_campaign(spark, state, _purchases(spark, root), shared_dir(spark, "campaign_history", False),
                         run + "/scored")
 
 
+# Watching the churn model age.
+
+MONITORED_SNAPSHOTS = [date(2023, 10, 1), date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1),
+                       date(2024, 3, 1), date(2024, 4, 1), date(2024, 5, 1)]
+
+
+def store_churn_model(purchases: DataFrame, folder: str, cutoff: date = date(2023, 7, 1)) -> None:
+    """Fit a churn forest on what was known at ``cutoff`` and store it with its medians."""
+    rows = stored_table(journey.features_at_cutoff(purchases, cutoff), "churn_training")
+    t, medians = model_features(rows)
+    both_classes = rows.select("churned").distinct().count() == 2
+    fitted = models.fit_churn_forest(models.sized_for_training(t)[0], CHURN_FEATURES) if both_classes else None
+    models.ChurnState(CHURN_FEATURES, medians, fitted).save(folder)
+
+
+def churn_drift(purchases: DataFrame, folder: str, snapshots: list[date] = MONITORED_SNAPSHOTS) -> DataFrame:
+    """How well the stored churn model ranks the customers of each later snapshot; it is never fitted again.
+
+    All snapshots are built in one pass over the purchases. Without a stored model this refuses to run.
+    """
+    spark = purchases.sparkSession
+    state = models.ChurnState.load(spark, folder)
+    rows = model_features(journey.features_at_cutoffs(purchases, snapshots), state.medians)[0]
+    scored = (models.predict_probability(state.model, rows) if state.model else
+              rows.withColumn("churn_probability", F.lit(None).cast("double")))
+    scored = stored_table(scored.select("cutoff", "churned", "churn_probability"), "churn_snapshots")
+    rates = scored.groupBy("cutoff").agg(F.count(F.lit(1)).alias("customers"), F.avg("churned").alias("churn_rate"))
+    aucs = [evaluation.roc_auc(scored.where(F.col("cutoff") == F.lit(day)), "churned", "churn_probability")
+            .select(F.lit(day).alias("snapshot_date"), "auc") for day in snapshots]
+    return (reduce(DataFrame.unionByName, aucs).join(rates.withColumnRenamed("cutoff", "snapshot_date"), "snapshot_date", "left")
+            .select("snapshot_date", F.coalesce("customers", F.lit(0)).alias("customers"), "churn_rate", "auc"))
+
+
+def churn_drift_monitor(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Store a churn model as of July 2023, then score eight later months with the stored one."""
+    folder = state_path or shared_dir(spark, "churn_model")
+    store_churn_model(_purchases(spark, root), folder)
+    return churn_drift(_purchases(spark, root), folder)
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Scores before saving and after reloading the state in a new session."""
     state, _ = train_state(spark, root)
     purchases = _purchases(spark, root)
     before = score_customers(spark, state, purchases).select(
         "customer_id", F.col("clv_predicted").alias("clv_before"), F.col("churn_probability").alias("churn_before"))
-    path = shared_dir(spark, "clv_churn_state")
+    path = shared_dir(spark, SCORING_STATE)
     state.save(path)
     fresh = spark.newSession()
     loaded = models.ScoringState.load(fresh, path)
-    after = score_customers(fresh, loaded, fresh.read.parquet(*purchases.inputFiles())).select(
+    after = score_customers(fresh, loaded, _purchases(fresh, root)).select(
         "customer_id", F.col("clv_predicted").alias("clv_after"), F.col("churn_probability").alias("churn_after"))
     after_path = path + "/scores_after_reload"
     after.write.mode("overwrite").parquet(after_path)
@@ -588,19 +617,15 @@ _NUMERIC_AGGREGATES = ["purchase_amount_sum", "purchase_amount_mean", "purchase_
 
 IMPUTE_MEDIAN_SQL = f"""
 WITH a AS ({CUSTOMER_AGGREGATES_SQL}),
-m AS (SELECT {", ".join(f"QUANTILE_CONT({c}, 0.5) AS m_{c}" for c in IMPUTED_COLUMNS)} FROM a)
-SELECT customer_id, {", ".join(f"COALESCE({c}, m_{c}) AS {c}" for c in IMPUTED_COLUMNS)} FROM a, m
+m AS (SELECT {", ".join(f"QUANTILE_CONT({c}, 0.5) AS m_{c}" for c in NUMERIC_AGGREGATES)} FROM a)
+SELECT {", ".join(f"COALESCE({c}, m_{c}) AS {c}" if c in NUMERIC_AGGREGATES else c for c in journey.AGGREGATE_COLUMNS)}
+FROM a, m
 """
 
 CLV_TRAINING_SET_SQL = f"""
-WITH a AS (SELECT * REPLACE (
-             CAST(floor(epoch_us(purchase_date_min) / 86400000000.0) AS INTEGER) AS purchase_date_min,
-             CAST(floor(epoch_us(purchase_date_max) / 86400000000.0) AS INTEGER) AS purchase_date_max)
-           FROM ({CUSTOMER_AGGREGATES_SQL}) x),
-m AS (SELECT QUANTILE_CONT(purchase_amount_mean, 0.5) AS m_mean FROM a)
-SELECT customer_id, purchase_amount_sum AS target, COALESCE(purchase_amount_mean, m_mean, 0.0) AS purchase_amount_mean,
-       purchase_amount_count, recency_days, purchase_date_min, purchase_date_max
-FROM a, m
+SELECT customer_id, purchase_amount_sum AS target, {", ".join(
+    f"CAST(floor(epoch_us({c}) / 86400000000.0) AS INTEGER) AS {c}" if c in DATE_FEATURES else c for c in CLV_FEATURES)}
+FROM ({IMPUTE_MEDIAN_SQL}) a
 """
 
 SEGMENT_STABILITY_SQL = f"""

@@ -274,7 +274,8 @@ _KEY_COLUMNS = [("customers", "customer_id"), ("account_status_history", "status
                 ("customer_orders", "order_id"), ("order_items", "order_item_id"), ("products", "product_id"),
                 ("product_pricing", "pricing_id"), ("promotions", "promotion_id"), ("order_returns", "return_id"),
                 ("website_sessions", "session_id"), ("product_views", "view_id"),
-                ("email_campaigns", "campaign_record_id"), ("purchases", "purchase_id")]
+                ("email_campaigns", "campaign_record_id"), ("purchases", "purchase_id"),
+                ("customer_support", "ticket_id"), ("payment_methods", "payment_method_id")]
 
 _REFERENCES = [("account_status_history", "customer_id", "customers", "customer_id"),
                ("customer_orders", "customer_id", "customers", "customer_id"),
@@ -287,7 +288,9 @@ _REFERENCES = [("account_status_history", "customer_id", "customers", "customer_
                ("order_items", "product_id", "products", "product_id"),
                ("product_views", "product_id", "products", "product_id"),
                ("product_pricing", "product_id", "products", "product_id"),
-               ("email_campaigns", "promotion_id", "promotions", "promotion_id")]
+               ("email_campaigns", "promotion_id", "promotions", "promotion_id"),
+               ("customer_support", "customer_id", "customers", "customer_id"),
+               ("payment_methods", "customer_id", "customers", "customer_id")]
 
 MODEL_CONSTRAINTS_SQL = "\nUNION ALL\n".join([
     """SELECT 'orders_without_items' AS constraint_name, COUNT(DISTINCT o.order_id)::BIGINT AS violations

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import cache
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date and timestamp arithmetic,
 # adaptive execution for runtime re-planning (partition coalescing and skew
@@ -46,6 +47,12 @@ def apply_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
 
+@cache
+def _private_root(application: str) -> str:
+    """A temporary folder per local application; the setting itself is fixed once the application runs."""
+    return tempfile.mkdtemp(prefix="custlytics-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -56,8 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="custlytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _private_root(spark.sparkContext.applicationId)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
@@ -74,3 +80,27 @@ def shared_dir(spark: SparkSession, name: str, run_scoped: bool = True) -> str:
     if run_scoped:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def stored_table(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once under the shared folder and read from there, for jobs that use them several times."""
+    path = shared_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def latest_version(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> str | None:
+    """The newest version (``v000001`` and so on) under a folder that has its mark of completion, or None."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path_of(folder)):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path_of(folder)) if s.getPath().getName().startswith("v"))
+    ready = [n for n in names if fs.exists(path_of(f"{folder}/{n}/{mark}"))]
+    return f"{folder}/{ready[-1]}" if ready else None
+
+
+def next_version(latest: str | None, table_path: str) -> str:
+    """The folder of the version after ``latest``."""
+    n = int(os.path.basename(latest)[1:]) + 1 if latest else 1
+    return f"{table_path}/v{n:06d}"

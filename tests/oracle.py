@@ -11,7 +11,7 @@ import duckdb
 
 WAREHOUSE_TABLES = ["customers", "account_status_history", "customer_orders", "order_items", "products",
                     "product_pricing", "promotions", "order_returns", "website_sessions", "product_views",
-                    "email_campaigns", "purchases"]
+                    "email_campaigns", "purchases", "customer_support", "payment_methods"]
 
 
 def duck(root: str):
