@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from custlytics.session import shared_dir
 
+BITMAP_BYTES = 4096  # what Spark keeps for 32,768 numbers
+BITMAP_LIMIT = 256 << 20
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder and read again, so that a lost executor costs no recomputation."""
@@ -15,14 +18,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` stored as ``(row, columns)``, where ``row`` is a number of their own.
+def numbered(docs: DataFrame, *derived: Column) -> DataFrame:
+    """The rows of ``docs`` stored as ``(row, columns)`` and ``derived`` columns, where ``row`` is a number of their own.
 
     Spark may cut the same files differently for every job, as executors come and go, so
     the place of a row in a scan does not name it; a number written with the row does.
     """
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("columns")
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), columns), "rows")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), columns, *derived), "rows")
 
 
 def text_of(text_column: str) -> Column:
@@ -30,9 +33,26 @@ def text_of(text_column: str) -> Column:
     return F.coalesce(F.col("columns")[text_column], F.lit(""))
 
 
+def among(rows: DataFrame, chosen: DataFrame, inside: bool = True) -> DataFrame:
+    """Numbered ``rows`` whose number is in ``chosen`` (row), or those whose number is not.
+
+    One bit per row tells them apart, so the texts stay where they are. Beyond
+    ``BITMAP_LIMIT`` bytes, enough for two billion rows, they are joined by number instead.
+    """
+    bits = stored(chosen.groupBy(F.bitmap_bucket_number("row").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("_bits")), "bits")
+    if bits.count() * BITMAP_BYTES > BITMAP_LIMIT:
+        return rows.join(chosen, "row", "left_semi" if inside else "left_anti")
+    at = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (at % 8).cast("int")), F.lit(0)) == 1
+    return rows.withColumn("_bucket", F.bitmap_bucket_number("row")).join(F.broadcast(bits), "_bucket", "left").filter(
+        held if inside else ~held).select(rows.columns)
+
+
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The columns of numbered ``rows`` except those whose number is in ``dropped`` (row)."""
-    return rows.join(dropped, "row", "left_anti").select("columns.*")
+    return among(rows, dropped, inside=False).select("columns.*")
 
 
 def connected(links: DataFrame) -> DataFrame:

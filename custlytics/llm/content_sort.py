@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import numbered, text_of, without_rows
+from custlytics.llm.components import numbered, stored, text_of, without_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -55,7 +55,8 @@ def _groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             .repartitionByRange("start", "text_sha256", "slice")
             .groupBy("start", "text_sha256", "slice", "content").agg(leader.alias("leader"), F.count("*").alias("n")))
     # Slices of one crowded text meet again by their digest; all other texts have one run.
-    groups = runs.groupBy("text_sha256").agg(F.min("leader").alias("leader"), F.sum("n").alias("group_size"))
+    # Stored, they are dealt out anew for the join, which can then split the rows of a very common text.
+    groups = stored(runs.groupBy("text_sha256").agg(F.min("leader").alias("leader"), F.sum("n").alias("group_size")), "groups")
     return keyed.join(groups, "text_sha256").select(
         "row", F.col("id").alias(id_column), F.col("leader.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("leader.row")).alias("kept"), "text_sha256")

@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document, with the words that reveal it."""
-    found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
     counts = [personal_data.count_spans("base_spans", kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.describe_spans(F.col("base_spans")), 256).alias("base_sha256"),

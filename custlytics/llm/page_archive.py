@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlytics.llm.components import stored
+
 # A smaller payload repeats in full: a revisit record would save nothing.
 REVISIT_BYTES = 1000
 NEW_LINE = "\r\n"
@@ -55,31 +57,55 @@ def write_archive(pages: DataFrame, folder: str) -> None:
 
     described = rows.select("page_id", "url", "address", F.sha1("payload").alias("payload_digest"),
                             F.octet_length("payload").cast("long").alias("payload_bytes"))
-    latest = described.groupBy("address").agg(F.max("page_id").alias("response_id"))
+    # Stored, they are dealt out anew for the join, which can then split a payload that very many pages share.
+    latest = stored(described.groupBy("address").agg(F.max("page_id").alias("response_id")), "responses")
     revisit = (F.col("payload_bytes") >= REVISIT_BYTES) & (F.col("page_id") < F.col("response_id"))
     typed = described.join(latest, "address").select(
         "*", F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("response_id")).alias("refers_to"), F.current_timestamp().alias("archived_at"))
-    (typed.select("page_id", "record_type", "refers_to", "address", _header().alias("header"))
+    (typed.select("address", _header().cast("binary").alias("header"))
      .write.option("compression", "zstd").parquet(f"{folder}/headers"))
 
 
+def _field(name: str) -> Column:
+    """The value of one header field, or null."""
+    value = F.regexp_extract(F.col("header").cast("string"), rf"(?m)^{name}: ([^\r\n]*)", 1)
+    return F.when(value != "", value)
+
+
+def _page(record_id: Column) -> Column:
+    return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived records: page_id, record_type, refers_to, header, payload, payload_bytes and payload_digest.
 
-    Revisits come with the full payload that they refer to. A payload that no
-    longer has the digest it is stored under raises an error.
+    What is known of a record comes from its header bytes. Revisits come with the full
+    payload that they refer to. A payload that no longer has the digest it is stored
+    under, or a header that is damaged or does not fit its payload, raises an error.
     """
     address = F.coalesce(F.sha2("payload", 256), F.lit(""))
     payloads = spark.read.parquet(f"{folder}/payloads").select(
         F.when(address == F.col("address"), F.col("address")).otherwise(
             F.raise_error(F.concat(F.lit("damaged payload "), F.col("address")))).alias("address"),
-        "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    return spark.read.parquet(f"{folder}/headers").join(payloads, "address").drop("address")
+        "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("digest"))
+    records = spark.read.parquet(f"{folder}/headers").join(payloads, "address").select(
+        _field("WARC-Record-ID").alias("record_id"), _field("WARC-Type").alias("record_type"),
+        _page(_field("WARC-Refers-To")).alias("refers_to"), "header", "payload", "payload_bytes", "digest",
+        F.regexp_extract(_field("WARC-Payload-Digest"), "^sha1:([0-9a-f]{40})$", 1).alias("payload_digest"),
+        _field("Content-Length").try_cast("long").alias("content_length"))
+    revisit = F.col("record_type") == "revisit"
+    whole = (F.col("header").cast("string").startswith("WARC/1.1\r\n") & F.col("record_id").isNotNull()
+             & (revisit | (F.col("record_type") == "response")) & (revisit == F.col("refers_to").isNotNull())
+             & (F.col("payload_digest") == F.col("digest"))
+             & (F.col("content_length") == F.when(revisit, 0).otherwise(F.col("payload_bytes"))))
+    damaged = F.raise_error(F.concat(F.lit("damaged header of "), F.coalesce("record_id", F.lit("a record"))))
+    return records.select(_page(F.col("record_id")).alias("page_id"), F.when(F.coalesce(whole, F.lit(False)), F.col("record_type"))
+                          .otherwise(damaged).alias("record_type"), "refers_to", "header", "payload", "payload_bytes", "payload_digest")
 
 
 def export_warc(records: DataFrame, folder: str) -> None:
     """Write records as plain WARC files, one per task; revisits keep their empty body."""
     body = F.when(F.col("record_type") == "revisit", "").otherwise(F.col("payload").cast("string"))
     # A WARC record ends with two line ends, which here separate the rows of a text file.
-    records.select(F.concat("header", body).alias("value")).write.option("lineSep", 2 * NEW_LINE).text(folder)
+    records.select(F.concat(F.col("header").cast("string"), body).alias("value")).write.option("lineSep", 2 * NEW_LINE).text(folder)

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import numbered, stored, text_of
-from custlytics.llm.text_batches import RollingHash, slices, word_hashes, words_of
+from custlytics.llm.components import among, numbered, stored, text_of
+from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, words_of
 
 WINDOW = 35
 ANCHOR_WORDS = 12
@@ -58,39 +58,42 @@ def _find_edges(docs: DataFrame) -> DataFrame:
     def run(batches):
         for rows, texts in slices(batches, "text"):
             codes, words, starts = words_of(texts)
-            rolling = RollingHash(word_hashes(words)[codes])
+            hashes = word_hashes(words)[codes]
+            # Two independent hashes of a window's words: one could confuse a few among trillions of windows.
+            edge, check = RollingHash(hashes), RollingHash(mix(hashes))
             paths = rows.column("paths")
             text = np.repeat(np.arange(len(texts)), pc.list_value_length(paths).to_numpy())
             first, windows, times = (paths.flatten().field(i).to_numpy() for i in range(3))
             step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             text, start = np.repeat(text, windows), np.repeat(first, windows) + step
+            both = [pa.array(h.runs(starts[text] + start, WINDOW).view(np.int64)) for h in (edge, check)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("row").take(pa.array(text)), pa.array(start.astype(np.int32)),
-                 pa.array(np.repeat(times, windows)), pa.array(rolling.runs(starts[text] + start, WINDOW).view(np.int64))],
-                ["row", "start", "times", "edge"])
+                 pa.array(np.repeat(times, windows)), *both], ["row", "start", "times", "edge", "check"])
 
-    return docs.mapInArrow(run, "row long, start int, times long, edge long")
+    return docs.mapInArrow(run, "row long, start int, times long, edge long, check long")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs ``(row, start, windows)`` of repeated windows in ``docs`` (row, text)."""
     paths = _find_paths(docs)
     # Equal windows have equal anchors, so a path whose anchor occurs once repeats nothing.
-    common = paths.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    # Stored, the anchors are dealt out anew for the join, which can then split a very common one.
+    common = stored(paths.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     paths = stored(paths.join(common, "anchor"), "paths")
     # One row per different path, with a place where it occurs.
-    distinct = paths.groupBy("anchor", "content").agg(
+    distinct = stored(paths.groupBy("anchor", "content").agg(
         F.count("*").alias("times"), F.first("row").alias("row"), F.first("start").alias("start"),
-        F.first("windows").alias("windows"))
+        F.first("windows").alias("windows")), "distinct_paths")
     whole = paths.join(distinct.filter("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "row", "start", "windows")
 
     branching = distinct.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    unclear = (distinct.join(branching, "anchor").groupBy("row")
-               .agg(F.collect_list(F.struct("start", "windows", "times")).alias("paths")))
-    edges = _find_edges(docs.repartition("row").join(unclear, "row"))
-    again = edges.groupBy("edge").agg(F.sum("times").alias("n")).filter("n > 1").select("edge")
-    single = edges.filter("times = 1").join(again, "edge").select("row", "start", F.lit(1).alias("windows"))
+    unclear = stored(distinct.join(branching, "anchor").groupBy("row")
+                     .agg(F.collect_list(F.struct("start", "windows", "times")).alias("paths")), "unclear")
+    edges = _find_edges(among(docs, unclear.select("row")).join(unclear.hint("merge"), "row"))
+    again = edges.groupBy("edge", "check").agg(F.sum("times").alias("n")).filter("n > 1").select("edge", "check")
+    single = edges.filter("times = 1").join(again, ["edge", "check"]).select("row", "start", F.lit(1).alias("windows"))
     return whole.union(single)
 
 

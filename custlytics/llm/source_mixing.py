@@ -183,7 +183,8 @@ def mix(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source
     begin = F.col("block") * F.col("shorter") + F.least("block", "longer_blocks")
     length = F.col("shorter") + F.when(F.col("block") < F.col("longer_blocks"), 1).otherwise(0)
     parts = parts.select("row", "id", "source_no", "block", "start", "end", begin.alias("begin"), length.alias("length"))
-    cut = parts.join(draws, ["source_no", "block"]).withColumns({
+    # Spark cannot tell how many draws come out of the few rows of quotas, so they are never broadcast.
+    cut = parts.join(draws.hint("merge"), ["source_no", "block"]).withColumns({
         "from": F.greatest("start", "begin"), "to": F.least("end", F.col("begin") + F.least("length", "rest"))})
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("source_no", "draw", "id", "from"), "draw", "row")
     pieces = cut.filter(F.col("to") > F.col("from")).select(

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -169,3 +170,46 @@ def test_archive_round_trip(spark, tmp_path):
             assert header.startswith(b"WARC/1.1") and rest[length:length + 4] == b"\r\n\r\n"
             rest, found = rest[length + 4:], found + 1
     assert found == len(html)
+
+
+def test_archive_refuses_a_damaged_header(spark, tmp_path):
+    # Invented pages; one header gets a wrong length.
+    folder, damaged = str(tmp_path / "archive"), str(tmp_path / "damaged")
+    pages = spark.createDataFrame([(1, "http://ex.org/1", "hello"), (2, None, "")], "page_id long, url string, html string")
+    page_archive.write_archive(pages, folder)
+    headers = spark.read.parquet(f"{folder}/headers")
+    header = F.regexp_replace(headers["header"].cast("string"), "Content-Length: 5", "Content-Length: 6")
+    headers.withColumn("header", header.cast("binary")).write.parquet(f"{damaged}/headers")
+    spark.read.parquet(f"{folder}/payloads").write.parquet(f"{damaged}/payloads")
+    assert page_archive.read_archive(spark, folder).count() == 2
+    with pytest.raises(Exception, match="damaged header of <urn:page:1>"):
+        page_archive.read_archive(spark, damaged).collect()
+
+
+def test_rows_are_chosen_by_bitmap_and_by_join(spark, monkeypatch):
+    rows = spark.range(0, 100_000, 7, 4).withColumnRenamed("id", "row").union(spark.createDataFrame([((5 << 33) + 3,)], "row long"))
+    chosen = rows.filter("row % 3 = 0")
+    for limit in (components.BITMAP_LIMIT, 0):
+        monkeypatch.setattr(components, "BITMAP_LIMIT", limit)
+        assert components.among(rows, chosen).exceptAll(chosen).count() == 0
+        assert components.among(rows, chosen).count() == chosen.count()
+        assert components.among(rows, chosen, inside=False).exceptAll(rows.filter("row % 3 <> 0")).count() == 0
+        assert components.among(rows, chosen.limit(0)).count() == 0
+
+
+def test_near_duplicates_of_real_documents_are_all_found(spark, small):
+    """Every pair of documents that an all-pairs comparison links lies in one class."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    got = {r.doc_id: r.class_id for r in order_minhash.near_duplicate_classes(docs).collect()}
+    labels = {}
+    for r in docs.collect():
+        words, seen = (r.text or "").split(), Counter()
+        labels[r.doc_id] = set()
+        for i in range(max(1, len(words) - 4) if words else 0):
+            shingle = tuple(words[i:i + 5])
+            labels[r.doc_id].add((shingle, seen[shingle]))
+            seen[shingle] += 1
+    # The operator also wants common shingles in the same order, which these documents' copies keep.
+    links = [(a, b) for a in labels for b in labels if a < b and labels[a] and
+             len(labels[a] & labels[b]) >= 0.8 * len(labels[a] | labels[b])]
+    assert links and all(got[a] == got[b] for a, b in links)
