@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.llm.components import connected, numbered, stored, text_of, without_rows
+from custlytics.llm.components import among, connected, numbered, stored, text_of, without_rows
 from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -185,9 +185,10 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: floa
     # Each cluster is dealt into blocks, and each pair of blocks is one piece of work.
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (candidates.join(sizes, "component").withColumn("block", block)
-             .select(F.col("node").alias("row"), "component", "block", "blocks"))
-    with_text = rows.select("row", "text").join(dealt, "row")
+    dealt = stored(candidates.join(sizes, "component").withColumn("block", block)
+                   .select(F.col("node").alias("row"), "component", "block", "blocks"), "candidates")
+    # Only texts that have something to be compared with move.
+    with_text = among(rows.select("row", "text"), dealt.select("row")).join(dealt.hint("merge"), "row")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     work = with_text.select("row", "text", "component", "block", other.alias("other")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
