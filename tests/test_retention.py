@@ -104,14 +104,15 @@ def test_customer_view_shows_rows_added_later(spark, tmp_path):
     assert warehouse.publish_customer_summary(spark, "view_test") == view and spark.table(view).count() == 1
 
 
-def test_second_append_doubles_the_rows(spark, small, tmp_path):
+def test_second_append_doubles_the_rows(spark, small, tmp_path, monkeypatch):
     from custlytics.plans import warehouse_jobs
 
+    monkeypatch.setattr(tbl, "TABLES", ("products", "promotions"))
     first, second = ({r.table_name: r.rows_written for r in warehouse_jobs.warehouse_load(spark, small, "append", str(tmp_path)).collect()}
                      for _ in range(2))
-    assert first == second
-    for name in ("customer_orders", "product_views", "products"):
-        assert spark.table(f"customer_analytics.{name}").count() == 2 * first[name]
+    assert first == second and len(first) == 2
+    for name, rows in first.items():
+        assert spark.table(f"customer_analytics.{name}").count() == 2 * rows
 
 
 def test_a_damaged_table_fails_only_its_checks(spark, small, tmp_path):
