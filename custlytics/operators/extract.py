@@ -57,6 +57,18 @@ def _customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFr
     return customers.select(*_CUSTOMER_COLS).join(buyers, "customer_id", "left_anti")
 
 
+def _with_every_price(lines: DataFrame, products: DataFrame, pricing: DataFrame) -> DataFrame:
+    prices = pricing.select(
+        F.col("product_id").alias("catalog_product_id"), "effective_date", "price", "pricing_strategy",
+        F.col("end_date").alias("price_end_date"))
+    return _with_products(lines, products).join(prices, "catalog_product_id", "left")
+
+
+def _append_lonely(with_orders: DataFrame, lonely: DataFrame) -> DataFrame:
+    """Customers without orders below the others, null in every column they lack."""
+    return with_orders.unionByName(lonely, allowMissingColumns=True)
+
+
 def master_extract(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
                    pricing: DataFrame, promotions: DataFrame) -> DataFrame:
     """customers ⟕ orders ⟕ lines ⟕ products ⟕ every price version ⟕ promotions.
@@ -67,15 +79,28 @@ def master_extract(customers: DataFrame, orders: DataFrame, items: DataFrame, pr
     co = _orders_with_customers(customers, orders, promotions)
     lines = items.select("order_id", "product_id", "quantity", "unit_price")
     col_ = co.join(lines, "order_id", "left")
-    prices = pricing.select(
-        F.col("product_id").alias("catalog_product_id"), "effective_date", "price", "pricing_strategy",
-        F.col("end_date").alias("price_end_date"))
-    with_orders = _with_products(col_, products).join(prices, "catalog_product_id", "left").select(*EXTRACT_COLUMNS)
-    lonely = _customers_without_orders(customers, orders)
-    for c in EXTRACT_COLUMNS:
-        if c not in lonely.columns:
-            lonely = lonely.withColumn(c, F.lit(None).cast(with_orders.schema[c].dataType))
-    return with_orders.unionByName(lonely.select(*EXTRACT_COLUMNS))
+    with_orders = _with_every_price(col_, products, pricing).select(*EXTRACT_COLUMNS)
+    return _append_lonely(with_orders, _customers_without_orders(customers, orders))
+
+
+def distinct_extract(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame,
+                     pricing: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The distinct rows of ``master_extract``, each with its number of ``copies``.
+
+    Equal rows belong to one order id, so orders and lines are dealt by it before prices
+    multiply the lines. Each side then drops its own repeats where it lies, and the two
+    meet without another shuffle: no 23-column row ever moves.
+    """
+    copies = F.count(F.lit(1))
+    heads = _orders_with_customers(customers, orders, promotions).repartition("order_id")
+    heads = heads.groupBy(*heads.columns).agg(copies.alias("order_copies"))
+    lines = items.where(F.col("order_id").isNotNull()).select("order_id", "product_id", "quantity", "unit_price")
+    priced = _with_every_price(lines.repartition("order_id"), products, pricing).drop("product_id", "catalog_product_id")
+    priced = priced.groupBy(*priced.columns).agg(copies.alias("line_copies"))
+    with_orders = heads.join(priced, "order_id", "left").select(
+        *EXTRACT_COLUMNS, (F.col("order_copies") * F.coalesce("line_copies", F.lit(1))).alias("copies"))
+    lonely = _customers_without_orders(customers, orders).groupBy(*_CUSTOMER_COLS).agg(copies.alias("copies"))
+    return _append_lonely(with_orders, lonely)
 
 
 def price_validity(pricing: DataFrame) -> DataFrame:
@@ -112,11 +137,7 @@ def master_extract_as_of(customers: DataFrame, orders: DataFrame, items: DataFra
             & (F.col("valid_to").isNull() | (F.col("order_date") < F.col("valid_to"))))
     cols = EXTRACT_COLUMNS + ["product_id"]
     with_orders = _with_products(col_, products).join(versions, cond, "left").select(*cols)
-    lonely = _customers_without_orders(customers, orders)
-    for c in cols:
-        if c not in lonely.columns:
-            lonely = lonely.withColumn(c, F.lit(None).cast(with_orders.schema[c].dataType))
-    return with_orders.unionByName(lonely.select(*cols))
+    return _append_lonely(with_orders, _customers_without_orders(customers, orders))
 
 
 def active_customers_summary(customers: DataFrame, orders: DataFrame, as_of: date = date(2024, 7, 31)) -> DataFrame:
@@ -139,8 +160,7 @@ def active_customers_summary(customers: DataFrame, orders: DataFrame, as_of: dat
                     F.datediff(F.lit(as_of), F.col("last_order_date")).cast("int").alias("days_since_last_order")))
 
 
-def extract_from(tables, as_of_pricing: bool = False) -> DataFrame:
-    """The master extract from a warehouse mapping (``tables[name]``)."""
-    fn = master_extract_as_of if as_of_pricing else master_extract
-    return fn(tables["customers"], tables["customer_orders"], tables["order_items"], tables["products"],
-              tables["product_pricing"], tables["promotions"])
+def extract_from(tables, build=master_extract) -> DataFrame:
+    """The master extract, or another ``build`` of it, from a warehouse mapping (``tables[name]``)."""
+    return build(tables["customers"], tables["customer_orders"], tables["order_items"], tables["products"],
+                 tables["product_pricing"], tables["promotions"])

@@ -41,10 +41,14 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Surplus copies of full rows; nulls compare equal."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return groups.agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
-        F.sum("n").alias("rows")).select(
+    return surplus_copies(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")))
+
+
+def surplus_copies(distinct_rows: DataFrame) -> DataFrame:
+    """``duplicate_rows`` of a table given as distinct rows with the number of their ``copies``."""
+    return distinct_rows.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
+        F.sum("copies").alias("rows")).select(
         "duplicate_rows", (F.lit(100.0) * F.col("duplicate_rows") / F.col("rows")).alias("duplicate_pct"))
 
 

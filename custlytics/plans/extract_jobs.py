@@ -16,8 +16,12 @@ from custlytics.session import shared_dir
 from custlytics.sources.tables import Warehouse
 
 
-def _extract(spark: SparkSession, root: str, as_of_pricing: bool = False) -> DataFrame:
-    return extract.extract_from(Warehouse(spark, root), as_of_pricing)
+def _extract(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_from(Warehouse(spark, root))
+
+
+def _distinct_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_from(Warehouse(spark, root), extract.distinct_extract)
 
 
 def master_extract(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -28,7 +32,7 @@ def master_extract(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def master_extract_as_of(spark: SparkSession, root: str) -> DataFrame:
-    return _extract(spark, root, as_of_pricing=True)
+    return extract.extract_from(Warehouse(spark, root), extract.master_extract_as_of)
 
 
 def active_customers_summary(spark: SparkSession, root: str, as_of: date = date(2024, 7, 31)) -> DataFrame:
@@ -45,7 +49,7 @@ def missing_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.duplicate_rows(_extract(spark, root))
+    return profiling.surplus_copies(_distinct_extract(spark, root))
 
 
 def column_kinds(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +61,7 @@ def distinct_values(spark: SparkSession, root: str, column: str = "order_status"
 
 
 def _cleaned(spark: SparkSession, root: str) -> cleaning.CleaningResult:
-    return cleaning.clean_extract(_extract(spark, root))
+    return cleaning.clean_distinct(_distinct_extract(spark, root))
 
 
 def clean_extract(spark: SparkSession, root: str) -> DataFrame:
