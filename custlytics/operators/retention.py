@@ -153,3 +153,50 @@ def churn_signals(customers: DataFrame, orders: DataFrame, views: DataFrame, ses
         count_if(F.col("s.shown")).alias("customers_with"), count_if(~F.col("s.shown")).alias("customers_without"),
         F.avg(F.when(F.col("s.shown"), F.col("churned"))).alias("churn_rate_with"),
         F.avg(F.when(~F.col("s.shown"), F.col("churned"))).alias("churn_rate_without"))
+
+
+def retention_email_uplift(customers: DataFrame, orders: DataFrame, emails: DataFrame, until: date = date(2024, 5, 2),
+                           idle_days: int = 60, return_days: int = 90) -> DataFrame:
+    """How many idle customers return after a retention e-mail, next to equally idle ones without one, per segment.
+
+    A customer is idle on a day if their last order is more than ``idle_days`` days old, and
+    returns by ordering within ``return_days`` days after it. The peers of an e-mail up to
+    ``until`` are the idle customers of the segment who got none that day; e-mails without
+    peers are left out. Customers are never paired: each idle spell adds one customer on its
+    first day and removes them after its last, so running sums give the idle and the
+    returning customers of every day.
+    """
+    kind = lambda name: (F.lit(name == "order").alias("ordered"), F.lit(name == "email").alias("mailed"))
+    sent = emails.where((F.col("campaign_type") == "retention") & (F.col("sent_date") <= F.lit(until)))
+    days = (orders.select("customer_id", F.col("order_date").alias("day"), *kind("order"))
+            .union(sent.select("customer_id", "sent_date", *kind("email")))
+            .groupBy("customer_id", "day").agg(F.max("ordered").alias("ordered"), F.max("mailed").alias("mailed")))
+    of_customer = Window.partitionBy("customer_id")
+    nearest_order = F.last(F.when(F.col("ordered"), F.col("day")), ignorenulls=True)
+    days = days.withColumns({
+        "last": nearest_order.over(of_customer.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)),
+        "next": nearest_order.over(of_customer.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1))})
+
+    def change(day: Column, **amounts: Column | int) -> Column:
+        return F.struct(day.alias("day"), *[F.lit(amounts.get(c, 0)).cast("long").alias(c)
+                                            for c in ("idle", "returning", "emails", "returned")])
+
+    idle_from = F.date_add("day", idle_days + 1)
+    # A spell that an order ends before it begins starts and ends on one day, which cancels out.
+    idle_until = F.when(F.col("next").isNotNull(), F.greatest(idle_from, "next"))
+    returning_from = F.when(F.col("next").isNotNull(), F.greatest(idle_from, F.date_sub("next", return_days)))
+    spell = F.array(change(idle_from, idle=1), change(idle_until, idle=-1),
+                    change(returning_from, returning=1), change(idle_until, returning=-1))
+    returned = F.coalesce(F.datediff("next", "day") <= return_days, F.lit(False)).cast("long")
+    email = F.array(change(F.col("day"), emails=1, returned=returned))
+    is_idle = F.col("mailed") & (F.datediff("day", "last") > idle_days)
+    changes = F.concat(F.when(F.col("ordered"), spell).otherwise(F.array()), F.when(is_idle, email).otherwise(F.array()))
+    per_day = (days.join(_segments(customers), "customer_id").select("segment", F.inline(changes)).where(F.col("day") <= F.lit(until))
+               .groupBy("segment", "day").agg(*[F.sum(c).alias(c) for c in ("idle", "returning", "emails", "returned")]))
+    so_far = Window.partitionBy("segment").orderBy("day")
+    peers = F.sum("idle").over(so_far) - F.col("emails")
+    returned_peers = F.sum("returning").over(so_far) - F.col("returned")
+    judged = per_day.withColumns({"peers": peers, "returned_peers": returned_peers}).where("emails > 0 AND peers > 0")
+    return judged.groupBy("segment").agg(
+        F.sum("emails").alias("emails"), (F.sum("returned") / F.sum("emails")).alias("return_rate"),
+        (F.sum(F.col("emails") * F.col("returned_peers") / F.col("peers")) / F.sum("emails")).alias("peer_return_rate"))

@@ -262,7 +262,7 @@ def store_churn_model(purchases: DataFrame, folder: str, cutoff: date = date(202
     t, medians = model_features(rows)
     both_classes = rows.select("churned").distinct().count() == 2
     fitted = models.fit_churn_forest(models.sized_for_training(t)[0], CHURN_FEATURES) if both_classes else None
-    models.ChurnState(CHURN_FEATURES, medians, fitted).save(folder)
+    models.FittedModel(CHURN_FEATURES, medians, fitted).save(folder)
 
 
 def churn_drift(purchases: DataFrame, folder: str, snapshots: list[date] = MONITORED_SNAPSHOTS) -> DataFrame:
@@ -271,7 +271,7 @@ def churn_drift(purchases: DataFrame, folder: str, snapshots: list[date] = MONIT
     All snapshots are built in one pass over the purchases. Without a stored model this refuses to run.
     """
     spark = purchases.sparkSession
-    state = models.ChurnState.load(spark, folder)
+    state = models.FittedModel.load(spark, folder)
     rows = model_features(journey.features_at_cutoffs(purchases, snapshots), state.medians)[0]
     scored = (models.predict_probability(state.model, rows) if state.model else
               rows.withColumn("churn_probability", F.lit(None).cast("double")))

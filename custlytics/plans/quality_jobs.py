@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from custlytics.operators import quality
 from custlytics.session import shared_dir
+from custlytics.sources import quarantine
 from custlytics.sources.tables import TABLES, Warehouse, read_table
 
 
@@ -190,3 +191,40 @@ SELECT total_issues, total_records, checks_failed,
             ELSE 'needs_attention' END AS grade
 FROM i, r
 """
+
+
+def warehouse_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store the rows whose keys, references and dates hold apart from the offending ones; count both per table."""
+    return quarantine.quarantine(Warehouse(spark, root), output or shared_dir(spark, "quarantine"))
+
+
+def _judged_sql(table: str, orphaned: str, too_early: str = "FALSE") -> str:
+    return f"""SELECT t.*, CASE WHEN {orphaned} THEN 'orphaned' WHEN {too_early} THEN 'out_of_order' ELSE 'kept' END AS outcome
+               FROM (SELECT DISTINCT * FROM {table}) t"""
+
+
+_NO_CUSTOMER = "NOT EXISTS (FROM customers c WHERE c.customer_id = t.customer_id)"
+_NO_PRODUCT = "NOT EXISTS (FROM products p WHERE p.product_id = t.product_id)"
+_NO_PROMOTION = "t.promotion_id IS NOT NULL AND NOT EXISTS (FROM promotions p WHERE p.promotion_id = t.promotion_id)"
+_NO_ORDER = "NOT EXISTS (FROM j_customer_orders o WHERE o.order_id = t.order_id AND o.outcome = 'kept')"
+_NO_SESSION = "NOT EXISTS (FROM j_website_sessions s WHERE s.session_id = t.session_id AND s.outcome = 'kept')"
+_JUDGED = {
+    "account_status_history": (_NO_CUSTOMER,),
+    "customer_orders": (f"{_NO_CUSTOMER} OR {_NO_PROMOTION}",
+                        "EXISTS (FROM customers c WHERE c.customer_id = t.customer_id AND t.order_date < c.registration_date)"),
+    "order_items": (f"{_NO_ORDER} OR {_NO_PRODUCT}",),
+    "product_pricing": (_NO_PRODUCT, "t.end_date < t.effective_date"),
+    "order_returns": (_NO_ORDER, "EXISTS (FROM customer_orders o WHERE o.order_id = t.order_id AND t.return_date < o.order_date)"),
+    "website_sessions": (_NO_CUSTOMER, "EXISTS (FROM customers c WHERE c.customer_id = t.customer_id "
+                                       "AND CAST(t.session_start AT TIME ZONE 'UTC' AS DATE) < c.registration_date)"),
+    "product_views": (f"{_NO_CUSTOMER} OR {_NO_PRODUCT} OR {_NO_SESSION}",
+                      "EXISTS (FROM website_sessions s WHERE s.session_id = t.session_id AND t.view_timestamp < s.session_start)"),
+    "email_campaigns": (f"{_NO_CUSTOMER} OR {_NO_PROMOTION}",),
+    "customer_support": (_NO_CUSTOMER,),
+    "payment_methods": (_NO_CUSTOMER,),
+}
+WAREHOUSE_QUARANTINE_SQL = "WITH " + ",\n".join(
+    f"j_{table} AS ({_judged_sql(table, *rules)})" for table, rules in _JUDGED.items()) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, COUNT(*) FILTER (outcome = 'kept') AS kept, (SELECT COUNT(*) FROM {table}) - COUNT(*) AS repeated,
+        COUNT(*) FILTER (outcome = 'orphaned') AS orphaned, COUNT(*) FILTER (outcome = 'out_of_order') AS out_of_order
+        FROM j_{table}""" for table in _JUDGED)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlytics.operators import retention
+from custlytics.operators import retention, visits
 from custlytics.sources.tables import Warehouse
 
 
@@ -107,3 +107,48 @@ shown AS (
 SELECT signal, segment, COUNT(*) FILTER (w), COUNT(*) FILTER (NOT w), AVG(churned) FILTER (w), AVG(churned) FILTER (NOT w)
 FROM shown GROUP BY signal, segment
 """
+
+
+def retention_email_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Whether retention e-mails bring idle customers back, per segment."""
+    w = Warehouse(spark, root)
+    return retention.retention_email_uplift(w.customers, w.customer_orders, w.email_campaigns)
+
+
+RETENTION_EMAIL_UPLIFT_SQL = """
+WITH mailed AS (SELECT DISTINCT customer_id, sent_date AS day FROM email_campaigns
+                WHERE campaign_type = 'retention' AND sent_date <= DATE '2024-05-02'),
+known AS (SELECT customer_id, COALESCE(customer_segment, 'unknown') AS segment FROM customers),
+idle AS (
+  SELECT d.day, k.segment, k.customer_id, m.customer_id IS NOT NULL AS mailed,
+         BOOL_OR(o.order_date BETWEEN d.day + 1 AND d.day + 90)::INT AS returned
+  FROM (SELECT DISTINCT day FROM mailed) d CROSS JOIN known k JOIN customer_orders o ON o.customer_id = k.customer_id
+  LEFT JOIN mailed m ON m.customer_id = k.customer_id AND m.day = d.day
+  GROUP BY ALL HAVING d.day - MAX(CASE WHEN o.order_date <= d.day THEN o.order_date END) > 60),
+peers AS (SELECT day, segment, AVG(returned) AS rate FROM idle WHERE NOT mailed GROUP BY ALL)
+SELECT i.segment, COUNT(*) AS emails, AVG(i.returned) AS return_rate, AVG(p.rate) AS peer_return_rate
+FROM idle i JOIN peers p ON i.day = p.day AND i.segment = p.segment WHERE i.mailed GROUP BY i.segment
+"""
+
+
+def traffic_source_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far visits get, from session to product view to order, per traffic source and device."""
+    w = Warehouse(spark, root)
+    return visits.traffic_source_funnel(w.website_sessions, w.product_views, w.customer_orders, w.order_items)
+
+
+TRAFFIC_SOURCE_FUNNEL_SQL = """
+WITH s AS (SELECT DISTINCT * FROM website_sessions),
+orders_of AS (
+  SELECT DISTINCT s.session_id, o.order_id FROM s JOIN customer_orders o ON o.customer_id = s.customer_id
+  AND o.order_date BETWEEN CAST(s.session_start AT TIME ZONE 'UTC' AS DATE) AND CAST(s.session_start AT TIME ZONE 'UTC' AS DATE) + 7),
+both_of AS (
+  SELECT DISTINCT o.session_id FROM orders_of o JOIN order_items i ON i.order_id = o.order_id
+  JOIN product_views v ON v.session_id = o.session_id AND v.product_id = i.product_id)
+SELECT referrer_source, device_type, COUNT(*) AS sessions,
+       COUNT(*) FILTER (session_id IN (SELECT session_id FROM product_views WHERE session_id IS NOT NULL)) AS viewing_sessions,
+       COUNT(*) FILTER (session_id IN (SELECT session_id FROM orders_of)) AS ordering_sessions,
+       COUNT(*) FILTER (session_id IN (SELECT session_id FROM both_of)) AS viewed_and_bought,
+       AVG((session_id IN (SELECT session_id FROM orders_of))::INT) AS order_rate
+FROM s GROUP BY referrer_source, device_type
+"""
