@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlytics.operators import retention, visits
+from custlytics.operators import cross_sell, retention, visits
 from custlytics.sources.tables import Warehouse
 
 
@@ -152,3 +152,30 @@ SELECT referrer_source, device_type, COUNT(*) AS sessions,
        AVG((session_id IN (SELECT session_id FROM orders_of))::INT) AS order_rate
 FROM s GROUP BY referrer_source, device_type
 """
+
+
+def cross_sell_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three products that an e-mail should offer each customer, from what others buy with their last order."""
+    w = Warehouse(spark, root)
+    return cross_sell.cross_sell_offers(w.customers, w.customer_orders, w.order_items, w.products, w.email_campaigns)
+
+
+CROSS_SELL_OFFERS_SQL = """
+WITH held AS (
+  SELECT DISTINCT o.customer_id, o.order_id, o.order_date, i.product_id
+  FROM customer_orders o JOIN order_items i ON i.order_id = o.order_id WHERE i.product_id IN (SELECT product_id FROM products)),
+together AS (
+  SELECT a.product_id, b.product_id AS partner, COUNT(*) AS n
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+last AS (
+  SELECT customer_id, order_id FROM (SELECT DISTINCT customer_id, order_id, order_date FROM held)
+  WHERE customer_id IN (SELECT customer_id FROM customers)
+    AND customer_id NOT IN (SELECT customer_id FROM email_campaigns WHERE unsubscribed_date IS NOT NULL)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) = 1),
+scores AS (
+  SELECT l.customer_id, t.partner, SUM(t.n) AS score
+  FROM last l JOIN held h ON h.order_id = l.order_id JOIN together t ON t.product_id = h.product_id
+  WHERE NOT EXISTS (SELECT 1 FROM held x WHERE x.customer_id = l.customer_id AND x.product_id = t.partner) GROUP BY ALL)
+SELECT customer_id, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY score DESC, partner) AS rank, partner AS product_id, score
+FROM scores QUALIFY rank <= 3
+"""

@@ -1,11 +1,13 @@
 """Campaign credit, lapses, the stored churn model, the customer view and the audit on rows made up for the tests."""
 
 import os
+import random
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from custlytics.operators import quality, retention
+from custlytics.operators import cross_sell, quality, retention
 from custlytics.plans import clv_jobs
 from custlytics.sources import tables as tbl
 from custlytics.sources import warehouse
@@ -125,3 +127,31 @@ def test_a_damaged_table_fails_only_its_checks(spark, small, tmp_path):
     assert {check for (_, check), status in report.items() if status == "ERROR"} == {
         "website_sessions", "sessions_before_registration", "promotions", "invalid_promotion_dates"}
     assert len(report) == 8 + 13 + 3 + 1 and os.path.exists(damaged)
+
+
+def test_offers_follow_the_sum_over_the_last_order(spark):
+    """Random baskets, made up for the test, against a plain count; product 0 and customer 0 are in very many orders."""
+    rng = random.Random(5)
+    orders = [(f"o{i:04}", 0 if i % 3 == 0 else rng.randrange(1, 60), DAY + timedelta(rng.randrange(30)), 1.0) for i in range(600)]
+    lines = [(o[0], int(rng.random() ** 3 * 40)) for o in orders for _ in range(rng.randrange(5))]
+    baskets = defaultdict(set)
+    for order, product in lines:
+        if product != 7:  # not in the catalog
+            baskets[order].add(product)
+    together = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a != b)
+    want = set()
+    for customer in range(59):  # 59 is unsubscribed
+        own = [(o[2], o[0]) for o in orders if o[1] == customer and baskets[o[0]]]
+        bought = set().union(*(baskets[order] for _, order in own))
+        scores = Counter()
+        for (a, b), n in together.items():
+            if own and a in baskets[max(own)[1]] and b not in bought:
+                scores[b] += n
+        best = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:3]
+        want |= {(customer, rank, *offer) for rank, offer in enumerate(best, start=1)}
+    frame = spark.createDataFrame
+    got = cross_sell.cross_sell_offers(
+        frame([(c,) for c in range(60)], "customer_id long"), orders_frame(spark, orders + orders[:50]),
+        frame(lines * 2, "order_id string, product_id long"), frame([(p,) for p in range(40) if p != 7], "product_id long"),
+        frame([(59, DAY), (58, None)], "customer_id long, unsubscribed_date date")).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
