@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +28,7 @@ from custlytics.llm.text_batches import BoundedCache, slices
 # How a byte-level tokenizer of this family splits text before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_WORDS = 300_000
-CACHED_PAIRS = 50_000
+CACHED_PAIRS = 200_000
 SLICE_BYTES = 4 << 20  # encoding and decoding hold a worker each, so both stay small
 
 
@@ -50,6 +51,10 @@ class Transducer:
         merges = (m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"])
         self.ranks = {(spell(a), spell(b)): rank for rank, (a, b) in enumerate(merges)}
         self.lookahead = max(map(len, self.ids))
+        self.tokens = ahocorasick.Automaton()  # finds tokens in bytes written as the first 256 characters
+        for token in self.ids:
+            self.tokens.add_word(token.decode("latin-1"), token)
+        self.tokens.make_automaton()
         self.special = next(t["id"] for t in stored["added_tokens"] if t["content"] == SPECIAL_TOKEN)
         spelled = dict(zip(self.ids.values(), self.ids)) | {self.special: SPECIAL_TOKEN.encode()}
         self.spelling = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.large_binary())
@@ -72,26 +77,19 @@ class Transducer:
         return parts
 
     def stream(self, data: bytes) -> Iterator[bytes]:
-        """Tokens of one pre-token, each as soon as no later byte can change it.
-
-        A pre-token within the lookahead is in view as a whole, so its merges are applied at once.
-        """
-        if len(data) <= self.lookahead:
-            yield from self.merge(data)
-            return
+        """Tokens of one pre-token, each as soon as no later byte can change it."""
         ending: dict[int, bytes] = {0: b""}  # position -> the token that ends there
         done = 0
-        for end in range(1, len(data) + 1):
-            for start in range(max(done, end - self.lookahead), end):
-                token = data[start:end]
-                if token in self.ids and start in ending and (
-                        not ending[start] or self.stay_apart[ending[start], token]):
-                    ending[end] = token
-                    break
+        for last, token in self.tokens.iter(data.decode("latin-1")):  # by end, longest first
+            end = last + 1
+            before = None if end in ending else ending.get(end - len(token))
+            if before is None or before and not self.stay_apart[before, token]:
+                continue
+            ending[end] = token
             if end - done >= 4 * self.lookahead:
-                for token in self.agreed(ending, done, end):
-                    yield token
-                    done += len(token)
+                for stable in self.agreed(ending, done, end):
+                    yield stable
+                    done += len(stable)
                 for at in [at for at in ending if at < done]:
                     del ending[at]
         yield from self.path(ending, done, len(data))
