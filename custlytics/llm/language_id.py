@@ -71,17 +71,19 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         sample_per_language: int = SAMPLE_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn centroids from about ``sample_per_language`` texts of each language.
 
-    The sample is drawn by a hash of the row's place in the stored table, so it is the same
-    in every run. Rows without text or language teach nothing. Only centroids and document
-    frequencies, a few vectors per language, reach the Spark driver.
+    The sample is drawn by a hash of the text, and copies of a text count once, so it is the
+    same in every run and however the rows are stored. Rows without text or language teach
+    nothing. Only centroids and document frequencies, a few vectors per language, reach the
+    Spark driver.
     """
-    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"),
-                           F.xxhash64(F.monotonically_increasing_id()).alias("lot")).dropna()
-    totals = rows.groupBy("lang").count()  # one row per language
-    draw = F.pmod("lot", F.lit(1_000_000)) * F.col("count") < 1_000_000 * sample_per_language
-    sample = rows.join(F.broadcast(totals), "lang").filter(draw).select("lang", "text")
+    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).dropna()
+    lot = F.xxhash64("text")
+    totals = rows.groupBy("lang").agg(F.approx_count_distinct(lot).alias("n_texts"))  # one row per language
+    draw = F.pmod(lot, F.lit(1_000_000)) * F.col("n_texts") < 1_000_000 * sample_per_language
+    sample = rows.join(F.broadcast(totals), "lang").filter(draw).select("lang", "text").distinct()
 
     def learn(texts: pd.DataFrame) -> pd.DataFrame:
+        texts = texts.sort_values("text")  # clusters begin from the first text
         vectors = np.vstack([trigram_vectors(pa.array(part, pa.large_string()))
                              for part in np.array_split(texts["text"].to_numpy(), len(texts) // ROWS_AT_ONCE + 1)])
         seen = (vectors > 0).sum(axis=0).astype(np.float32)

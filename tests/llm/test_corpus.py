@@ -1,5 +1,6 @@
 """Passages, near-duplicates, tokens, languages, packing and archives against direct computation."""
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -133,7 +135,12 @@ def test_packing_covers_every_token_once(store, spark, small):
 
 
 def test_unigram_counts_match_library(spark, small):
-    scores = trie_token_counts.unigram_scores(PIECES)
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    scores = trie_token_counts.unigram_scores(docs, PIECES)
+    model = SentencePieceProcessor(model_file=PIECES)
+    uses = Counter(piece for r in docs.collect() for w in (r.text or "").split() for piece in model.encode(w, out_type=str))
+    (top, n), (other, m) = uses.most_common(40)[::39]
+    assert math.isclose(scores[top] - scores[other], math.log((n + 1) / (m + 1)))
     every_byte = [(f"<0x{i:02X}>", -1e4) for i in range(256)]
     library = Tokenizer(Unigram([("<unk>", 0.0), *scores.items(), *every_byte], unk_id=0, byte_fallback=True))
     words = list({w for r in spark.read.parquet(f"{small}/documents.parquet").limit(60).collect() for w in r.text.split()})
@@ -141,6 +148,13 @@ def test_unigram_counts_match_library(spark, small):
     assert trie_token_counts.count_tokens(words, scores).tolist() == [len(library.encode("▁" + w).ids) for w in words]
 
 
+def test_language_sample_ignores_copies_and_row_order(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("text", "lang")
+    a = language_id.fit(docs, sample_per_language=20)
+    b = language_id.fit(docs.union(docs.limit(30)).repartition(7), sample_per_language=20)
+    assert a.languages == b.languages and (a.centroids == b.centroids).all()
+
+
 def test_languages_on_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = language_id.fit(docs.filter("doc_id % 2 = 0"))
