@@ -10,29 +10,44 @@ from __future__ import annotations
 
 import math
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from custlytics.llm.text_batches import distinct_parts, slices, sums
+from custlytics.llm.text_batches import slices, sums, words_of
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 
 
-def unigram_scores(path: str) -> dict[str, float]:
-    """Pieces of a vocabulary file with log-probabilities.
+def unigram_scores(docs: DataFrame, vocabulary: str, text_column: str = "text") -> dict[str, float]:
+    """Log-probabilities of a vocabulary's pieces, from how often they spell the words of all ``docs``.
 
-    The file orders pieces by the frequency of their merge, so Zipf's law gives
-    each piece the logarithm of its inverse rank.
+    The vocabulary file orders its pieces but gives no probabilities. Each piece starts with
+    one use, so unused ones keep a score. One count per piece reaches the Spark driver.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = (i for i in range(model.get_piece_size())
-             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return {model.id_to_piece(i): -math.log(rank) for rank, i in enumerate(plain, start=2)}
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+    plain = [i for i in range(model.get_piece_size())
+             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+
+    def run(batches):
+        speller = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
+        for _, texts in slices(batches, text_column):
+            codes, words, _ = words_of(texts)
+            spelled = speller.encode(words, num_threads=1)
+            times = np.repeat(np.bincount(codes, minlength=len(words)), [len(ids) for ids in spelled])
+            uses = np.bincount(np.fromiter(chain.from_iterable(spelled), np.int64, len(times)), times).astype(np.int64)
+            used = uses.nonzero()[0]
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["piece", "uses"])
+
+    counted = docs.select(text_column).mapInArrow(run, "piece long, uses long").groupBy("piece").agg(F.sum("uses"))
+    uses = dict(map(tuple, counted.collect()))  # at most one row per piece
+    total = sum(uses.get(i, 0) + 1 for i in plain)
+    return {model.id_to_piece(i): math.log((uses.get(i, 0) + 1) / total) for i in plain}
 
 
 def count_tokens(words: list[str], scores: dict[str, float]) -> np.ndarray:
@@ -60,20 +75,18 @@ def count_tokens(words: list[str], scores: dict[str, float]) -> np.ndarray:
 def token_counts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, ``n_words`` and ``n_tokens`` of each document row.
 
-    Words are separated by white space; each is segmented on its own. A null or
-    empty text has none. ``vocabulary`` is a SentencePiece file that each
+    Words are separated by white space; each is segmented on its own, by piece scores that all
+    ``docs`` give. A null or empty text has none. ``vocabulary`` is a SentencePiece file that each
     executor can open.
     """
+    scores = unigram_scores(docs, vocabulary, text_column)
+
     def run(batches):
-        scores = unigram_scores(vocabulary)
         for rows, texts in slices(batches, text_column):
-            spaced = pc.replace_substring_regex(texts, r"[\x20\x09-\x0D]+", " ")
-            codes, words, starts = distinct_parts(pc.split_pattern(pc.utf8_trim(spaced, " "), " "))
-            words = words.to_pylist()
-            filled = np.array([bool(w) for w in words])
-            counts = np.where(filled, count_tokens(words, scores), 0)
+            codes, words, starts = words_of(texts)
+            counts = count_tokens(words, scores)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(id_column), pa.array(sums(filled[codes], starts)), pa.array(sums(counts[codes], starts))],
+                [rows.column(id_column), pa.array(np.diff(starts)), pa.array(sums(counts[codes], starts))],
                 [id_column, "n_words", "n_tokens"])
 
     kind = docs.schema[id_column].dataType.simpleString()
