@@ -79,19 +79,21 @@ class Transducer:
     def stream(self, data: bytes) -> Iterator[bytes]:
         """Tokens of one pre-token, each as soon as no later byte can change it."""
         ending: dict[int, bytes] = {0: b""}  # position -> the token that ends there
-        done = 0
+        stay_apart, done, check_at = self.stay_apart, 0, 4 * self.lookahead
         for last, token in self.tokens.iter(data.decode("latin-1")):  # by end, longest first
             end = last + 1
-            before = None if end in ending else ending.get(end - len(token))
-            if before is None or before and not self.stay_apart[before, token]:
+            if end in ending or (start := end - len(token)) not in ending:
+                continue
+            if start and not stay_apart[ending[start], token]:
                 continue
             ending[end] = token
-            if end - done >= 4 * self.lookahead:
+            if end >= check_at:
                 for stable in self.agreed(ending, done, end):
                     yield stable
                     done += len(stable)
                 for at in [at for at in ending if at < done]:
                     del ending[at]
+                check_at = max(end + 1, done + 4 * self.lookahead)
         yield from self.path(ending, done, len(data))
 
     @staticmethod
