@@ -4,9 +4,11 @@ Sources are Parquet file streams with declared schemas. Exactly-once output
 comes from Spark's checkpoints: the file sink records committed batches in
 its own log, and ``foreachBatch`` sinks write each micro-batch to a folder
 named by its batch id with overwrite, so a replayed batch replaces itself.
+Every batch opens and commits all partitions of the state store, so batches are
+cut by size: many small files cost no more than a few large ones.
 Without a watermark, duplicate removal keeps one state entry per key in the
-state store (partitioned across executors), which is what "late rows are
-never dropped" requires; a deployment that can bound lateness passes
+state store (partitioned across executors, on their disks), which is what "late
+rows are never dropped" requires; a deployment that can bound lateness passes
 ``watermark`` to let Spark expire that state.
 """
 
@@ -19,17 +21,25 @@ from pyspark.sql import functions as F
 
 from custlytics.sources import tables as tbl
 
+# Files read in one micro-batch, in bytes as stored.
+BATCH_BYTES = 256 << 20
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
                 pattern: str | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` with its declared schema.
 
     The table is a folder of part files or a single file; ``pattern`` instead
-    names the files of a landing folder.
+    names the files of a landing folder. A micro-batch takes about ``BATCH_BYTES``
+    of files, or ``files_per_batch`` of them.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(tbl.schema(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = spark._jvm.org.apache.hadoop.fs.Path(tbl.table_path(folder, name))
     if pattern is None and path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
         return reader.parquet(path.toString())

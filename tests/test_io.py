@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlytics.operators.extract import extract_from
+from custlytics.plans import warehouse_jobs
 from custlytics.sources import warehouse
 from custlytics.sources.tables import Warehouse, schema
 from custlytics.streaming import orders as streams
@@ -224,6 +225,19 @@ def test_stream_reads_a_table_as_file_or_folder(spark, small, as_folder):
     assert got == orders.select("order_id").distinct().count()
 
 
+@pytest.mark.parametrize("job, table, key, offsets", [
+    ("streaming_customer_activity", "customer_orders", "order_count", "_checkpoint/offsets"),
+])
+def test_stream_batches_are_cut_by_size(spark, small, job, table, key, offsets):
+    """Many small files make one batch, and no row is lost."""
+    rows, root, out = Warehouse(spark, small)[table], _scratch(), _scratch()
+    rows.repartition(6).write.parquet(os.path.join(root, f"{table}.parquet"))
+    found = getattr(warehouse_jobs, job)(spark, root, out)
+    total = F.count("*") if key == "order_id" else F.sum(key)
+    assert found.agg(total).first()[0] == rows.select(rows.columns[0]).distinct().count()
+    assert [f for f in os.listdir(os.path.join(out, offsets)) if not f.startswith(".")] == ["0"]
+
+
 def test_merge_adds_new_customers(spark, small):
     w = Warehouse(spark, small)
     path = os.path.join(_scratch(), "customers")
