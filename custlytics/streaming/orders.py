@@ -125,13 +125,17 @@ def current_activity(spark: SparkSession, changes_path: str) -> DataFrame:
 def count_views_hourly(stream: DataFrame, changes_path: str, checkpoint: str) -> None:
     """Hourly views per product and viewer; repeated deliveries once, late views still counted.
 
-    State holds one counter per (hour, product, viewer), so distinct viewers
-    come out exactly when the hourly table is read.
+    State holds the view ids. Each batch stores what its new views add per (hour, product,
+    viewer), so counts and distinct viewers come out exactly when the hourly table is read.
     """
-    views = stream.dropDuplicates(["view_id"])
-    per = views.groupBy(F.window("view_timestamp", "1 hour").start.alias("window_start"), "product_id",
-                        "customer_id").agg(F.count(F.lit(1)).alias("views"))
-    q = (per.writeStream.outputMode("update").foreachBatch(_batch_writer(changes_path))
+    write = _batch_writer(changes_path)
+
+    def add(views: DataFrame, batch_id: int) -> None:
+        write(views.groupBy(F.window("view_timestamp", "1 hour").start.alias("window_start"), "product_id",
+                            "customer_id").agg(F.count(F.lit(1)).alias("views")), batch_id)
+
+    views = stream.select("view_id", "view_timestamp", "product_id", "customer_id").dropDuplicates(["view_id"])
+    q = (views.writeStream.outputMode("append").foreachBatch(add)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
@@ -139,7 +143,7 @@ def count_views_hourly(stream: DataFrame, changes_path: str, checkpoint: str) ->
 def hourly_view_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     ch = spark.read.parquet(changes_path)
     w = ["window_start", "product_id", "customer_id"]
-    latest = ch.groupBy(*w).agg(F.max_by("views", "batch_id").alias("views"))
-    return latest.groupBy("window_start", "product_id").agg(
+    per_viewer = ch.groupBy(*w).agg(F.sum("views").alias("views"))
+    return per_viewer.groupBy("window_start", "product_id").agg(
         F.sum("views").cast("long").alias("views"), F.count(F.lit(1)).cast("long").alias("viewers"))
 
