@@ -228,6 +228,7 @@ def test_stream_reads_a_table_as_file_or_folder(spark, small, as_folder):
 @pytest.mark.parametrize("job, table, key, offsets", [
     ("streaming_customer_activity", "customer_orders", "order_count", "_checkpoint/offsets"),
     ("streaming_view_counts", "product_views", "views", "_checkpoint/offsets"),
+    ("streaming_order_ingest", "customer_orders", "order_id", "_checkpoint/good/offsets"),
 ])
 def test_stream_batches_are_cut_by_size(spark, small, job, table, key, offsets):
     """Many small files make one batch, and no row is lost."""
