@@ -1,7 +1,7 @@
 """Finding and removing personal data, and words that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Words near such an entity are then weighed by how much they tell about it: the
+All words of a text with such an entity are then weighed by how much they tell about it: the
 corpus shows how often a word occurs at all and how often in a text with the entity,
 and a word that carries nearly all the information needed to name the entity is
 removed from every place in the texts that hold it. Built from Spark's own functions.
@@ -30,8 +30,6 @@ LABELS = [*PATTERNS, TERM]
 
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
 
-# Words within this many characters of an entity are weighed.
-NEARBY = 32
 WORD = r"\p{L}{4,}+"
 # A word is removed when it carries this share of the information that names the entity. Most
 # entities occur once, so a single occurrence counts too.
@@ -97,7 +95,7 @@ def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
     return _bound(values, in_pieces)
 
 
-def _located(text: Column, pattern: str | Column) -> Column:
+def _located(text: Column, pattern: str) -> Column:
     """Matches of a pattern as an array of (start, end, match), offsets in characters.
 
     The text between matches gives the offsets.
@@ -161,90 +159,68 @@ def _prose(text: Column, spans: Column) -> Column:
     return _replaced(text, spans, lambda s, at: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"])))
 
 
-def _words(prose: Column) -> Column:
-    """The different words of a text as they are written."""
-    return F.array_distinct(F.regexp_extract_all(prose, F.lit(WORD), F.lit(0)))
-
-
 def _terms(prose: Column) -> Column:
     """The different words of a text in lower case."""
-    return F.array_distinct(F.transform(_words(prose), F.lower))
+    return F.array_distinct(F.transform(F.regexp_extract_all(prose, F.lit(WORD), F.lit(0)), F.lower))
 
 
 def _entities(spans: str) -> Column:
     return F.array_distinct(F.transform(spans, lambda s: F.xxhash64(F.lower(s["match"]))))
 
 
-def _nearby_terms(texts: DataFrame) -> DataFrame:
-    """``(entity, term)`` once per text in which the word stands near the entity.
-
-    The outer end of each side has one more character, which shows whether a word is cut there.
-    """
-    def near(t: Column) -> Column:
-        def of(s: Column) -> Column:
-            begin = F.greatest(s["start"] - NEARBY - 1, F.lit(0))
-            before = _between(t["pieces"], begin, s["start"])
-            after = _between(t["pieces"], s["end"], F.least(s["end"] + NEARBY + 1, t["chars"]))
-            sides = F.concat_ws(" ", F.when(begin > 0, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before),
-                                F.when(F.length(after) > NEARBY, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after))
-            return F.struct(F.xxhash64(F.lower(s["match"])).alias("entity"), _terms(sides).alias("terms"))
-
-        return F.transform(t["spans"], of)
-
-    known = F.struct(_pieces(F.col("prose")).alias("pieces"), F.col("base_spans").alias("spans"), F.length("prose").alias("chars"))
-    return (texts.select("text_key", F.explode(_bound(known, near)).alias("s"))
-            .select("text_key", "s.entity", F.explode("s.terms").alias("term")).distinct().select("entity", "term"))
-
-
 def revealing_terms(rows: DataFrame, threshold: float = DISCLOSURE) -> DataFrame:
-    """(entity, term) pairs where the term's mutual information with the entity nearly names it.
+    """``(text_key, term_spans)``: the places of all words that nearly name an entity of the same text.
 
     With P over all different texts, the measure is log(P(e, t) / (P(e) P(t))) / -log P(e):
-    1 when the term occurs only with the entity, 0 when the two are independent.
-    Copies of a text count as one. ``rows`` has ``prose`` and ``base_spans``.
+    1 when the term occurs only with the entity, 0 when the two are independent. Every word
+    of a text is weighed against every entity in it. Entities that occur in the same texts
+    have the same measures, and so have such words; they are weighed once, so that a long
+    text full of both does not cost their product. ``rows`` has ``text_key``, the same for
+    copies of a text, which count as one, and ``prose`` and ``base_spans``.
     """
-    keyed = rows.select(F.xxhash64("text").alias("text_key"), "prose", "base_spans")
-    total = keyed.select("text_key").distinct().count()
-    holding = keyed.filter(F.size("base_spans") > 0).dropDuplicates(["text_key"])
-    entities = (holding.select(F.explode(_entities("base_spans")).alias("entity"))
-                .groupBy("entity").agg(F.count("*").alias("n_entity")))
-    terms = (keyed.select("text_key", "prose").dropDuplicates(["text_key"]).select(F.explode(_terms(F.col("prose"))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n_term")))
+    total = rows.select("text_key").distinct().count()
+    held = stored(rows.filter(F.size("base_spans") > 0).dropDuplicates(["text_key"]).select(
+        "text_key", _entities("base_spans").alias("entities"), _located(F.col("prose"), WORD).alias("words")), "held")
+    entities = held.select("text_key", F.explode("entities").alias("entity"))
+    entity_texts = stored(entities.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.bit_xor("text_key").alias("entity_texts")), "entities")
+    entities = entities.join(entity_texts, "entity").select("text_key", "n_entity", "entity_texts").distinct()
 
     def reveals(n_both: Column) -> Column:
         return F.log(n_both * total / (F.col("n_entity") * (F.col("n_term") + UNSEEN))) / F.log(F.lit(total) / F.col("n_entity")) >= threshold
 
-    # They share at least the texts where they are near, and at most all texts of the rarer one.
-    pairs = stored(_nearby_terms(holding).groupBy("entity", "term").agg(F.count("*").alias("n_near"))
-                   .join(terms, "term").join(entities, "entity")
-                   .filter((F.col("n_entity") < total) & reveals(F.least("n_entity", "n_term"))), "pairs")
-    # Only where this leaves the outcome open are the texts with both counted.
-    unclear = pairs.filter(~reveals(F.col("n_near")))
-    holders = (holding.select("text_key", F.explode(_entities("base_spans")).alias("entity"))
-               .join(unclear.select("entity", "term"), "entity"))
-    words = holding.select("text_key", F.explode(_terms(F.col("prose"))).alias("term"))
-    both = holders.join(words, ["text_key", "term"]).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    return pairs.filter(reveals(F.col("n_near"))).select("entity", "term").union(
-        unclear.join(both, ["entity", "term"]).filter(reveals(F.col("n_both"))).select("entity", "term"))
+    # A term in more texts than this tells too little about any entity, even the most common one.
+    most = total ** (1 - threshold) * (entity_texts.agg(F.max("n_entity")).first()[0] or 0) ** threshold
+    counts = (rows.select("text_key", "prose").dropDuplicates(["text_key"]).select(F.explode(_terms(F.col("prose"))).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n_term")).filter(F.col("n_term") <= most))
+    terms = held.select("text_key", F.explode(F.array_distinct(F.transform("words", lambda w: F.lower(w["match"])))).alias("term"))
+    terms = stored(terms.join(counts, "term"), "terms")
+    term_texts = stored(terms.groupBy("term").agg(F.bit_xor("text_key").alias("term_texts")), "term_texts")
+    terms = stored(terms.join(term_texts, "term"), "terms")
+
+    # They share at most all texts of the rarer one; where that could do, the texts with both are counted.
+    pair = ["n_entity", "entity_texts", "n_term", "term_texts"]
+    both = stored(terms.select("text_key", "n_term", "term_texts").distinct().join(entities, "text_key")
+                  .filter((F.col("n_entity") < total) & reveals(F.least("n_entity", "n_term"))), "pairs")
+    revealing = stored(both.groupBy(*pair).agg(F.count("*").alias("n_both")).filter(reveals(F.col("n_both"))).select(*pair), "revealing")
+    found = (both.join(revealing, pair).select("text_key", "n_term", "term_texts").distinct()
+             .join(terms, ["text_key", "n_term", "term_texts"]).select("text_key", "term"))
+    places = held.select("text_key", F.explode("words").alias("w")).withColumn("term", F.lower("w.match"))
+    span = F.struct(F.col("w.start").alias("start"), F.lit(LABELS.index(TERM)).alias("kind"), F.col("w.end").alias("end"),
+                    F.col("term").alias("match"))
+    return places.join(found, ["text_key", "term"]).groupBy("text_key").agg(F.array_sort(F.collect_list(span)).alias("term_spans"))
 
 
 def _found(docs: DataFrame, text_column: str) -> DataFrame:
     """``(columns, base_spans, term_spans)`` per row of ``docs``, whatever its columns are called."""
     rows = numbered(docs, base_spans(F.col(f"`{text_column}`")).alias("base_spans")).select(
-        "row", "columns", text_of(text_column).alias("text"), "base_spans").withColumn(
-        "prose", _prose(F.col("text"), F.col("base_spans")))
+        "row", "columns", text_of(text_column).alias("text"), "base_spans").select(
+        "row", "columns", "base_spans", F.xxhash64("text").alias("text_key"), _prose(F.col("text"), F.col("base_spans")).alias("prose"))
     holding = rows.filter(F.size("base_spans") > 0)
-    # A revealing word goes from all places in a row that holds its entity.
-    revealed = (holding.select("row", F.explode(_entities("base_spans")).alias("entity"))
-                .join(revealing_terms(rows), "entity").select("row", "term").distinct())
-    revealing = (holding.select("row", F.explode(_words(F.col("prose"))).alias("word")).withColumn("term", F.lower("word"))
-                 .join(revealed, ["row", "term"]).groupBy("row").agg(F.array_join(F.collect_set("word"), "|").alias("words")))
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("words"), F.lit(r")(?!\p{L})"))
-    spans = F.transform(_located(F.col("prose"), pattern), lambda w: F.struct(
-        w["start"].alias("start"), F.lit(LABELS.index(TERM)).alias("kind"), w["end"].alias("end"), F.lower(w["match"]).alias("match")))
+    # Stored, the spans can be joined with many copies of one text in several tasks.
+    revealed = holding.select("row", "text_key").join(stored(revealing_terms(rows), "term_spans"), "text_key").drop("text_key")
     none = F.expr("array()").cast(SPANS)
-    found = holding.join(revealing, "row", "left").select(
-        "columns", "base_spans", F.when(F.col("words").isNotNull(), spans).otherwise(none).alias("term_spans"))
+    found = holding.join(revealed, "row", "left").select("columns", "base_spans", F.coalesce("term_spans", none).alias("term_spans"))
     return rows.filter(F.size("base_spans") == 0).select("columns", "base_spans", none.alias("term_spans")).union(found)
 
 

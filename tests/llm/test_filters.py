@@ -124,6 +124,14 @@ def test_revealing_word_is_removed_from_the_whole_text(sanitised):
     assert clean[1] == "[email] ([term]" and clean[2] == "[term]: [email]"
 
 
+def test_revealing_word_far_from_the_entity(sanitised):
+    # Invented notes: the name only ever stands far away from the address.
+    far = "plain meeting with number " * 9
+    clean = sanitised([f"Zanzibar {far} jo@ex.org"] * 2 + [f"jo@ex.org {far} zanzibar {i}" for i in range(3)]
+                      + [f"plain meeting with number {i}" for i in range(60)])
+    assert clean[0] == clean[1] == f"[term] {far} [email]" and clean[2] == f"[email] {far} [term] 0"
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
