@@ -21,6 +21,16 @@ from custlytics.llm.text_batches import RollingHash, mix, slices, word_hashes, w
 
 WINDOW = 35
 ANCHOR_WORDS = 12
+PIECE = 1 << 16
+
+
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of each ``width`` consecutive values is, the first of equal ones.
+
+    NumPy copies the runs it compares, so they are taken piece by piece.
+    """
+    runs = np.lib.stride_tricks.sliding_window_view(values, width)
+    return np.concatenate([runs[i:i + PIECE].argmin(axis=1) for i in range(0, len(runs), PIECE)]) + np.arange(len(runs))
 
 
 def _paths(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -33,7 +43,7 @@ def _paths(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     begin = np.arange(len(hashes) - WINDOW + 1)
     text = np.searchsorted(starts, begin, side="right") - 1
     begin, text = (x[begin + WINDOW <= starts[text + 1]] for x in (begin, text))  # windows within one text
-    at = begin + np.lib.stride_tricks.sliding_window_view(anchors, anchors_per_window).argmin(axis=1)[begin]
+    at = _smallest(anchors, anchors_per_window)[begin]
     first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])])[:len(at)])
     windows = np.diff(np.append(first, len(at)))
     return (text[first], begin[first] - starts[text[first]], windows, anchors[at[first]],

@@ -227,3 +227,18 @@ def test_near_duplicates_of_real_documents_are_all_found(spark, small):
     links = [(a, b) for a in labels for b in labels if a < b and labels[a] and
              len(labels[a] & labels[b]) >= 0.8 * len(labels[a] | labels[b])]
     assert links and all(got[a] == got[b] for a, b in links)
+
+
+def test_smallest_of_each_run_takes_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from custlytics.llm.repeated_spans import _paths
+    hashes = np.random.default_rng(1).integers(0, 1 << 60, 500_000).astype(np.uint64)
+    tracemalloc.start()
+    paths = _paths(np.array([0, len(hashes)]), hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert paths[2].sum() == len(hashes) - 34
+    assert peak < 24 * hashes.nbytes, peak / hashes.nbytes
