@@ -37,11 +37,8 @@ def date_gaps(df: DataFrame, key: str = "customer_id", date: str = "order_date",
     with a null date get null.
     """
     dated = df.where(F.col(date).isNotNull())
-    days = dated.select(key, date).distinct()
-    w_days = Window.partitionBy(key).orderBy(date)
-    days = days.withColumn("__prev", F.lag(date).over(w_days))
     firsts = dated.groupBy(key, date).agg(F.min(tie).alias("__first_tie"))
-    info = days.join(firsts, [key, date], "inner")
+    info = firsts.withColumn("__prev", F.lag(date).over(Window.partitionBy(key).orderBy(date)))
     rows = dated.join(info, [key, date], "inner")
     w_ties = Window.partitionBy(key, date, tie).orderBy(F.lit(1))
     is_first = (F.col(tie).eqNullSafe(F.col("__first_tie"))) & (F.row_number().over(w_ties) == 1)
@@ -53,9 +50,16 @@ def date_gaps(df: DataFrame, key: str = "customer_id", date: str = "order_date",
 
 
 def purchase_gaps(active: DataFrame) -> DataFrame:
-    """Extract-grain gaps: each active row against the customer's previous row."""
-    rows = active.select("customer_id", "order_id", "order_date", "order_value")
-    return date_gaps(rows)
+    """Extract-grain gaps: each active row against the customer's previous row.
+
+    The rows of one order are equal here, so they travel as one row with their number. All but
+    the first of them follow a row of the same date.
+    """
+    columns = ["customer_id", "order_id", "order_date", "order_value"]
+    gaps = date_gaps(active.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    gap = F.when(F.col("copy") == 1, F.col("days_between_orders")).when(F.col("order_date").isNotNull(), 0)
+    return gaps.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        *columns, gap.alias("days_between_orders"))
 
 
 def order_gaps(customers: DataFrame, orders: DataFrame) -> DataFrame:
