@@ -12,7 +12,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from custlytics.operators.extract import extract_from
+from custlytics.functions import common
+from custlytics.operators.extract import distinct_extract, extract_from
 from custlytics.plans import warehouse_jobs
 from custlytics.sources import warehouse
 from custlytics.sources.tables import Warehouse, schema
@@ -259,3 +260,9 @@ def test_overwrite_replaces_all_partitions(spark, small):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert spark.read.parquet(path).count() == 3
+
+
+def test_distinct_extract_is_dealt_by_its_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100, raising=False)
+    rows = extract_from(Warehouse(spark, small), distinct_extract).where("order_id IS NOT NULL")
+    assert rows.select(F.spark_partition_id().alias("task")).distinct().count() > 20
