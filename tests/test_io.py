@@ -262,6 +262,14 @@ def test_overwrite_replaces_all_partitions(spark, small):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_csv_files_stay_small(spark, small, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_PER_FILE", 100, raising=False)
+    out = _scratch()
+    handed = warehouse_jobs.extract_csv_handoff(spark, small, out)
+    files = handed.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tuple(files) == (100, extract_from(Warehouse(spark, small)).count())
+
+
 def test_distinct_extract_is_dealt_by_its_rows(spark, small, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100, raising=False)
     rows = extract_from(Warehouse(spark, small), distinct_extract).where("order_id IS NOT NULL")
