@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlytics.functions.common import count_if
+from custlytics.functions.common import count_if, tasks_for
 
 SPANS = (30, 90, 365)
 CHANNELS = ("order", "view", "session", "open", "ticket")
@@ -33,7 +33,10 @@ def activity_at_cutoffs(customers: DataFrame, orders: DataFrame, views: DataFram
     seen = reduce(DataFrame.union, [
         events("order", orders, "order_id", "order_date"), events("view", views, "view_id", "view_timestamp"),
         events("session", sessions, "session_id", "session_start"), events("open", emails, "campaign_record_id", "opened_date"),
-        events("ticket", tickets, "ticket_id", "created_date")]).distinct()
+        events("ticket", tickets, "ticket_id", "created_date")])
+    # Nearly all events differ, so they are dealt out before repeated ones are looked for.
+    tasks = tasks_for(customers.sparkSession, sum(t.count() for t in (orders, views, sessions, emails, tickets)))
+    seen = seen.repartition(tasks, *seen.columns).distinct()
     daily = seen.groupBy("customer_id", "kind", "day").agg(F.count(F.lit(1)).alias("events"))
     at = daily.select("*", F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff"))
     age = F.datediff("cutoff", "day")  # 1 on the day before the cut-off
