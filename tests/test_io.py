@@ -236,7 +236,10 @@ def test_stream_batches_are_cut_by_size(spark, small, job, table, key, offsets):
     rows, root, out = Warehouse(spark, small)[table], _scratch(), _scratch()
     rows.repartition(6).write.parquet(os.path.join(root, f"{table}.parquet"))
     found = getattr(warehouse_jobs, job)(spark, root, out)
-    total = F.count("*") if key == "order_id" else F.sum(key)
+    if key == "order_id":  # bad rows are set aside
+        rows, total = rows.where(streams.order_problems().isNull()), F.count("*")
+    else:
+        total = F.sum(key)
     assert found.agg(total).first()[0] == rows.select(rows.columns[0]).distinct().count()
     assert [f for f in os.listdir(os.path.join(out, offsets)) if not f.startswith(".")] == ["0"]
 
