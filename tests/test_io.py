@@ -4,6 +4,7 @@ Text values with commas, quotes and spaces are made up for the tests.
 """
 
 import os
+import re
 import shutil
 import tempfile
 from collections import Counter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from custlytics.functions import common
 from custlytics.operators.extract import distinct_extract, extract_from
+from custlytics.operators.features import rfm_aggregates
 from custlytics.plans import warehouse_jobs
 from custlytics.sources import warehouse
 from custlytics.sources.tables import Warehouse, schema
@@ -277,3 +279,11 @@ def test_distinct_extract_is_dealt_by_its_rows(spark, small, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100, raising=False)
     rows = extract_from(Warehouse(spark, small), distinct_extract).where("order_id IS NOT NULL")
     assert rows.select(F.spark_partition_id().alias("task")).distinct().count() > 20
+
+
+def test_customer_features_are_dealt_by_their_rows(spark, small, monkeypatch, capsys):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    rows = extract_from(Warehouse(spark, small))
+    capsys.readouterr()
+    rfm_aggregates(rows).explain()
+    assert re.search(rf"hashpartitioning\(customer_id#\w+, order_date#\w+, category#\w+, {-(-rows.count() // 100)}\)", capsys.readouterr().out)
