@@ -71,3 +71,10 @@ def test_sequence_survives_coalesce_union_and_infinite_amounts(spark, small):
     for moved in (features.coalesce(1), features.limit(0).union(features)):
         got = {r["purchase_id"]: [r[c] for c in COLUMNS] for r in moved.where(F.col("customer_id") != first).collect()}
         assert got and all(got[k] == want[k] for k in got)
+
+
+def test_journey_computes_no_windows_it_does_not_return(spark, small):
+    purchases = journey.clean_purchases(Warehouse(spark, small).purchases)
+    plain, full = (sequence.sequence_features(purchases, 5, windows=windows) for windows in (False, True))
+    assert set(full.columns) - set(plain.columns) == {"avg_purchase_amount_30d", "purchase_trend"}
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, full.select(*plain.columns).collect()), key=str)
