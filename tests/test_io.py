@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlytics.functions import common
+from custlytics.operators import extract
 from custlytics.operators.extract import distinct_extract, extract_from
 from custlytics.operators.features import rfm_aggregates
 from custlytics.plans import warehouse_jobs
@@ -287,3 +288,14 @@ def test_customer_features_are_dealt_by_their_rows(spark, small, monkeypatch, ca
     capsys.readouterr()
     rfm_aggregates(rows).explain()
     assert re.search(rf"hashpartitioning\(customer_id#\w+, order_date#\w+, category#\w+, {-(-rows.count() // 100)}\)", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("build", [extract.master_extract, distinct_extract])
+def test_large_catalog_is_hashed_and_not_sorted(spark, small, monkeypatch, capsys, build):
+    tables = Warehouse(spark, small)
+    with_small_catalog = extract_from(tables, build)
+    monkeypatch.setattr(extract, "LARGE_CATALOG_ROWS", 0, raising=False)
+    rows = extract_from(tables, build)
+    rows.explain()
+    assert capsys.readouterr().out.count("ShuffledHashJoin") == 2
+    assert rows.exceptAll(with_small_catalog).isEmpty() and with_small_catalog.exceptAll(rows).isEmpty()
