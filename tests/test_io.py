@@ -299,3 +299,29 @@ def test_large_catalog_is_hashed_and_not_sorted(spark, small, monkeypatch, capsy
     rows.explain()
     assert capsys.readouterr().out.count("ShuffledHashJoin") == 2
     assert rows.exceptAll(with_small_catalog).isEmpty() and with_small_catalog.exceptAll(rows).isEmpty()
+
+
+def test_lines_of_a_popular_product_are_dealt_over_tasks(spark, monkeypatch):
+    """One product has nearly all lines; another is unknown to the catalog, and some lines name none."""
+    day = "DATE '2024-01-01'"
+    tables = {
+        "customers": spark.range(1).selectExpr("id AS customer_id", f"{day} AS registration_date", "'new' AS customer_segment",
+                                               "'web' AS acquisition_channel", "'active' AS account_status"),
+        "customer_orders": spark.range(3000).selectExpr("0L AS customer_id", "string(id) AS order_id", f"{day} AS order_date",
+                                                        "id AS order_value", "'shipped' AS order_status", "id AS promotion_id"),
+        "order_items": spark.range(2950).selectExpr("string(id) AS order_id", "id % 2 AS quantity", "id AS unit_price",
+                                                    "CASE WHEN id < 50 THEN NULL WHEN id < 100 THEN 9 ELSE 1 END AS product_id"),
+        "products": spark.range(3).selectExpr("id AS product_id", "string(id) AS category", "'low' AS price_tier", "id AS base_price"),
+        "product_pricing": spark.range(6).selectExpr("id % 3 AS product_id", f"{day} AS effective_date", "id AS price",
+                                                     "'fixed' AS pricing_strategy", f"{day} AS end_date"),
+        "promotions": spark.range(1).selectExpr("id AS promotion_id", "'sale' AS promotion_name", "'all' AS promotion_type",
+                                                "id AS discount_percentage", f"{day} AS start_date", f"{day} AS end_date"),
+    }
+    with_small_catalog = [extract_from(tables, build) for build in (extract.master_extract, distinct_extract)]
+    monkeypatch.setattr(extract, "LARGE_CATALOG_ROWS", 0)
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    rows, distinct = extract_from(tables, extract.master_extract), extract_from(tables, distinct_extract)
+    for found, expected in zip((rows, distinct), with_small_catalog):
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    per_task = rows.groupBy(F.spark_partition_id()).count()
+    assert rows.count() == 2850 * 2 + 150 and per_task.agg(F.max("count")).first()[0] < 1000
